@@ -30,7 +30,7 @@ def tax_id_key(c: ColumnOrName, length: int = 11) -> Column:
     (``00000000000`` and the like are placeholders, never identities).
     """
     d = digits_only(c)
-    return F.when((F.length(d) == length) & ~d.rlike(r"^(\d)\1*$"), d)
+    return F.when((F.length(d) == length) & (d != F.repeat(F.substring(d, 1, 1), length)), d)
 
 
 def full_address(*parts: ColumnOrName) -> Column:

@@ -151,3 +151,6 @@ TABLE_ORDER = tuple(TABLES)
 
 # Curated tables: silver table name -> the raw table it is built from, in build order.
 CURATED_ORDER = ("apolice", "sinistro", "mobilia", "vistoria", "seguradora", "cliente", "corretor", "imovel")
+
+# Spark type of the columns the source declares INT (raw snapshots hold them as bigint).
+INT_COLUMNS_TYPE = "int"

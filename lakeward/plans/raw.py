@@ -18,3 +18,20 @@ def raw_distinct(spark: SparkSession, source_dir: str, table: str, columns: list
     if columns:
         df = df.select(*columns)
     return df.distinct()
+
+
+class RawTables(dict):
+    """Raw tables of one source folder, each opened once per job and shared by its sub-plans.
+
+    Sharing one DataFrame per table lets Spark reuse identical scans and exchanges inside a plan.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        super().__init__()
+        self.spark = spark
+        self.source_dir = source_dir
+
+    def __missing__(self, table: str) -> DataFrame:
+        df = raw(self.spark, self.source_dir, table)
+        self[table] = df
+        return df
