@@ -26,11 +26,12 @@ RECOMMENDED_CONF = {
 
 
 def local_session(app_name: str = "lakeward", cores: int | str = "*", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """A local session with the recommended settings, for development, tests and benchmarks."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
