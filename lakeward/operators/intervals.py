@@ -22,12 +22,10 @@ from pyspark.sql import functions as F
 # year term spans five buckets, and a point meets only intervals active within its quarter.
 DEFAULT_BUCKET_DAYS = 91
 
-_EPOCH = F.lit("1970-01-01").cast("date")
-
 
 def day_bucket(d: Column, width: int = DEFAULT_BUCKET_DAYS) -> Column:
-    """Index of the ``width``-day bucket holding date ``d``."""
-    return F.floor(F.datediff(d, _EPOCH) / F.lit(width)).cast("bigint")
+    """Index of the ``width``-day bucket holding date ``d`` (days since 1970-01-01, divided)."""
+    return F.floor(F.unix_date(d) / F.lit(width)).cast("bigint")
 
 
 def _bucketed(intervals: DataFrame, start: str, end: str, width: int) -> DataFrame:
