@@ -6,6 +6,7 @@ numeric types on insert; lake files enforce nothing, so these jobs find what bre
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ from lakeward.plans.raw import RawTables, raw
 from lakeward.session import shared_dir
 from lakeward.sources.lake import snapshot_overwrite
 
+# Tables loaded at the same time by the typed load; each load is itself a distributed job.
+PARALLEL_TABLES = 4
+
 # Parents at most this many rows are broadcast into reference checks (after a size check).
 PARENT_BROADCAST_ROWS = 1_000_000
 
@@ -124,8 +128,8 @@ def typed_load_with_quarantine(spark: SparkSession, source_dir: str, lake_root:
     loaded and quarantined.
     """
     root = lake_root or shared_dir(spark, "lake")
-    counts = []
-    for name in TABLE_ORDER:
+
+    def load(name: str) -> tuple[str, int, int, int]:
         table = TABLES[name]
         marked = raw(spark, source_dir, name).withColumn("_broken", broken_rules(row_rules(table)))
         clean = typed_table(marked.where(F.size("_broken") == 0).drop("_broken"), table)
@@ -134,7 +138,10 @@ def typed_load_with_quarantine(spark: SparkSession, source_dir: str, lake_root:
             F.to_json(F.struct(*table.column_names)).alias("row_json"))
         loaded = snapshot_overwrite(clean, root, "typed", name)
         quarantined = snapshot_overwrite(rejected, root, "quarantine", name)
-        counts.append((name, loaded.rows + quarantined.rows, loaded.rows, quarantined.rows))
+        return name, loaded.rows + quarantined.rows, loaded.rows, quarantined.rows
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+        counts = list(pool.map(load, TABLE_ORDER))
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")
 

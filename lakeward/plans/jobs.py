@@ -20,7 +20,9 @@ from lakeward.plans.model import CURATED_ORDER, TABLES
 from lakeward.session import shared_dir
 from lakeward.sources import fs
 from lakeward.sources.database import FolderSource
-from lakeward.sources.lake import Snapshot, clustered_write, current_snapshot, snapshot_overwrite
+from lakeward.sources.lake import (
+    Snapshot, clustered_write, commit_snapshot, current_snapshot, snapshot_overwrite, write_snapshot,
+)
 
 # Tables copied at the same time by one snapshot job.  Each copy is itself a distributed job;
 # running a few side by side keeps the cluster busy while small tables commit.
@@ -115,17 +117,35 @@ def snapshot_skip_empty(spark: SparkSession, source_dir: str, lake_root: str | N
 def refresh_silver(spark: SparkSession, read_raw: Callable[[str], DataFrame], lake_root: str,
                    as_of=DEFAULT_AS_OF, on_done: Callable[[Snapshot], None] | None = None,
                    skip: set[str] | None = None) -> list[Snapshot]:
-    """Builds the eight curated tables in a fixed order, each written whole to ``silver``.
+    """Builds the eight curated tables and makes them current in a fixed order.
 
-    One ``as_of`` date serves every age of the run.  The first failure stops the run: tables
-    written before it stay, the rest keep their previous snapshots.
+    Tables are built and written side by side as new snapshot folders, then made current one by
+    one in the fixed order.  The first table that failed stops the run: tables before it are
+    current, it and every later table keep their previous snapshots (folders this run wrote for
+    them are removed).  One ``as_of`` date serves every age of the run.
     """
-    done = []
-    for table in CURATED_ORDER:
-        if skip and table in skip:
-            continue
+    todo = [t for t in CURATED_ORDER if not (skip and t in skip)]
+
+    def build(table: str) -> Snapshot:
         inputs = {name: read_raw(name) for name in CURATED_INPUTS[table]}
-        snap = snapshot_overwrite(build_curated(table, inputs, as_of), lake_root, "silver", table)
+        return write_snapshot(build_curated(table, inputs, as_of), lake_root, "silver", table)
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+        futures = [(t, pool.submit(build, t)) for t in todo]
+        outcomes = []
+        for t, fut in futures:
+            try:
+                outcomes.append((t, fut.result(), None))
+            except Exception as exc:
+                outcomes.append((t, None, exc))
+    done = []
+    for i, (table, snap, exc) in enumerate(outcomes):
+        if exc is not None:
+            for _, later, _ in outcomes[i + 1:]:
+                if later is not None:
+                    fs.delete_own(spark, later.path)
+            raise exc
+        commit_snapshot(spark, lake_root, "silver", snap)
         done.append(snap)
         if on_done:
             on_done(snap)

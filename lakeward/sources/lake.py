@@ -47,21 +47,13 @@ def lake_scan(spark: SparkSession, root: str, layer: str, table: str, fmt: str =
     return spark.read.format(fmt).load(path)
 
 
-def snapshot_overwrite(df: DataFrame, root: str, layer: str, table: str, fmt: str = "parquet",
-                       skip_empty: bool = False, partition_by: list[str] | None = None) -> Snapshot:
-    """Creates or wholly replaces a lake table with ``df``.
-
-    The new snapshot is written beside the old one and becomes current only after the write
-    commits.  With ``skip_empty`` an empty frame writes nothing and the previous snapshot (if any)
-    stays current.  Returns where the snapshot lives and how many rows it holds.
-    """
+def write_snapshot(df: DataFrame, root: str, layer: str, table: str, fmt: str = "parquet",
+                   partition_by: list[str] | None = None) -> Snapshot:
+    """Writes ``df`` as a new, not yet current, snapshot folder of a lake table."""
     spark = df.sparkSession
-    base = table_dir(root, layer, table)
-    if skip_empty and df.isEmpty():
-        return Snapshot(table, current_snapshot(spark, root, layer, table) or "", 0, written=False)
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     name = f"snap-{stamp}-{uuid.uuid4().hex[:8]}"
-    path = fs.join(base, name)
+    path = fs.join(table_dir(root, layer, table), name)
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -70,9 +62,28 @@ def snapshot_overwrite(df: DataFrame, root: str, layer: str, table: str, fmt: st
     except Exception:
         fs.delete_own(spark, path)
         raise
-    rows = spark.read.format(fmt).load(path).count()
-    fs.write_text(spark, fs.join(base, POINTER), name)
-    return Snapshot(table, path, rows)
+    return Snapshot(table, path, spark.read.format(fmt).load(path).count())
+
+
+def commit_snapshot(spark: SparkSession, root: str, layer: str, snap: Snapshot) -> None:
+    """Makes a written snapshot the current one, in a single atomic pointer replacement."""
+    fs.write_text(spark, fs.join(table_dir(root, layer, snap.table), POINTER), snap.path.rstrip("/").rsplit("/", 1)[-1])
+
+
+def snapshot_overwrite(df: DataFrame, root: str, layer: str, table: str, fmt: str = "parquet",
+                       skip_empty: bool = False, partition_by: list[str] | None = None) -> Snapshot:
+    """Creates or wholly replaces a lake table with ``df``.
+
+    The new snapshot is written beside the old one and becomes current only after the write
+    commits.  With ``skip_empty`` an empty frame writes nothing and the previous snapshot (if any)
+    stays current.  Returns where the snapshot lives and how many rows it holds.
+    """
+    spark = df.sparkSession
+    if skip_empty and df.isEmpty():
+        return Snapshot(table, current_snapshot(spark, root, layer, table) or "", 0, written=False)
+    snap = write_snapshot(df, root, layer, table, fmt, partition_by)
+    commit_snapshot(spark, root, layer, snap)
+    return snap
 
 
 def clustered_write(df: DataFrame, path: str, partition_by: list[str], sort_by: list[str],

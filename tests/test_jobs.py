@@ -166,3 +166,23 @@ def test_file_manifest(spark, tmp_path):
     (tmp_path / "d" / "_SUCCESS").write_text("")
     got = [(os.path.basename(r.path), r.length) for r in file_manifest(spark, str(tmp_path / "d")).collect()]
     assert got == [("a.txt", 1), ("b.txt", 2)]
+
+
+def test_silver_failure_keeps_later_tables_previous(spark, sf001, lake, monkeypatch):
+    jobs.silver_refresh_all(spark, sf001, lake)
+    before = {t: current_snapshot(spark, lake, "silver", t) for t in ("apolice", "corretor", "imovel")}
+    real = jobs.build_curated
+
+    def fail_brokers(table, inputs, as_of):
+        if table == "corretor":
+            raise RuntimeError("broken input")
+        return real(table, inputs, as_of)
+
+    monkeypatch.setattr(jobs, "build_curated", fail_brokers)
+    with pytest.raises(RuntimeError):
+        jobs.silver_refresh_all(spark, sf001, lake)
+    assert current_snapshot(spark, lake, "silver", "apolice") != before["apolice"]
+    assert current_snapshot(spark, lake, "silver", "corretor") == before["corretor"]
+    assert current_snapshot(spark, lake, "silver", "imovel") == before["imovel"]
+    imovel_dirs = [d for d in os.listdir(os.path.join(lake, "silver", "imovel")) if d.startswith("snap-")]
+    assert len(imovel_dirs) == 1
