@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.session import checkpoint_dir
+
 
 def connected_components(memberships: DataFrame, id_col: str = "id", key_col: str = "key",
                          max_rounds: int = 100) -> DataFrame:
@@ -24,6 +26,7 @@ def connected_components(memberships: DataFrame, id_col: str = "id", key_col: st
     ``component`` is the smallest id of the component.  Rows with a NULL id or key are ignored.
     Raises RuntimeError if the labels have not settled after ``max_rounds`` rounds.
     """
+    checkpoint_dir(memberships.sparkSession)
     m = (memberships.where(F.col(id_col).isNotNull() & F.col(key_col).isNotNull())
          .select(F.col(id_col).alias("id"), F.col(key_col).alias("key")).distinct().checkpoint(eager=True))
     labels = m.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)

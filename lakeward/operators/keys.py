@@ -19,11 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeward.session import checkpoint_dir
+
 
 def assign_dense_ids(df: DataFrame, order_by: list[str], base: int = 0, id_col: str = "new_id",
                      partitions: int | None = None) -> DataFrame:
     """Adds ``id_col`` holding dense ids ``base+1 ..`` ordered by ``order_by`` (NULLs last)."""
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_last() for c in order_by]
     laid_out = (df.withColumn("_tie", F.monotonically_increasing_id())

@@ -58,3 +58,16 @@ def preview_rows(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -
     if order_by:
         return df.orderBy(*order_by).limit(n)
     return df.limit(n)
+
+
+def snowflake_join(fact: DataFrame, parents: list[tuple[DataFrame, Column | list]]) -> DataFrame:
+    """Flattens a table against several parents, each joined left in the order given.
+
+    A parent that is itself a join (a parent of a parent) flattens a two-hop reference; every
+    unmatched row keeps its own columns with the parent's columns NULL.  Catalyst does not
+    reorder outer joins, so the order given is the order executed.
+    """
+    out = fact
+    for parent, on in parents:
+        out = out.join(parent, on, "left")
+    return out

@@ -372,3 +372,11 @@ SELECT DISTINCT id_apolice, id_imovel, id_corretor_pessoa, id_corretor_segurador
          AS valor_cobertura
 FROM apolice WHERE id_apolice IS NOT NULL
 """
+
+
+def seed_roundtrip(spark: SparkSession, rows: list, schema, lake_root: str, table: str = "seed") -> DataFrame:
+    """Writes a typed seed table to the lake and returns it read back from its snapshot."""
+    from lakeward.sources.database import table_from_rows
+
+    snap = snapshot_overwrite(table_from_rows(spark, rows, schema), lake_root, "seed", table)
+    return spark.read.parquet(snap.path)

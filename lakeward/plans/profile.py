@@ -56,9 +56,9 @@ def approx_claim_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     A claim takes the type of its property as stored; claims on unknown properties form the
     NULL group.
     """
-    s = (raw_distinct(spark, source_dir, "sinistro").select("id_imovel", "valor_prejuizo")
+    s = (raw_distinct(spark, source_dir, "sinistro", ["id_sinistro", "id_imovel", "valor_prejuizo"])
          .where(F.col("valor_prejuizo").isNotNull() & (F.col("valor_prejuizo") >= 0)))
-    types = raw_distinct(spark, source_dir, "imovel").select("id_imovel", "tipo").distinct()
+    types = raw_distinct(spark, source_dir, "imovel", ["id_imovel", "tipo"])
     j = s.join(types, "id_imovel", "left")
     q = F.percentile_approx(F.col("valor_prejuizo").cast("double"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     g = j.groupBy("tipo").agg(F.count(F.lit(1)).alias("claims"), q.alias("_q"))

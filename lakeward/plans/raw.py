@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeward.plans.model import TABLES
 from lakeward.sources.database import FolderSource
 
 
@@ -13,9 +14,18 @@ def raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def raw_distinct(spark: SparkSession, source_dir: str, table: str, columns: list[str] | None = None) -> DataFrame:
-    """A raw table reduced to distinct rows (after projecting ``columns`` when given)."""
+    """A raw table reduced to distinct rows, projected to ``columns`` when given.
+
+    Raw snapshots repeat whole rows, and rows that share a table's key are exact copies.  So the
+    distinct rows projected to columns that include the key are exactly the distinct projected
+    rows: the projection runs first, and only the needed columns (not, say, long free text) are
+    shuffled to remove the copies.
+    """
     df = raw(spark, source_dir, table)
     if columns:
+        missing = [k for k in TABLES[table].keys[0] if k not in columns]
+        if missing:
+            raise ValueError(f"columns of {table} must include its key; missing {missing}")
         df = df.select(*columns)
     return df.distinct()
 

@@ -37,13 +37,22 @@ def _claims_per_property(sinistro: DataFrame) -> DataFrame:
                  F.sum(non_negative("valor_prejuizo")).alias("loss")))
 
 
+def _policy_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw_distinct(spark, source_dir, "apolice", ["id_apolice", "id_imovel", "valor_cobertura"])
+
+
+def _claim_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw_distinct(spark, source_dir, "sinistro", ["id_sinistro", "id_imovel", "valor_prejuizo"])
+
+
 def top_claimed_properties(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` properties with the most claims and their total loss, for claims review.
 
     Ties on claims go to the larger total loss, then the smaller property id, so the cut is fixed.
     The ranking is a top-k (each task keeps its best ``n``), never a global sort.
     """
-    s = raw_distinct(spark, source_dir, "sinistro").where(F.col("id_imovel").isNotNull())
+    s = raw_distinct(spark, source_dir, "sinistro", ["id_sinistro", "id_imovel", "valor_prejuizo"]).where(
+        F.col("id_imovel").isNotNull())
     per = (s.groupBy("id_imovel")
            .agg(F.count(F.lit(1)).alias("claims"), round_sum(F.sum(non_negative("valor_prejuizo"))).alias("total_prejuizo")))
     order = [F.col("claims").desc(), F.col("total_prejuizo").desc(), F.col("id_imovel").asc()]
@@ -54,8 +63,8 @@ def top_claimed_properties(spark: SparkSession, source_dir: str, n: int = 20) ->
 
 def over_insured_policies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Policies whose cover exceeds the declared value of the insured property (exact comparison)."""
-    a = raw_distinct(spark, source_dir, "apolice").select("id_apolice", "id_imovel", "valor_cobertura")
-    i = raw_distinct(spark, source_dir, "imovel").select("id_imovel", F.col("valor").alias("valor_imovel"))
+    a = raw_distinct(spark, source_dir, "apolice", ["id_apolice", "id_imovel", "valor_cobertura"])
+    i = raw_distinct(spark, source_dir, "imovel", ["id_imovel", "valor"]).withColumnRenamed("valor", "valor_imovel")
     j = a.join(i, "id_imovel").where(F.col("valor_cobertura") > F.col("valor_imovel"))
     return j.select("id_apolice", "id_imovel", "valor_cobertura", "valor_imovel",
                     (F.col("valor_cobertura") - F.col("valor_imovel")).cast("decimal(38,18)").alias("excess"))
@@ -63,11 +72,11 @@ def over_insured_policies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def insurer_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per insurer: properties insured and their value, policies on them and their total cover."""
-    ins = raw_distinct(spark, source_dir, "seguradora").select("id_seguradora").distinct()
-    imv = raw_distinct(spark, source_dir, "imovel").select("id_imovel", "id_seguradora", "valor")
+    ins = raw_distinct(spark, source_dir, "seguradora", ["id_seguradora"])
+    imv = raw_distinct(spark, source_dir, "imovel", ["id_imovel", "id_seguradora", "valor"])
     props = imv.groupBy("id_seguradora").agg(F.count_distinct("id_imovel").alias("properties"),
                                              F.sum("valor").alias("total_valor_raw"))
-    pol = _policies_per_property(raw_distinct(spark, source_dir, "apolice"))
+    pol = _policies_per_property(_policy_amounts(spark, source_dir))
     prop_keys = imv.select("id_imovel", "id_seguradora").distinct()
     pol_ins = (pol.join(prop_keys, "id_imovel").groupBy("id_seguradora")
                .agg(F.sum("policies").alias("policies"), F.sum("cover").alias("cover")))
@@ -85,7 +94,8 @@ def broker_production(spark: SparkSession, source_dir: str) -> DataFrame:
     One broker may hold a large share of all policies; the aggregation combines partially on
     the map side, so that broker's rows are never gathered in one task.
     """
-    a = (raw_distinct(spark, source_dir, "apolice")
+    a = (raw_distinct(spark, source_dir, "apolice", ["id_apolice", "id_corretor_seguradora", "id_corretor_pessoa",
+                                                      "data_inicio", "valor_cobertura"])
          .where(F.col("id_corretor_seguradora").isNotNull() & F.col("id_corretor_pessoa").isNotNull()))
     g = a.groupBy("id_corretor_seguradora", "id_corretor_pessoa").agg(
         F.count_distinct("id_apolice").alias("policies"),
@@ -101,12 +111,13 @@ def claims_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
     few rows before they meet the property table.  States are trimmed and upper-cased; an empty,
     NULL or unknown state is the NULL group.
     """
-    s = raw_distinct(spark, source_dir, "sinistro").where(F.col("data_ocorrencia").isNotNull())
+    s = raw_distinct(spark, source_dir, "sinistro", ["id_sinistro", "id_imovel", "data_ocorrencia", "valor_prejuizo"]).where(
+        F.col("data_ocorrencia").isNotNull())
     per = (s.groupBy("id_imovel", F.trunc("data_ocorrencia", "month").alias("month"))
            .agg(F.count(F.lit(1)).alias("claims"), F.sum(non_negative("valor_prejuizo")).alias("loss")))
     st = F.upper(strip_whitespace("estado"))
-    states = (raw_distinct(spark, source_dir, "imovel").select("id_imovel", F.when(st != "", st).alias("estado"))
-              .distinct())
+    states = raw_distinct(spark, source_dir, "imovel", ["id_imovel", "estado"]).select(
+        "id_imovel", F.when(st != "", st).alias("estado"))
     j = per.join(states, "id_imovel", "left")
     return (j.groupBy("estado", "month")
             .agg(F.sum("claims").cast("bigint").alias("claims"), round_sum(F.sum("loss")).alias("total_prejuizo")))
@@ -114,10 +125,10 @@ def claims_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def loss_ratio_by_insurer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per insurer: losses claimed on its properties against the cover written on them."""
-    ins = raw_distinct(spark, source_dir, "seguradora").select("id_seguradora").distinct()
-    prop_keys = raw_distinct(spark, source_dir, "imovel").select("id_imovel", "id_seguradora").distinct()
-    pol = _policies_per_property(raw_distinct(spark, source_dir, "apolice")).select("id_imovel", "cover")
-    clm = _claims_per_property(raw_distinct(spark, source_dir, "sinistro")).select("id_imovel", "loss")
+    ins = raw_distinct(spark, source_dir, "seguradora", ["id_seguradora"])
+    prop_keys = raw_distinct(spark, source_dir, "imovel", ["id_imovel", "id_seguradora"])
+    pol = _policies_per_property(_policy_amounts(spark, source_dir)).select("id_imovel", "cover")
+    clm = _claims_per_property(_claim_amounts(spark, source_dir)).select("id_imovel", "loss")
     per_prop = pol.join(clm, "id_imovel", "full")
     agg = (per_prop.join(prop_keys, "id_imovel").groupBy("id_seguradora")
            .agg(F.sum("loss").alias("loss"), F.sum("cover").alias("cover")))
@@ -131,10 +142,10 @@ def loss_ratio_by_insurer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: properties owned, policies and cover on them, claims and losses on them."""
-    cust = raw_distinct(spark, source_dir, "cliente").select("id_cliente").distinct()
-    owned = raw_distinct(spark, source_dir, "imovel").select("id_imovel", "id_cliente").distinct()
-    pol = _policies_per_property(raw_distinct(spark, source_dir, "apolice"))
-    clm = _claims_per_property(raw_distinct(spark, source_dir, "sinistro"))
+    cust = raw_distinct(spark, source_dir, "cliente", ["id_cliente"])
+    owned = raw_distinct(spark, source_dir, "imovel", ["id_imovel", "id_cliente"])
+    pol = _policies_per_property(_policy_amounts(spark, source_dir))
+    clm = _claims_per_property(_claim_amounts(spark, source_dir))
     per_prop = owned.join(pol, "id_imovel", "left").join(clm, "id_imovel", "left")
     agg = per_prop.groupBy("id_cliente").agg(
         F.count_distinct("id_imovel").alias("properties"), F.sum("policies").alias("policies"),
@@ -195,7 +206,7 @@ def history_without_property(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def property_furnishing_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per property: the number and total declared value of its furnishings (NULL if no value)."""
-    m = raw_distinct(spark, source_dir, "mobilia").where(F.col("id_imovel").isNotNull())
+    m = raw_distinct(spark, source_dir, "mobilia", ["id_mobilia", "id_imovel", "valor"]).where(F.col("id_imovel").isNotNull())
     return m.groupBy("id_imovel").agg(F.count(F.lit(1)).alias("items"),
                                       round_sum(F.sum("valor"), zero_if_null=False).alias("total_valor"))
 
@@ -206,7 +217,7 @@ def latest_inspection_per_property(spark: SparkSession, source_dir: str) -> Data
     A max over ``(date, id, text)`` structs is an ordinary aggregate: it combines partially, so a
     heavily inspected property costs no more than any other.
     """
-    v = (raw_distinct(spark, source_dir, "vistoria")
+    v = (raw_distinct(spark, source_dir, "vistoria", ["id_vistoria", "id_imovel", "data_vistoria", "descricao"])
          .where(F.col("id_imovel").isNotNull() & F.col("data_vistoria").isNotNull()))
     best = v.groupBy("id_imovel").agg(F.max(F.struct("data_vistoria", "id_vistoria", "descricao")).alias("b"))
     return best.select("id_imovel", "b.id_vistoria", "b.data_vistoria", "b.descricao")
@@ -243,11 +254,11 @@ def policy_details(spark: SparkSession, source_dir: str) -> DataFrame:
     execution splitting the rows of a broker that sells a large share of policies.
     """
     a = build_policies(raw(spark, source_dir, "apolice"))
-    imv = raw_distinct(spark, source_dir, "imovel").select(
+    imv = raw_distinct(spark, source_dir, "imovel", ["id_imovel", "tipo", "valor"]).select(
         F.col("id_imovel").alias("p_id"), "tipo", round_amount("valor", 15).alias("valor_imovel"))
-    per = raw_distinct(spark, source_dir, "pessoa").select(F.col("id_pessoa").alias("b_id"),
-                                                           F.col("nome").alias("nome_corretor"))
-    ins = bounded_broadcast(raw_distinct(spark, source_dir, "seguradora")
+    per = raw_distinct(spark, source_dir, "pessoa", ["id_pessoa", "nome"]).select(
+        F.col("id_pessoa").alias("b_id"), F.col("nome").alias("nome_corretor"))
+    ins = bounded_broadcast(raw_distinct(spark, source_dir, "seguradora", ["id_seguradora", "nome"])
                             .select(F.col("id_seguradora").alias("s_id"), F.col("nome").alias("nome_seguradora")), 100_000)
     reg = bounded_broadcast(raw(spark, source_dir, "corretor").select(
         F.col("id_seguradora").alias("r_seg"), F.col("id_pessoa").alias("r_pes")).distinct()

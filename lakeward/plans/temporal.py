@@ -16,11 +16,11 @@ from lakeward.plans.raw import raw_distinct
 
 
 def _claims(spark: SparkSession, source_dir: str) -> DataFrame:
-    return raw_distinct(spark, source_dir, "sinistro").select("id_sinistro", "id_imovel", "data_ocorrencia")
+    return raw_distinct(spark, source_dir, "sinistro", ["id_sinistro", "id_imovel", "data_ocorrencia"])
 
 
 def _policy_terms(spark: SparkSession, source_dir: str) -> DataFrame:
-    return raw_distinct(spark, source_dir, "apolice").select("id_apolice", "id_imovel", "data_inicio", "data_fim")
+    return raw_distinct(spark, source_dir, "apolice", ["id_apolice", "id_imovel", "data_inicio", "data_fim"])
 
 
 def claims_within_policy_term(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def claim_last_inspection(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each claim, the property's latest inspection on or before the loss date (ties: the
     largest inspection id) and the days between them."""
     claims = _claims(spark, source_dir).where(F.col("id_imovel").isNotNull() & F.col("data_ocorrencia").isNotNull())
-    insp = raw_distinct(spark, source_dir, "vistoria").select("id_vistoria", "id_imovel", "data_vistoria")
+    insp = raw_distinct(spark, source_dir, "vistoria", ["id_vistoria", "id_imovel", "data_vistoria"])
     j = as_of_latest(claims, insp, "id_imovel", "data_ocorrencia", "data_vistoria", "id_vistoria", [])
     return j.select("id_sinistro", "id_imovel", "data_ocorrencia", "id_vistoria", "data_vistoria",
                     F.datediff("data_ocorrencia", "data_vistoria").cast("int").alias("days_since"))
@@ -66,8 +66,8 @@ def policy_renewal_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 def property_history_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each property's history entries numbered by date (NULL dates last, then by id), with the
     days since the previous entry."""
-    h = (raw_distinct(spark, source_dir, "historico").where(F.col("id_imovel").isNotNull())
-         .select("id_historico", "id_imovel", "data_atualizacao"))
+    h = (raw_distinct(spark, source_dir, "historico", ["id_historico", "id_imovel", "data_atualizacao"])
+         .where(F.col("id_imovel").isNotNull()))
     chain = ordered_chain(h, "id_imovel", "data_atualizacao", "id_historico", ["data_atualizacao"])
     return chain.select("id_imovel", "seq", "id_historico", "data_atualizacao",
                         F.datediff("data_atualizacao", "prev_data_atualizacao").cast("int").alias("days_since_previous"))

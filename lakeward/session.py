@@ -7,6 +7,7 @@ names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,7 +42,12 @@ def local_session(app_name: str = "lakeward", cores: int | str = "*", shuffle_pa
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when the cluster names none."""
+    """The shared checkpoint folder of the session.
+
+    Uses the folder the session names (``spark.checkpoint.dir``).  Only a local-mode session, whose
+    executors share the driver's disk, gets a fresh temporary folder when none is named; on a
+    cluster a missing setting is an error, since a machine-local folder would not be shared.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -50,6 +56,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="lakeward-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set: name a folder that every executor can reach")
 

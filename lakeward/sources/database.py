@@ -155,3 +155,12 @@ class JdbcSource:
         for k, v in self.options.items():
             w = w.option(k, v)
         w.save()
+
+
+def table_from_rows(spark: SparkSession, rows: list, schema: T.StructType | list[str]) -> DataFrame:
+    """A small table from Python rows, for seed and lookup tables (never for extracting data).
+
+    With a ``StructType`` the types are exactly those given; with a list of names the types are
+    inferred from the values.
+    """
+    return spark.createDataFrame(rows, schema)

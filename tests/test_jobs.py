@@ -186,3 +186,16 @@ def test_silver_failure_keeps_later_tables_previous(spark, sf001, lake, monkeypa
     assert current_snapshot(spark, lake, "silver", "imovel") == before["imovel"]
     imovel_dirs = [d for d in os.listdir(os.path.join(lake, "silver", "imovel")) if d.startswith("snap-")]
     assert len(imovel_dirs) == 1
+
+
+def test_seed_roundtrip_keeps_declared_types(spark, lake):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("ID_CLIENTE", T.StringType()), T.StructField("NOME_CLIENTE", T.StringType()),
+                           T.StructField("UF", T.StringType()), T.StructField("STATUS", T.StringType()),
+                           T.StructField("LIMITE_CREDITO", T.FloatType())])
+    # made-up seed rows for the test
+    rows = [("1", "Ana", "SP", "ativo", 1500.5), ("2", None, "RJ", "inativo", None), ("3", "José", None, "", 0.0)]
+    back = jobs.seed_roundtrip(spark, rows, schema, lake)
+    assert back.schema.simpleString() == schema.simpleString()
+    assert sorted(back.collect(), key=lambda r: r.ID_CLIENTE) == [tuple(r) for r in rows]

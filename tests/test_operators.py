@@ -155,3 +155,14 @@ def test_change_capture_by_key(spark):
     new = spark.createDataFrame([(1, "a"), (2, "B"), (4, "d")], "k long, v string")
     got = {(r.change, r.k) for r in change_capture(old, new, "k").collect()}
     assert got == {("update", 2), ("delete", 3), ("insert", 4)}
+
+
+def test_snowflake_join_keeps_orphans(spark):
+    from lakeward.operators.relational import snowflake_join
+
+    fact = spark.createDataFrame([(1, 10, 100), (2, 11, 101), (3, None, 102)], "id long, c long, s long")
+    owner = spark.createDataFrame([(10, "ana"), (10, "ana again")], "cid long, nome string")
+    ins = spark.createDataFrame([(100, "seg")], "sid long, seg string")
+    out = snowflake_join(fact, [(owner, fact.c == owner.cid), (ins, fact.s == ins.sid)])
+    got = sorted((r.id, r.nome, r.seg) for r in out.collect())
+    assert got == [(1, "ana", "seg"), (1, "ana again", "seg"), (2, None, None), (3, None, None)]
