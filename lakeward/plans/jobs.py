@@ -11,10 +11,11 @@ import datetime as _dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeward.operators.relational import bounded_broadcast
 from lakeward.plans.curated import CURATED_INPUTS, DEFAULT_AS_OF, build_curated, build_policies, build_properties
 from lakeward.plans.model import CURATED_ORDER, TABLES
 from lakeward.session import shared_dir
@@ -30,6 +31,10 @@ PARALLEL_TABLES = 4
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
 
+# Changed keys of a merge or incremental rebuild are broadcast when at most this many (after a
+# check); more changed keys than that are joined by shuffle instead.
+MERGE_BROADCAST_KEYS = 5_000_000
+
 
 def insurance_source(spark: SparkSession, source_dir: str) -> FolderSource:
     """The insurance database exported to ``source_dir``: the ten declared tables of its schema."""
@@ -251,11 +256,17 @@ def read_persons_in_state(spark: SparkSession, path: str, estado: str | None) ->
 
 def merge_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Target rows whose key is not in the batch, plus the batch (one row per key): insert new keys,
-    replace existing ones.  Rows with a NULL key in the batch are ignored."""
+    replace existing ones.  Rows with a NULL key in the batch are ignored.
+
+    Among distinct batch rows sharing a key, the one ordered first by its other columns wins, so
+    the result does not depend on arrival order.  The batch's keys are broadcast when a check
+    proves them few, so the (usually much larger) target is filtered where it lies, unshuffled.
+    """
     b = batch.where(F.col(key).isNotNull())
-    one = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in b.columns if c != key])
-    b = b.distinct().withColumn("_n", F.row_number().over(one)).where(F.col("_n") == 1).drop("_n")
-    kept = target.join(b.select(key), key, "left_anti")
+    best = F.min(F.struct(*[F.col(c) for c in b.columns if c != key])).alias("_best")
+    b = b.groupBy(key).agg(best).select(key, "_best.*")
+    keys = bounded_broadcast(b.select(key), MERGE_BROADCAST_KEYS)
+    kept = target.join(keys, key, "left_anti")
     return kept.unionByName(b)
 
 
@@ -323,6 +334,7 @@ def incremental_property_refresh(spark: SparkSession, source_dir: str, lake_root
                  .unionByName(links.join(dirty_clients, "id_cliente").select("id_imovel"))
                  .unionByName(links.join(changed["seguradora"], "id_seguradora").select("id_imovel"))
                  .distinct())
+        dirty = bounded_broadcast(dirty.checkpoint(eager=True), MERGE_BROADCAST_KEYS)
         rebuilt = build_properties(src["imovel"].join(dirty, "id_imovel", "left_semi"), src["cliente"], src["pessoa"],
                                    src["seguradora"])
         kept = spark.read.parquet(prev_table).join(dirty, "id_imovel", "left_anti")

@@ -13,7 +13,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.sources import fs
@@ -49,12 +49,16 @@ def lake_scan(spark: SparkSession, root: str, layer: str, table: str, fmt: str =
 
 def write_snapshot(df: DataFrame, root: str, layer: str, table: str, fmt: str = "parquet",
                    partition_by: list[str] | None = None) -> Snapshot:
-    """Writes ``df`` as a new, not yet current, snapshot folder of a lake table."""
+    """Writes ``df`` as a new, not yet current, snapshot folder of a lake table.
+
+    The row count is observed while the rows are written, so no second pass reads them back.
+    """
     spark = df.sparkSession
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     name = f"snap-{stamp}-{uuid.uuid4().hex[:8]}"
     path = fs.join(table_dir(root, layer, table), name)
-    writer = df.write.format(fmt).mode("errorifexists")
+    counted = Observation(f"rows-{name}")
+    writer = df.observe(counted, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
@@ -62,7 +66,7 @@ def write_snapshot(df: DataFrame, root: str, layer: str, table: str, fmt: str =
     except Exception:
         fs.delete_own(spark, path)
         raise
-    return Snapshot(table, path, spark.read.format(fmt).load(path).count())
+    return Snapshot(table, path, int(counted.get.get("rows", 0)))
 
 
 def commit_snapshot(spark: SparkSession, root: str, layer: str, snap: Snapshot) -> None:
