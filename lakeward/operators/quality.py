@@ -64,13 +64,23 @@ def count_row_rules(df: DataFrame, rules: list[RowRule]) -> DataFrame:
     return counted.selectExpr(f"inline(array({entries}))")
 
 
+def breaks_any(rules: list[RowRule]) -> Column:
+    """True when a row breaks at least one of ``rules``: one plain predicate, kept in generated code."""
+    if not rules:
+        return F.lit(False)
+    return F.expr(" OR ".join(f"coalesce({r.broken}, false)" for r in rules))
+
+
 def broken_rules(rules: list[RowRule]) -> Column:
-    """An array naming the rules a row breaks (``rule:column``); empty when the row is clean."""
+    """An array naming the rules a row breaks (``rule:column``); meant for rows that break one.
+
+    Names are joined skipping the rules kept and split again, which avoids a per-row lambda.
+    """
     if not rules:
         return F.expr("CAST(array() AS array<string>)")
     names = ", ".join(f"CASE WHEN coalesce({r.broken}, false) THEN {_quote(r.rule + ':' + r.columns)} END"
                       for r in rules)
-    return F.expr(f"filter(array({names}), x -> x IS NOT NULL)")
+    return F.expr(f"split(concat_ws('|', {names}), '[|]')")
 
 
 def _key_text(cols: list[str]) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions import fit_decimal
 from lakeward.operators.quality import (
-    broken_rules, count_row_rules, domain_violations, duplicate_keys, orphan_references, row_rules,
+    breaks_any, broken_rules, count_row_rules, domain_violations, duplicate_keys, orphan_references, row_rules,
 )
 from lakeward.plans.model import INT_COLUMNS_TYPE, PROPERTY_TYPES, REFERENCES, TABLE_ORDER, TABLES
 from lakeward.plans.raw import RawTables, raw
@@ -131,10 +131,11 @@ def typed_load_with_quarantine(spark: SparkSession, source_dir: str, lake_root:
 
     def load(name: str) -> tuple[str, int, int, int]:
         table = TABLES[name]
-        marked = raw(spark, source_dir, name).withColumn("_broken", broken_rules(row_rules(table)))
-        clean = typed_table(marked.where(F.size("_broken") == 0).drop("_broken"), table)
-        rejected = marked.where(F.size("_broken") > 0).select(
-            F.lit(name).alias("table_name"), F.col("_broken").alias("broken_rules"),
+        rules = row_rules(table)
+        rows = raw(spark, source_dir, name)
+        clean = typed_table(rows.where(~breaks_any(rules)), table)
+        rejected = rows.where(breaks_any(rules)).select(
+            F.lit(name).alias("table_name"), broken_rules(rules).alias("broken_rules"),
             F.to_json(F.struct(*table.column_names)).alias("row_json"))
         loaded = snapshot_overwrite(clean, root, "typed", name)
         quarantined = snapshot_overwrite(rejected, root, "quarantine", name)
@@ -244,3 +245,21 @@ CHECK_FOREIGN_KEYS_SQL = _fk_sql()
 CHECK_PROPERTY_TYPE_DOMAIN_SQL = (
     f"SELECT DISTINCT id_imovel, tipo FROM imovel WHERE tipo IS NOT NULL AND tipo NOT IN ({_LABELS})")
 DATA_QUALITY_REPORT_SQL = _report_sql()
+
+
+def _typed_load_sql() -> str:
+    parts = []
+    for n in TABLE_ORDER:
+        t = TABLES[n]
+        bad = [f"{c} IS NULL" for c in t.required]
+        bad += [f"coalesce(length({c}) > {m}, false)" for c, m in t.lengths]
+        bad += [f"coalesce({c} NOT IN ({', '.join(repr(v) for v in labels)}), false)" for c, labels in t.domains]
+        bad += [f"coalesce({_sql_decimal_bad(c, p, s)}, false)" for c, p, s in t.decimals]
+        bad += [f"coalesce({_sql_int_bad(c)}, false)" for c in t.ints]
+        cond = " OR ".join(bad) if bad else "false"
+        parts.append(f"SELECT '{n}' AS table_name, count(*) AS rows_read, count(*) FILTER (WHERE NOT ({cond})) AS rows_loaded, "
+                     f"count(*) FILTER (WHERE {cond}) AS rows_quarantined FROM {n}")
+    return "\nUNION ALL ".join(parts)
+
+
+TYPED_LOAD_WITH_QUARANTINE_SQL = _typed_load_sql()

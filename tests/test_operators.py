@@ -166,3 +166,18 @@ def test_snowflake_join_keeps_orphans(spark):
     out = snowflake_join(fact, [(owner, fact.c == owner.cid), (ins, fact.s == ins.sid)])
     got = sorted((r.id, r.nome, r.seg) for r in out.collect())
     assert got == [(1, "ana", "seg"), (1, "ana again", "seg"), (2, None, None), (3, None, None)]
+
+
+def test_quarantine_routing_names_every_broken_rule(spark):
+    from pyspark.sql import functions as F
+
+    from lakeward.operators.quality import breaks_any, broken_rules
+
+    rules = row_rules(TABLES["mobilia"])
+    rows = [(1, 2, "sofá", Decimal("10.00")), (2, None, "x" * 300, Decimal("100000000.00")), (3, 4, None, None)]
+    df = spark.createDataFrame(rows, TABLES["mobilia"].schema)
+    flagged = {r.id_mobilia: sorted(r.b) for r in df.where(breaks_any(rules)).select("id_mobilia", broken_rules(rules).alias("b")).collect()}
+    assert flagged == {2: ["length:nome", "not_null:id_imovel", "type:valor"], 3: ["not_null:nome", "not_null:valor"]}
+    assert [r.id_mobilia for r in df.where(~breaks_any(rules)).collect()] == [1]
+    plan = df.where(~breaks_any(rules))._jdf.queryExecution().executedPlan().toString()
+    assert "*(1) Filter" in plan

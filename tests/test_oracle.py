@@ -44,6 +44,7 @@ CASES = [
     (checks.check_text_lengths, checks.CHECK_TEXT_LENGTHS_SQL),
     (checks.check_declared_types, checks.CHECK_DECLARED_TYPES_SQL),
     (checks.data_quality_report, checks.DATA_QUALITY_REPORT_SQL),
+    (checks.typed_load_with_quarantine, checks.TYPED_LOAD_WITH_QUARANTINE_SQL),
     (temporal.claims_within_policy_term, temporal.CLAIMS_WITHIN_POLICY_TERM_SQL),
     (temporal.claims_without_cover, temporal.CLAIMS_WITHOUT_COVER_SQL),
     (temporal.claim_last_inspection, temporal.CLAIM_LAST_INSPECTION_SQL),
