@@ -273,6 +273,49 @@ def policy_details(spark: SparkSession, source_dir: str) -> DataFrame:
                     "nome_corretor", "nome_seguradora", flag.cast("boolean").alias("corretor_registrado"))
 
 
+def claim_severity_by_type_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per property type (as stored) and loss month: claims, their total and largest non-negative loss.
+
+    Claims are first summed per property and month, so a property with many claims reaches the
+    property table as a few rows; claims on unknown properties form the NULL type.
+    """
+    s = raw_distinct(spark, source_dir, "sinistro", ["id_sinistro", "id_imovel", "data_ocorrencia", "valor_prejuizo"]).where(
+        F.col("data_ocorrencia").isNotNull())
+    per = (s.groupBy("id_imovel", F.trunc("data_ocorrencia", "month").alias("month"))
+           .agg(F.count(F.lit(1)).alias("claims"), F.sum(non_negative("valor_prejuizo")).alias("loss"),
+                F.max(non_negative("valor_prejuizo")).alias("largest")))
+    types = raw_distinct(spark, source_dir, "imovel", ["id_imovel", "tipo"])
+    g = (per.join(types, "id_imovel", "left").groupBy("tipo", "month")
+         .agg(F.sum("claims").cast("bigint").alias("claims"), F.sum("loss").alias("loss"), F.max("largest").alias("largest")))
+    return g.select("tipo", "month", "claims", round_sum("loss").alias("total_prejuizo"),
+                    round_sum("largest", zero_if_null=False).alias("max_prejuizo"))
+
+
+def inspection_recency_by_insurer(spark: SparkSession, source_dir: str, day: _dt.date = REPORT_DAY,
+                                  horizon: int = 365) -> DataFrame:
+    """Per insurer: its properties, how many had an inspection in the ``horizon`` days up to ``day``,
+    and how many were never inspected up to ``day``, for inspection planning.
+
+    Each property's latest inspection up to ``day`` is a max per property (combined map-side), so
+    heavily inspected properties cost no more than others.
+    """
+    ins = raw_distinct(spark, source_dir, "seguradora", ["id_seguradora"])
+    props = raw_distinct(spark, source_dir, "imovel", ["id_imovel", "id_seguradora"])
+    last = (raw_distinct(spark, source_dir, "vistoria", ["id_vistoria", "id_imovel", "data_vistoria"])
+            .where(F.col("id_imovel").isNotNull() & (F.col("data_vistoria") <= F.lit(day)))
+            .groupBy("id_imovel").agg(F.max("data_vistoria").alias("last_inspection")))
+    since = F.lit(day - _dt.timedelta(days=horizon))
+    per_ins = (props.join(last, "id_imovel", "left").groupBy("id_seguradora")
+               .agg(F.count(F.lit(1)).alias("properties"),
+                    F.count_if(F.col("last_inspection") > since).alias("recently_inspected"),
+                    F.count_if(F.col("last_inspection").isNull()).alias("never_inspected")))
+    zero = F.lit(0).cast("bigint")
+    return ins.join(per_ins, "id_seguradora", "left").select(
+        "id_seguradora", F.coalesce("properties", zero).alias("properties"),
+        F.coalesce("recently_inspected", zero).alias("recently_inspected"),
+        F.coalesce("never_inspected", zero).alias("never_inspected"))
+
+
 # Reference SQL (DuckDB dialect, raw tables as views) stating what each report returns.
 _NONNEG = "CASE WHEN {c} >= 0 THEN {c} END"
 _RSUM = "CAST(round(coalesce(sum({e}), 0), 2) AS DECIMAL(38,2))"
@@ -427,3 +470,27 @@ LEFT JOIN (SELECT DISTINCT * FROM imovel) i ON a.id_imovel = i.id_imovel
 LEFT JOIN (SELECT DISTINCT * FROM pessoa) p ON a.id_corretor_pessoa = p.id_pessoa
 LEFT JOIN (SELECT DISTINCT * FROM seguradora) s ON a.id_corretor_seguradora = s.id_seguradora
 """
+
+CLAIM_SEVERITY_BY_TYPE_MONTH_SQL = """
+WITH s AS (SELECT DISTINCT * FROM sinistro WHERE data_ocorrencia IS NOT NULL),
+i AS (SELECT DISTINCT id_imovel, tipo FROM (SELECT DISTINCT * FROM imovel))
+SELECT i.tipo, CAST(date_trunc('month', s.data_ocorrencia) AS DATE) AS month, count(*) AS claims,
+       CAST(round(coalesce(sum(CASE WHEN s.valor_prejuizo >= 0 THEN s.valor_prejuizo END), 0), 2) AS DECIMAL(38,2))
+         AS total_prejuizo,
+       CAST(round(max(CASE WHEN s.valor_prejuizo >= 0 THEN s.valor_prejuizo END), 2) AS DECIMAL(38,2)) AS max_prejuizo
+FROM s LEFT JOIN i ON s.id_imovel = i.id_imovel
+GROUP BY 1, 2
+"""
+
+INSPECTION_RECENCY_BY_INSURER_SQL = """
+WITH p AS (SELECT DISTINCT id_imovel, id_seguradora FROM imovel),
+l AS (SELECT id_imovel, max(data_vistoria) AS last_inspection FROM vistoria
+      WHERE id_imovel IS NOT NULL AND data_vistoria <= DATE '2024-06-30' GROUP BY id_imovel),
+g AS (SELECT p.id_seguradora, count(*) AS properties,
+             count(*) FILTER (WHERE l.last_inspection > DATE '2024-06-30' - INTERVAL 365 DAY) AS recently_inspected,
+             count(*) FILTER (WHERE l.last_inspection IS NULL) AS never_inspected
+      FROM p LEFT JOIN l ON p.id_imovel = l.id_imovel GROUP BY 1)
+SELECT s.id_seguradora, coalesce(g.properties, 0) AS properties, coalesce(g.recently_inspected, 0) AS recently_inspected,
+       coalesce(g.never_inspected, 0) AS never_inspected
+FROM (SELECT DISTINCT id_seguradora FROM seguradora) s LEFT JOIN g ON s.id_seguradora = g.id_seguradora
+"""

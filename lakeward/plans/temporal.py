@@ -73,6 +73,19 @@ def property_history_timeline(spark: SparkSession, source_dir: str) -> DataFrame
                         F.datediff("data_atualizacao", "prev_data_atualizacao").cast("int").alias("days_since_previous"))
 
 
+def policy_cover_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each policy after a property's first (ordered by start date, then id), the previous
+    policy's cover and the change, for under-insurance reviews.  Covers are as stored; the change
+    is NULL when either cover is NULL."""
+    terms = (raw_distinct(spark, source_dir, "apolice", ["id_apolice", "id_imovel", "data_inicio", "valor_cobertura"])
+             .where(F.col("id_imovel").isNotNull() & F.col("data_inicio").isNotNull()))
+    chain = ordered_chain(terms, "id_imovel", "data_inicio", "id_apolice", ["id_apolice", "valor_cobertura"])
+    return chain.where(F.col("seq") > 1).select(
+        "id_imovel", "id_apolice", F.col("prev_id_apolice").alias("previous_id_apolice"), "valor_cobertura",
+        F.col("prev_valor_cobertura").alias("previous_valor_cobertura"),
+        (F.col("valor_cobertura") - F.col("prev_valor_cobertura")).cast("decimal(38,18)").alias("change"))
+
+
 # Reference SQL (DuckDB dialect, raw tables as views).
 CLAIMS_WITHIN_POLICY_TERM_SQL = """
 SELECT s.id_sinistro, a.id_apolice, s.id_imovel, s.data_ocorrencia, a.data_inicio, a.data_fim
@@ -125,3 +138,13 @@ SELECT id_imovel, CAST(row_number() OVER w AS INTEGER) AS seq, id_historico, dat
        CAST(data_atualizacao - lag(data_atualizacao) OVER w AS INTEGER) AS days_since_previous
 FROM h WINDOW w AS (PARTITION BY id_imovel ORDER BY data_atualizacao ASC NULLS LAST, id_historico ASC)
 """
+
+POLICY_COVER_HISTORY_SQL = """
+WITH a AS (SELECT DISTINCT * FROM apolice WHERE id_imovel IS NOT NULL AND data_inicio IS NOT NULL),
+o AS (SELECT id_imovel, id_apolice, valor_cobertura, lag(id_apolice) OVER w AS prev_id,
+             lag(valor_cobertura) OVER w AS prev_cover
+      FROM a WINDOW w AS (PARTITION BY id_imovel ORDER BY data_inicio, id_apolice))
+SELECT id_imovel, id_apolice, prev_id AS previous_id_apolice, valor_cobertura, prev_cover AS previous_valor_cobertura,
+       CAST(valor_cobertura - prev_cover AS DECIMAL(38,18)) AS change
+FROM o WHERE prev_id IS NOT NULL
+"""

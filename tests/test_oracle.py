@@ -37,6 +37,9 @@ CASES = [
     (reports.expiring_policies, reports.EXPIRING_POLICIES_SQL),
     (reports.dedupe_policies, reports.DEDUPE_POLICIES_SQL),
     (reports.policy_details, reports.POLICY_DETAILS_SQL),
+    (reports.claim_severity_by_type_month, reports.CLAIM_SEVERITY_BY_TYPE_MONTH_SQL),
+    (reports.inspection_recency_by_insurer, reports.INSPECTION_RECENCY_BY_INSURER_SQL),
+    (temporal.policy_cover_history, temporal.POLICY_COVER_HISTORY_SQL),
     (checks.check_required_columns, checks.CHECK_REQUIRED_COLUMNS_SQL),
     (checks.check_unique_keys, checks.CHECK_UNIQUE_KEYS_SQL),
     (checks.check_foreign_keys, checks.CHECK_FOREIGN_KEYS_SQL),
