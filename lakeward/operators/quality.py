@@ -117,6 +117,32 @@ def orphan_references(child: DataFrame, child_table: str, child_cols: list[str],
                           _key_text(child_cols).alias("fk_value"), "child_rows")
 
 
+def orphan_references_sharing_parent(children: list[tuple[DataFrame, str, list[str]]], parent: DataFrame,
+                                     parent_cols: list[str], broadcast_rows: int | None = None) -> DataFrame:
+    """Orphans of several references to the same parent key, checked with a single anti-join.
+
+    ``children`` holds ``(child_df, child_table, child_cols)``; each child's key counts are tagged
+    with its table and columns and unioned, so the parent's distinct keys are read and shuffled
+    once however many tables refer to them.  Output as ``orphan_references``.
+    """
+    keys = [f"_k{i}" for i in range(len(parent_cols))]
+    counted = []
+    for child, table, cols in children:
+        cond = F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols))
+        counted.append(child.where(cond).groupBy(*[F.col(c).alias(k) for c, k in zip(cols, keys)])
+                       .agg(F.count(F.lit(1)).alias("child_rows"))
+                       .select(F.lit(table).alias("child_table"), F.lit(",".join(cols)).alias("fk_columns"),
+                               *keys, "child_rows"))
+    union = counted[0]
+    for more in counted[1:]:
+        union = union.unionByName(more)
+    parent_keys = parent.select(*[F.col(p).alias(k) for p, k in zip(parent_cols, keys)]).distinct()
+    if broadcast_rows is not None:
+        parent_keys = bounded_broadcast(parent_keys, broadcast_rows)
+    missing = union.join(parent_keys, keys, "left_anti")
+    return missing.select("child_table", "fk_columns", _key_text(keys).alias("fk_value"), "child_rows")
+
+
 def domain_violations(df: DataFrame, key: list[str], column: str, labels: tuple[str, ...]) -> DataFrame:
     """Distinct ``key + column`` rows whose non-NULL value is not exactly one of ``labels``."""
     return df.where(F.col(column).isNotNull() & ~F.col(column).isin(*labels)).select(*key, column).distinct()

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from lakeward.functions import fit_decimal
 from lakeward.operators.quality import (
-    breaks_any, broken_rules, count_row_rules, domain_violations, duplicate_keys, orphan_references, row_rules,
+    breaks_any, broken_rules, count_row_rules, domain_violations, duplicate_keys, orphan_references_sharing_parent,
+    row_rules,
 )
 from lakeward.plans.model import INT_COLUMNS_TYPE, PROPERTY_TYPES, REFERENCES, TABLE_ORDER, TABLES
 from lakeward.plans.raw import RawTables, raw
@@ -74,16 +75,23 @@ def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
                    for name in TABLE_ORDER for key in TABLES[name].keys])
 
 
-def _orphans(tables: RawTables, ref) -> DataFrame:
-    return orphan_references(tables[ref.child], ref.child, list(ref.child_columns),
-                             tables[ref.parent], list(ref.parent_columns),
-                             broadcast_rows=PARENT_BROADCAST_ROWS if ref.parent == "seguradora" else None)
+def _orphans_by_parent(tables: RawTables) -> DataFrame:
+    """Orphans of every declared reference, one anti-join per referenced parent key."""
+    groups: dict[tuple, list] = {}
+    for ref in REFERENCES:
+        groups.setdefault((ref.parent, ref.parent_columns), []).append(ref)
+    frames = []
+    for (parent, parent_cols), refs in groups.items():
+        children = [(tables[r.child], r.child, list(r.child_columns)) for r in refs]
+        frames.append(orphan_references_sharing_parent(
+            children, tables[parent], list(parent_cols),
+            broadcast_rows=PARENT_BROADCAST_ROWS if parent == "seguradora" else None))
+    return _union(frames)
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Child values, single or composite, that match no parent row, with their child row counts."""
-    tables = RawTables(spark, source_dir)
-    return _union([_orphans(tables, ref) for ref in REFERENCES])
+    return _orphans_by_parent(RawTables(spark, source_dir))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,12 +105,14 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
               .select(F.lit("unique").alias("rule"), F.lit(name).alias("table_name"),
                       F.lit(",".join(key)).alias("columns"), "violations")
               for name in TABLE_ORDER for key in TABLES[name].keys]
-    refs = [_orphans(tables, ref)
-            .agg(F.coalesce(F.sum("child_rows"), zero).cast("bigint").alias("violations"))
-            .select(F.lit("foreign_key").alias("rule"), F.lit(ref.child).alias("table_name"),
-                    F.lit(",".join(ref.child_columns)).alias("columns"), "violations")
-            for ref in REFERENCES]
-    return _union([row_level] + unique + refs)
+    declared = tables.spark.createDataFrame(
+        [(r.child, ",".join(r.child_columns)) for r in REFERENCES], "table_name string, columns string")
+    per_ref = (_orphans_by_parent(tables).groupBy(F.col("child_table").alias("table_name"), F.col("fk_columns").alias("columns"))
+               .agg(F.sum("child_rows").alias("n")))
+    refs = declared.join(per_ref, ["table_name", "columns"], "left").select(
+        F.lit("foreign_key").alias("rule"), "table_name", "columns",
+        F.coalesce(F.col("n"), zero).cast("bigint").alias("violations"))
+    return _union([row_level] + unique + [refs])
 
 
 def data_quality_report(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
