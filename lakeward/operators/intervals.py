@@ -10,7 +10,7 @@ aggregates and windows so that a hot key never has to be held by one task.
   event's date.  Both sides are first reduced to one row per (key, day); the ordered scan then
   runs over days, whose number per key is bounded by the calendar, not by the data volume.
 * ``ordered_chain`` -- position within a key's order and the previous row's columns, computed
-  per (key, day) and stitched together with per-day offsets.
+  per (key, day, tiebreak range) and stitched together with per-group offsets.
 """
 
 from __future__ import annotations
@@ -101,25 +101,32 @@ def as_of_latest(events: DataFrame, lookups: DataFrame, key: str, at: str, looku
                     *[F.col(f"_found._best.{c}").alias(c) for c in fields]).drop("_k", "_d")
 
 
-def ordered_chain(df: DataFrame, key: str, at: str, tiebreak: str, carry: list[str]) -> DataFrame:
+def ordered_chain(df: DataFrame, key: str, at: str, tiebreak: str, carry: list[str],
+                  tie_bucket: int = 1 << 16) -> DataFrame:
     """Numbers rows within each ``key`` by ``(at, tiebreak)`` and attaches the previous row.
 
-    ``at`` sorts ascending with NULLs last.  Adds ``seq`` (1-based) and ``prev_<c>`` for each
-    column in ``carry`` (NULL for the first row of a key).  Rows are numbered within each
-    (key, day) first; per-day counts and last rows then give each day its offset and predecessor,
-    so a key with many rows is spread over its days instead of one task.
+    ``at`` sorts ascending with NULLs last; ``tiebreak`` must be an integer column.  Adds ``seq``
+    (1-based) and ``prev_<c>`` for each column in ``carry`` (NULL for the first row of a key).
+
+    Rows are numbered inside groups of (key, day, range of ``tie_bucket`` tiebreak values), so no
+    window ever holds more than one such range of one key's day.  Each group's row count and last
+    row then give it an offset and a predecessor through a window over the groups of its key,
+    whose number is bounded by days times tiebreak ranges, not by rows.
     """
-    in_day = Window.partitionBy(key, at).orderBy(tiebreak)
-    lvl1 = df.withColumn("_rn", F.row_number().over(in_day))
+    tb = F.floor(F.col(tiebreak) / F.lit(tie_bucket)).cast("bigint")
+    rows = df.withColumn("_tb", tb)
+    in_group = Window.partitionBy(key, at, "_tb").orderBy(tiebreak)
+    lvl1 = rows.withColumn("_rn", F.row_number().over(in_group))
     for c in carry:
-        lvl1 = lvl1.withColumn(f"_pd_{c}", F.lag(c).over(in_day))
-    days = (df.groupBy(F.col(key).alias("_k"), F.col(at).alias("_d"))
-            .agg(F.count(F.lit(1)).alias("_n"), F.max(F.struct(tiebreak, *[c for c in carry if c != tiebreak])).alias("_last")))
-    over_days = Window.partitionBy("_k").orderBy(F.col("_d").asc_nulls_last())
-    days = (days.withColumn("_offset", F.coalesce(F.sum("_n").over(over_days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-            .withColumn("_prev_last", F.lag("_last").over(over_days)).drop("_n", "_last"))
-    j = lvl1.join(days, (lvl1[key] == days["_k"]) & lvl1[at].eqNullSafe(days["_d"]))
+        lvl1 = lvl1.withColumn(f"_pd_{c}", F.lag(c).over(in_group))
+    groups = (rows.groupBy(F.col(key).alias("_k"), F.col(at).alias("_d"), F.col("_tb").alias("_b"))
+              .agg(F.count(F.lit(1)).alias("_n"), F.max(F.struct(tiebreak, *[c for c in carry if c != tiebreak])).alias("_last")))
+    over_groups = Window.partitionBy("_k").orderBy(F.col("_d").asc_nulls_last(), F.col("_b").asc_nulls_last())
+    groups = (groups.withColumn("_offset", F.coalesce(F.sum("_n").over(over_groups.rowsBetween(Window.unboundedPreceding, -1)),
+                                                      F.lit(0)))
+              .withColumn("_prev_last", F.lag("_last").over(over_groups)).drop("_n", "_last"))
+    j = lvl1.join(groups, (lvl1[key] == groups["_k"]) & lvl1[at].eqNullSafe(groups["_d"]) & lvl1["_tb"].eqNullSafe(groups["_b"]))
     out = j.withColumn("seq", (F.col("_offset") + F.col("_rn")).cast("int"))
     for c in carry:
         out = out.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col(f"_prev_last.{c}")).otherwise(F.col(f"_pd_{c}")))
-    return out.drop("_rn", "_k", "_d", "_offset", "_prev_last", *[f"_pd_{c}" for c in carry])
+    return out.drop("_rn", "_k", "_d", "_b", "_tb", "_offset", "_prev_last", *[f"_pd_{c}" for c in carry])

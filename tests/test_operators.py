@@ -95,6 +95,16 @@ def test_ordered_chain_numbers_and_links(spark):
             assert got[i] == (n + 1, items[n - 1][2] if n else None)
 
 
+def test_ordered_chain_splits_one_hot_day(spark):
+    rows = [(i, 1, None) for i in range(0, 900, 3)] + [(i, 1, _day(2)) for i in range(1, 900, 3)] + [(5000, 2, None)]
+    df = spark.createDataFrame(rows, "id long, k long, d date")
+    got = {r.id: (r.seq, r.prev_id) for r in ordered_chain(df, "k", "d", "id", ["id"], tie_bucket=16).collect()}
+    order = sorted((d is None, d, i) for i, k, d in rows if k == 1)
+    for n, (_, _, i) in enumerate(order):
+        assert got[i] == (n + 1, order[n - 1][2] if n else None)
+    assert got[5000] == (1, None)
+
+
 def test_dense_ids_do_not_depend_on_partitioning(spark):
     rows = [(7,)] * 300 + [(i,) for i in range(1, 200)] + [(None,)] * 3 + [(42,)] * 4
     expect = sorted(zip(range(11, 11 + len(rows)), sorted(rows, key=lambda r: (r[0] is None, r[0] or 0))))
