@@ -28,52 +28,84 @@ def day_bucket(d: Column, width: int = DEFAULT_BUCKET_DAYS) -> Column:
     return F.floor(F.unix_date(d) / F.lit(width)).cast("bigint")
 
 
-def _bucketed(intervals: DataFrame, start: str, end: str, width: int) -> DataFrame:
-    """One row per interval and bucket it touches; intervals with a NULL or reversed term are dropped."""
-    valid = intervals.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(end) >= F.col(start)))
-    return valid.withColumn("_bucket", F.explode(F.sequence(day_bucket(F.col(start), width), day_bucket(F.col(end), width))))
+# Intervals spanning more buckets than this are not exploded; they take an exact join on the key
+# alone.  Such terms (decades, or a mistyped year) are rare, so that path stays small.
+DEFAULT_MAX_BUCKETS = 64
+
+
+def _valid(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    return intervals.where(F.col(key).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull()
+                           & (F.col(end) >= F.col(start)))
+
+
+def _span(start: str, end: str, width: int) -> Column:
+    return day_bucket(F.col(end), width) - day_bucket(F.col(start), width) + 1
+
+
+def _split(intervals: DataFrame, key: str, start: str, end: str, width: int, max_buckets: int):
+    """Valid intervals cut into buckets (short ones) and the long ones left whole."""
+    valid = _valid(intervals, key, start, end)
+    short = (valid.where(_span(start, end, width) <= max_buckets)
+             .withColumn("_bucket", F.explode(F.sequence(day_bucket(F.col(start), width), day_bucket(F.col(end), width)))))
+    return short, valid.where(_span(start, end, width) > max_buckets)
 
 
 def range_join(points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str,
-               width: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+               width: int = DEFAULT_BUCKET_DAYS, max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
     """Each point with every interval on the same key whose closed term ``[start, end]`` holds ``at``.
 
     Points with a NULL key or date match nothing; intervals whose end precedes their start cover
     nothing.  Column names of the two sides must not clash apart from ``key``.
     """
-    p = points.where(F.col(key).isNotNull() & F.col(at).isNotNull()).withColumn("_bucket", day_bucket(F.col(at), width))
-    iv = _bucketed(intervals.where(F.col(key).isNotNull()), start, end, width)
-    j = p.join(iv, [key, "_bucket"]).where((F.col(start) <= F.col(at)) & (F.col(at) <= F.col(end)))
-    return j.drop("_bucket")
+    p = points.where(F.col(key).isNotNull() & F.col(at).isNotNull())
+    short, long_ = _split(intervals, key, start, end, width, max_buckets)
+    cover = (F.col(start) <= F.col(at)) & (F.col(at) <= F.col(end))
+    near = p.withColumn("_bucket", day_bucket(F.col(at), width)).join(short, [key, "_bucket"]).where(cover).drop("_bucket")
+    far = p.join(long_, key).where(cover)
+    return near.unionByName(far)
 
 
 def range_anti_join(points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str,
-                    width: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+                    width: int = DEFAULT_BUCKET_DAYS, max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
     """Points with a non-NULL key and date that no interval on the same key covers."""
     p = points.where(F.col(key).isNotNull() & F.col(at).isNotNull()).withColumn("_bucket", day_bucket(F.col(at), width))
-    iv = _bucketed(intervals.where(F.col(key).isNotNull()), start, end, width).select(
-        F.col(key).alias("_ik"), F.col("_bucket").alias("_ib"), F.col(start).alias("_is"), F.col(end).alias("_ie"))
-    cond = ((p[key] == iv["_ik"]) & (p["_bucket"] == iv["_ib"]) & (iv["_is"] <= p[at]) & (p[at] <= iv["_ie"]))
-    return p.join(iv, cond, "left_anti").drop("_bucket")
+    short, long_ = _split(intervals, key, start, end, width, max_buckets)
+    s = short.select(F.col(key).alias("_ik"), F.col("_bucket").alias("_ib"), F.col(start).alias("_is"), F.col(end).alias("_ie"))
+    lg = long_.select(F.col(key).alias("_lk"), F.col(start).alias("_ls"), F.col(end).alias("_le"))
+    p = p.join(s, (p[key] == s["_ik"]) & (p["_bucket"] == s["_ib"]) & (s["_is"] <= p[at]) & (p[at] <= s["_ie"]), "left_anti")
+    p = p.join(lg, (p[key] == lg["_lk"]) & (lg["_ls"] <= p[at]) & (p[at] <= lg["_le"]), "left_anti")
+    return p.drop("_bucket")
 
 
 def overlapping_pairs(intervals: DataFrame, key: str, ident: str, start: str, end: str,
-                      width: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+                      width: int = DEFAULT_BUCKET_DAYS, max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
     """Pairs of intervals with different ids on the same key whose closed terms share a day.
 
-    Returns ``key, <ident>_a`` (smaller id), ``<ident>_b`` (larger id), their terms and
-    ``overlap_days`` counting both ends.  A pair is found in every bucket both touch, but kept
-    only in the bucket holding the first shared day, so it is emitted exactly once.
+    Returns ``key, <ident>_a`` (smaller id), ``<ident>_b`` (larger id) and ``overlap_days``
+    counting both ends.  Two short intervals meet in every bucket both touch but are kept only in
+    the bucket holding their first shared day, so each pair is emitted once; pairs involving a long
+    interval are found by a join on the key and kept once by a fixed rule.
     """
-    iv = _bucketed(intervals.where(F.col(key).isNotNull() & F.col(ident).isNotNull()), start, end, width)
-    a = iv.select(F.col(key), "_bucket", F.col(ident).alias("_ida"), F.col(start).alias("_sa"), F.col(end).alias("_ea"))
-    b = iv.select(F.col(key), "_bucket", F.col(ident).alias("_idb"), F.col(start).alias("_sb"), F.col(end).alias("_eb"))
+    with_id = intervals.where(F.col(ident).isNotNull())
+    short, long_ = _split(with_id, key, start, end, width, max_buckets)
+
+    def side(df, tag, bucketed):
+        cols = [F.col(key), F.col(ident).alias(f"_id{tag}"), F.col(start).alias(f"_s{tag}"), F.col(end).alias(f"_e{tag}")]
+        return df.select(*cols, "_bucket") if bucketed else df.select(*cols)
+
+    overlap = (F.col("_sa") <= F.col("_eb")) & (F.col("_sb") <= F.col("_ea"))
     first_shared = F.greatest("_sa", "_sb")
-    j = (a.join(b, [key, "_bucket"])
-         .where((F.col("_ida") < F.col("_idb")) & (F.col("_sa") <= F.col("_eb")) & (F.col("_sb") <= F.col("_ea"))
-                & (day_bucket(first_shared, width) == F.col("_bucket"))))
-    return j.select(key, F.col("_ida").alias(f"{ident}_a"), F.col("_idb").alias(f"{ident}_b"),
-                    (F.datediff(F.least("_ea", "_eb"), first_shared) + 1).cast("int").alias("overlap_days"))
+    near = (side(short, "a", True).join(side(short, "b", True), [key, "_bucket"])
+            .where((F.col("_ida") < F.col("_idb")) & overlap & (day_bucket(first_shared, width) == F.col("_bucket")))
+            .drop("_bucket"))
+    everyone = side(_valid(with_id, key, start, end), "b", False).withColumn(
+        "_long_b", _span("_sb", "_eb", width) > max_buckets)
+    far = (side(long_, "a", False).join(everyone, key)
+           .where((F.col("_ida") != F.col("_idb")) & overlap & (~F.col("_long_b") | (F.col("_ida") < F.col("_idb"))))
+           .drop("_long_b"))
+    pairs = near.unionByName(far)
+    return pairs.select(key, F.least("_ida", "_idb").alias(f"{ident}_a"), F.greatest("_ida", "_idb").alias(f"{ident}_b"),
+                        (F.datediff(F.least("_ea", "_eb"), first_shared) + 1).cast("int").alias("overlap_days"))
 
 
 def as_of_latest(events: DataFrame, lookups: DataFrame, key: str, at: str, lookup_at: str,

@@ -27,7 +27,7 @@ def _intervals(seed: int = 1, hot: int = 7):
     for i in range(400):
         key = hot if rnd.random() < 0.4 else rnd.randint(1, 30)
         s = rnd.randint(0, 1500)
-        e = s + rnd.choice([0, 30, 364, 365, -5, 900])
+        e = s + rnd.choice([0, 30, 364, 365, -5, 900, 3000, 2_900_000])
         rows.append((i, key, _day(s), _day(e)))
     rows.append((400, None, _day(10), _day(20)))
     rows.append((401, 3, None, _day(20)))
@@ -44,11 +44,11 @@ def test_range_join_and_anti_join_partition_the_points(spark):
     iv, pts = _intervals(), _points()
     ivdf = spark.createDataFrame(iv, "iid long, k long, s date, e date")
     pdf = spark.createDataFrame(pts, "pid long, k long, at date")
-    got = Counter((r.pid, r.iid) for r in range_join(pdf, ivdf, "k", "at", "s", "e", width=40).collect())
+    got = Counter((r.pid, r.iid) for r in range_join(pdf, ivdf, "k", "at", "s", "e", width=40, max_buckets=12).collect())
     want = Counter((p, i) for p, pk, at in pts for i, ik, s, e in iv
                    if pk is not None and at is not None and ik == pk and s is not None and e is not None and s <= at <= e)
     assert got == want
-    anti = {r.pid for r in range_anti_join(pdf, ivdf, "k", "at", "s", "e", width=40).collect()}
+    anti = {r.pid for r in range_anti_join(pdf, ivdf, "k", "at", "s", "e", width=40, max_buckets=12).collect()}
     covered = {p for p, _ in want}
     assert anti == {p for p, k, at in pts if k is not None and at is not None} - covered
 
@@ -56,7 +56,8 @@ def test_range_join_and_anti_join_partition_the_points(spark):
 def test_overlapping_pairs_each_once(spark):
     iv = _intervals(3)
     df = spark.createDataFrame(iv, "iid long, k long, s date, e date")
-    got = Counter((r.iid_a, r.iid_b, r.overlap_days) for r in overlapping_pairs(df, "k", "iid", "s", "e", width=30).collect())
+    got = Counter((r.iid_a, r.iid_b, r.overlap_days)
+                  for r in overlapping_pairs(df, "k", "iid", "s", "e", width=30, max_buckets=12).collect())
     valid = [r for r in iv if r[1] is not None and r[2] is not None and r[3] is not None and r[3] >= r[2]]
     want = Counter()
     for a in valid:
