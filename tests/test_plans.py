@@ -42,3 +42,10 @@ def test_report_scans_read_only_needed_columns(spark, sf001):
 def test_fixed_size_insurer_table_is_broadcast(spark, sf001):
     plan = curated.properties_view(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_policy_date_filters_reach_the_scan(spark, sf001):
+    for query, column in ((reports.active_policies_on_date, "data_inicio"), (reports.expiring_policies, "data_fim")):
+        plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        pushed = [line for line in plan.split("\n") if "PushedFilters" in line]
+        assert pushed and any(f"IsNotNull({column})" in line and "LessThanOrEqual" in line for line in pushed)
