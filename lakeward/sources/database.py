@@ -86,14 +86,21 @@ class JdbcSource:
     ``options`` carries ``url``, ``driver``, ``user``, ``password`` and the like; nothing is
     hard-coded.  ``fetchsize`` bounds executor memory per cursor; ``num_partitions`` splits each
     read into range queries over a numeric key.
+
+    Split reads run one query (and transaction) per partition, so a table changing during the read
+    can be seen inconsistently, and a failed append can leave part of its rows.  With
+    ``single_transaction`` every read is one query and every append one partition and commit:
+    consistent, at the price of one task per table.
     """
 
     def __init__(self, spark: SparkSession, options: dict, schema: str = "public",
-                 num_partitions: int = 8, fetchsize: int = 10_000, declared: dict | None = None):
+                 num_partitions: int = 8, fetchsize: int = 10_000, declared: dict | None = None,
+                 single_transaction: bool = False):
         self.spark = spark
         self.options = dict(options)
         self.schema_name = schema
-        self.num_partitions = num_partitions
+        self.single_transaction = single_transaction
+        self.num_partitions = 1 if single_transaction else num_partitions
         self.fetchsize = fetchsize
         self.declared = TABLES if declared is None else declared
 
@@ -150,6 +157,8 @@ class JdbcSource:
 
     def append(self, table: str, df: DataFrame, batchsize: int = 1_000) -> None:
         """Appends rows with typed, batched inserts; each partition commits its own transaction."""
+        if self.single_transaction:
+            df = df.coalesce(1)
         w = df.write.format("jdbc").mode("append").option("dbtable", f"{self.schema_name}.{table}")
         w = w.option("batchsize", str(batchsize))
         for k, v in self.options.items():

@@ -50,3 +50,12 @@ def test_single_row_table_is_read_without_splitting(spark, monkeypatch):
     monkeypatch.setattr(src, "_reader", lambda: _RecordingReader(spark, [(5, 6)], "id_seguradora long, id_pessoa long", log))
     monkeypatch.setattr(src, "bounds", lambda table, column: (5, 5))
     assert src.read("corretor").count() == 1 and "partitionColumn" not in log
+
+
+def test_single_transaction_reads_in_one_query(spark, monkeypatch):
+    src = JdbcSource(spark, {"url": "jdbc:postgresql://db.invalid/insurance"}, num_partitions=16, single_transaction=True)
+    log: dict = {}
+    monkeypatch.setattr(src, "_reader", lambda: _RecordingReader(spark, [(1, 2)], "id_cliente long, id_pessoa long", log))
+    monkeypatch.setattr(src, "bounds", lambda table, column: (1, 1000))
+    src.read("cliente").count()
+    assert "partitionColumn" not in log and "numPartitions" not in log
