@@ -29,7 +29,8 @@ REPORTS = {
                    "active_policies_on_date", "expiring_policies", "policy_details", "claim_severity_by_type_month",
                    "inspection_recency_by_insurer")),
         (temporal, ("claims_within_policy_term", "claims_without_cover", "claim_last_inspection",
-                    "overlapping_policies", "policy_renewal_gaps", "property_history_timeline", "policy_cover_history")),
+                    "overlapping_policies", "policy_renewal_gaps", "property_history_timeline", "policy_cover_history",
+                    "broker_retention", "claims_after_inspection_gap")),
         (identity, ("match_persons_by_tax_id", "person_identity_groups")),
         (profile, ("approx_column_profile", "approx_claim_quantiles")),
         (checks, ("check_required_columns", "check_unique_keys", "check_foreign_keys", "check_property_type_domain",

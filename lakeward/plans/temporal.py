@@ -86,6 +86,48 @@ def policy_cover_history(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.col("valor_cobertura") - F.col("prev_valor_cobertura")).cast("decimal(38,18)").alias("change"))
 
 
+def broker_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per broker and start year: policies that renewed a property's previous policy with the same
+    broker (retained) against those where the property's previous policy was sold by another
+    broker (won), for broker performance reviews.
+
+    A policy's predecessor is the property's previous policy by start date, then id.  Policies
+    without a predecessor, or whose broker or predecessor's broker is incomplete, count as new.
+    """
+    terms = (raw_distinct(spark, source_dir, "apolice",
+                          ["id_apolice", "id_imovel", "data_inicio", "id_corretor_seguradora", "id_corretor_pessoa"])
+             .where(F.col("id_imovel").isNotNull() & F.col("data_inicio").isNotNull()))
+    chain = ordered_chain(terms, "id_imovel", "data_inicio", "id_apolice",
+                          ["id_apolice", "id_corretor_seguradora", "id_corretor_pessoa"])
+    known = (F.col("id_corretor_seguradora").isNotNull() & F.col("id_corretor_pessoa").isNotNull()
+             & F.col("prev_id_corretor_seguradora").isNotNull() & F.col("prev_id_corretor_pessoa").isNotNull())
+    same = ((F.col("id_corretor_seguradora") == F.col("prev_id_corretor_seguradora"))
+            & (F.col("id_corretor_pessoa") == F.col("prev_id_corretor_pessoa")))
+    status = F.when((F.col("seq") > 1) & known & same, "retained").when((F.col("seq") > 1) & known, "won").otherwise("new")
+    sold = chain.where(F.col("id_corretor_seguradora").isNotNull() & F.col("id_corretor_pessoa").isNotNull())
+    return (sold.groupBy("id_corretor_seguradora", "id_corretor_pessoa", F.year("data_inicio").alias("year"))
+            .agg(F.count(F.lit(1)).alias("policies"), F.count_if(status == "retained").alias("retained"),
+                 F.count_if(status == "won").alias("won"), F.count_if(status == "new").alias("new")))
+
+
+def claims_after_inspection_gap(spark: SparkSession, source_dir: str, gap_days: int = 365) -> DataFrame:
+    """Per insurer: claims whose property had no inspection in the ``gap_days`` before the loss
+    (or none ever before it), against all its claims, for inspection-policy reviews.
+
+    The latest inspection on or before each loss comes from the as-of operator; claims on
+    properties without a known insurer form the NULL group.
+    """
+    claims = _claims(spark, source_dir).where(F.col("id_imovel").isNotNull() & F.col("data_ocorrencia").isNotNull())
+    insp = raw_distinct(spark, source_dir, "vistoria", ["id_vistoria", "id_imovel", "data_vistoria"])
+    last = as_of_latest(claims, insp, "id_imovel", "data_ocorrencia", "data_vistoria", "id_vistoria", [])
+    uninspected = F.col("data_vistoria").isNull() | (F.datediff("data_ocorrencia", "data_vistoria") > gap_days)
+    per_property = (last.groupBy("id_imovel")
+                    .agg(F.count(F.lit(1)).alias("claims"), F.count_if(uninspected).alias("gap")))
+    owners = raw_distinct(spark, source_dir, "imovel", ["id_imovel", "id_seguradora"])
+    return (per_property.join(owners, "id_imovel", "left").groupBy("id_seguradora")
+            .agg(F.sum("claims").cast("bigint").alias("claims"), F.sum("gap").cast("bigint").alias("claims_without_recent_inspection")))
+
+
 # Reference SQL (DuckDB dialect, raw tables as views).
 CLAIMS_WITHIN_POLICY_TERM_SQL = """
 SELECT s.id_sinistro, a.id_apolice, s.id_imovel, s.data_ocorrencia, a.data_inicio, a.data_fim
@@ -148,3 +190,33 @@ SELECT id_imovel, id_apolice, prev_id AS previous_id_apolice, valor_cobertura, p
        CAST(valor_cobertura - prev_cover AS DECIMAL(38,18)) AS change
 FROM o WHERE prev_id IS NOT NULL
 """
+
+BROKER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT * FROM apolice WHERE id_imovel IS NOT NULL AND data_inicio IS NOT NULL),
+o AS (SELECT *, lag(id_apolice) OVER w AS prev_id, lag(id_corretor_seguradora) OVER w AS prev_seg,
+             lag(id_corretor_pessoa) OVER w AS prev_pes
+      FROM a WINDOW w AS (PARTITION BY id_imovel ORDER BY data_inicio, id_apolice)),
+t AS (SELECT *, CASE WHEN prev_id IS NOT NULL AND prev_seg IS NOT NULL AND prev_pes IS NOT NULL
+                          AND id_corretor_seguradora = prev_seg AND id_corretor_pessoa = prev_pes THEN 'retained'
+                     WHEN prev_id IS NOT NULL AND prev_seg IS NOT NULL AND prev_pes IS NOT NULL THEN 'won'
+                     ELSE 'new' END AS status
+      FROM o WHERE id_corretor_seguradora IS NOT NULL AND id_corretor_pessoa IS NOT NULL)
+SELECT id_corretor_seguradora, id_corretor_pessoa, CAST(year(data_inicio) AS INTEGER) AS year, count(*) AS policies,
+       count(*) FILTER (WHERE status = 'retained') AS retained, count(*) FILTER (WHERE status = 'won') AS won,
+       count(*) FILTER (WHERE status = 'new') AS new
+FROM t GROUP BY 1, 2, 3
+"""
+
+CLAIMS_AFTER_INSPECTION_GAP_SQL = """
+WITH s AS (SELECT DISTINCT id_sinistro, id_imovel, data_ocorrencia FROM sinistro
+           WHERE id_imovel IS NOT NULL AND data_ocorrencia IS NOT NULL),
+l AS (SELECT s.id_sinistro, s.id_imovel, s.data_ocorrencia,
+             (SELECT max(v.data_vistoria) FROM vistoria v WHERE v.id_imovel = s.id_imovel
+                AND v.data_vistoria <= s.data_ocorrencia) AS last_inspection
+      FROM s),
+o AS (SELECT DISTINCT id_imovel, id_seguradora FROM imovel)
+SELECT o.id_seguradora, count(*) AS claims,
+       count(*) FILTER (WHERE l.last_inspection IS NULL OR l.data_ocorrencia - l.last_inspection > 365)
+         AS claims_without_recent_inspection
+FROM l LEFT JOIN o ON l.id_imovel = o.id_imovel GROUP BY 1
+"""

@@ -40,6 +40,8 @@ CASES = [
     (reports.claim_severity_by_type_month, reports.CLAIM_SEVERITY_BY_TYPE_MONTH_SQL),
     (reports.inspection_recency_by_insurer, reports.INSPECTION_RECENCY_BY_INSURER_SQL),
     (temporal.policy_cover_history, temporal.POLICY_COVER_HISTORY_SQL),
+    (temporal.broker_retention, temporal.BROKER_RETENTION_SQL),
+    (temporal.claims_after_inspection_gap, temporal.CLAIMS_AFTER_INSPECTION_GAP_SQL),
     (checks.check_required_columns, checks.CHECK_REQUIRED_COLUMNS_SQL),
     (checks.check_unique_keys, checks.CHECK_UNIQUE_KEYS_SQL),
     (checks.check_foreign_keys, checks.CHECK_FOREIGN_KEYS_SQL),

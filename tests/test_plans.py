@@ -20,7 +20,8 @@ PLANS = [
     profile.approx_column_profile, profile.approx_claim_quantiles,
     temporal.claims_within_policy_term, temporal.claims_without_cover, temporal.claim_last_inspection,
     temporal.overlapping_policies, temporal.policy_renewal_gaps, temporal.property_history_timeline,
-    temporal.policy_cover_history, identity.match_persons_by_tax_id,
+    temporal.policy_cover_history, temporal.broker_retention, temporal.claims_after_inspection_gap,
+    identity.match_persons_by_tax_id,
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct",
