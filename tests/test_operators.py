@@ -180,8 +180,6 @@ def test_snowflake_join_keeps_orphans(spark):
 
 
 def test_quarantine_routing_names_every_broken_rule(spark):
-    from pyspark.sql import functions as F
-
     from lakeward.operators.quality import breaks_any, broken_rules
 
     rules = row_rules(TABLES["mobilia"])
