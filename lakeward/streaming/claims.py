@@ -16,7 +16,7 @@ from lakeward.plans.curated import build_claims
 from lakeward.session import shared_dir
 from lakeward.sources import fs
 from lakeward.sources.lake import current_snapshot, snapshot_overwrite
-from lakeward.streaming.files import arriving, run_until_caught_up
+from lakeward.streaming.files import arriving, default_state_partitions, run_until_caught_up
 
 
 def claims_to_silver(spark: SparkSession, landing_dir: str, lake_root: str, pattern: str | None = None) -> str:
@@ -51,7 +51,7 @@ def claim_daily_totals(spark: SparkSession, landing_dir: str, lake_root: str, pa
         snapshot_overwrite(out.coalesce(1), lake_root, "streams", "claim_daily_totals")
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    run_until_caught_up(writer, fs.join(lake_root, "_checkpoints", "claim_daily_totals"))
+    run_until_caught_up(writer, fs.join(lake_root, "_checkpoints", "claim_daily_totals"), default_state_partitions(spark))
 
 
 def stream_claim_daily_totals(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:

@@ -25,9 +25,29 @@ def arriving(spark: SparkSession, landing_dir: str, table: str, pattern: str | N
     return reader.parquet(landing_dir)
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Starts the query, processes everything that has arrived, and stops (``availableNow``)."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Starts the query, processes everything that has arrived, and stops (``availableNow``).
+
+    A stateful query keeps its state in as many partitions as the session's shuffle partitions when
+    it first starts; that number is then fixed in the checkpoint.  ``state_partitions`` sets it
+    for this query's first start only (the caller's session setting is restored at once); restarts
+    keep whatever the checkpoint recorded.
+    """
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key) if spark is not None and state_partitions else None
+    try:
+        if previous is not None:
+            spark.conf.set(key, str(state_partitions))
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stateful query: the cluster's default parallelism."""
+    return max(1, spark.sparkContext.defaultParallelism)

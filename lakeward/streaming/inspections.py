@@ -15,7 +15,7 @@ from lakeward.plans.jobs import merge_by_key
 from lakeward.session import shared_dir
 from lakeward.sources import fs
 from lakeward.sources.lake import current_snapshot, snapshot_overwrite
-from lakeward.streaming.files import arriving, run_until_caught_up
+from lakeward.streaming.files import arriving, default_state_partitions, run_until_caught_up
 
 _COLUMNS = "id_imovel bigint, id_vistoria bigint, data_vistoria date, descricao string"
 
@@ -33,7 +33,7 @@ def latest_inspection_upsert(spark: SparkSession, landing_dir: str, lake_root: s
         snapshot_overwrite(merge_by_key(target, batch, "id_imovel"), lake_root, "streams", "latest_inspection")
 
     writer = best.writeStream.outputMode("update").foreachBatch(upsert)
-    run_until_caught_up(writer, fs.join(lake_root, "_checkpoints", "latest_inspection"))
+    run_until_caught_up(writer, fs.join(lake_root, "_checkpoints", "latest_inspection"), default_state_partitions(spark))
 
 
 def stream_latest_inspection_upsert(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
