@@ -270,22 +270,59 @@ def merge_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(b)
 
 
-def upsert_policies(spark: SparkSession, batch: DataFrame, lake_root: str, table: str = "apolice") -> DataFrame:
+# Width of the key ranges a merge target is split into.  A merge rewrites only the ranges its batch
+# touches; serial ids rise over time, so new rows land in the newest ranges.
+MERGE_RANGE_WIDTH = 1 << 20
+# Up to this many touched ranges are named explicitly, so the target scan reads only their folders.
+MERGE_PRUNE_RANGES = 100_000
+
+
+def merge_into(spark: SparkSession, batch: DataFrame, target_path: str, key: str,
+               range_width: int = MERGE_RANGE_WIDTH) -> DataFrame:
+    """Merges ``batch`` into the table at ``target_path`` by ``key``, in place, and returns the table.
+
+    The table is split into folders by ranges of ``range_width`` keys.  Only the ranges holding a
+    batch key are read, merged (new keys inserted, existing keys replaced, other rows kept) and
+    written back with dynamic partition overwrite; every other folder stays untouched.  The merged
+    ranges are checkpointed before they replace the old folders, and Spark swaps the folders only
+    once every task has succeeded, so a failed merge leaves the target as it was.
+    """
+    part = "_key_range"
+    rows = batch.where(F.col(key).isNotNull())
+    best = F.min(F.struct(*[F.col(c) for c in rows.columns if c != key])).alias("_best")
+    b = rows.groupBy(key).agg(best).select(key, "_best.*").select(*rows.columns)
+    b = b.withColumn(part, F.floor(F.col(key) / F.lit(range_width)).cast("bigint"))
+    schema = b.schema
+    if not fs.exists(spark, target_path):
+        b.write.mode("errorifexists").partitionBy(part).parquet(target_path)
+    else:
+        target = spark.read.schema(schema).parquet(target_path)
+        touched = b.select(part).distinct()
+        if touched.limit(MERGE_PRUNE_RANGES + 1).count() <= MERGE_PRUNE_RANGES:
+            ranges = [r[0] for r in touched.collect()]
+            existing = target.where(F.col(part).isin(ranges))
+        else:
+            existing = target.join(touched, part, "left_semi")
+        keys = bounded_broadcast(b.select(key), MERGE_BROADCAST_KEYS)
+        merged = existing.join(keys, key, "left_anti").unionByName(b).checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(part).parquet(target_path))
+    return spark.read.schema(schema).parquet(target_path).drop(part)
+
+
+def upsert_policies(spark: SparkSession, batch: DataFrame, target_path: str) -> DataFrame:
     """Merges raw policy rows, curated on the way, into the curated policy table keyed by id.
 
-    The merged table becomes current in one pointer swap, so a failed merge leaves the target as it
-    was.  Merging the same batch again changes nothing.
+    Merging the same batch again changes nothing.
     """
-    curated = build_policies(batch)
-    cur = current_snapshot(spark, lake_root, "silver", table)
-    target = spark.read.parquet(cur) if cur else spark.createDataFrame([], curated.schema)
-    snap = snapshot_overwrite(merge_by_key(target, curated, "id_apolice"), lake_root, "silver", table)
-    return spark.read.parquet(snap.path)
+    return merge_into(spark, build_policies(batch), target_path, "id_apolice")
 
 
 def upsert_curated_policies(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Merges the raw policy table, as an incoming batch, into the curated policy table."""
-    return upsert_policies(spark, insurance_source(spark, source_dir).read("apolice"), _lake(spark, lake_root))
+    """Merges the raw policy table, as an incoming batch, into the curated policy table
+    (``<lake_root>/merged/apolice``, split by id ranges) and returns the table after the merge."""
+    target = fs.join(_lake(spark, lake_root), "merged", "apolice")
+    return upsert_policies(spark, insurance_source(spark, source_dir).read("apolice"), target)
 
 
 def _fingerprints(df: DataFrame, key: str) -> DataFrame:

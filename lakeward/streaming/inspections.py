@@ -2,8 +2,9 @@
 
 The stream keeps, per property, the best inspection seen so far (latest date, then largest id) in
 the state store: one row per property, however many inspections arrive.  Each micro-batch carries
-the properties whose best inspection changed; they replace their rows in the keyed lake table and
-every other row stays.  An old inspection arriving late never beats a newer one.
+the properties whose best inspection changed; they replace their rows in the keyed lake table,
+which is split by ranges of property ids so that only the ranges holding changed properties are
+rewritten.  An old inspection arriving late never beats a newer one.
 """
 
 from __future__ import annotations
@@ -11,34 +12,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.plans.jobs import merge_by_key
+from lakeward.plans.jobs import merge_into
 from lakeward.session import shared_dir
 from lakeward.sources import fs
-from lakeward.sources.lake import current_snapshot, snapshot_overwrite
 from lakeward.streaming.files import arriving, default_state_partitions, run_until_caught_up
 
 _COLUMNS = "id_imovel bigint, id_vistoria bigint, data_vistoria date, descricao string"
 
 
-def latest_inspection_upsert(spark: SparkSession, landing_dir: str, lake_root: str, pattern: str | None = None) -> None:
-    """Maintains ``<lake_root>/streams/latest_inspection`` keyed by ``id_imovel``."""
+def latest_inspection_upsert(spark: SparkSession, landing_dir: str, lake_root: str, pattern: str | None = None) -> str:
+    """Maintains ``<lake_root>/streams/latest_inspection`` keyed by ``id_imovel``; returns its path."""
+    target = fs.join(lake_root, "streams", "latest_inspection")
     rows = arriving(spark, landing_dir, "vistoria", pattern).where(
         F.col("id_imovel").isNotNull() & F.col("data_vistoria").isNotNull())
     best = (rows.groupBy("id_imovel").agg(F.max(F.struct("data_vistoria", "id_vistoria", "descricao")).alias("b"))
             .select("id_imovel", "b.id_vistoria", "b.data_vistoria", "b.descricao"))
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        cur = current_snapshot(spark, lake_root, "streams", "latest_inspection")
-        target = spark.read.parquet(cur) if cur else spark.createDataFrame([], _COLUMNS)
-        snapshot_overwrite(merge_by_key(target, batch, "id_imovel"), lake_root, "streams", "latest_inspection")
+        merge_into(batch.sparkSession, batch, target, "id_imovel")
 
     writer = best.writeStream.outputMode("update").foreachBatch(upsert)
     run_until_caught_up(writer, fs.join(lake_root, "_checkpoints", "latest_inspection"), default_state_partitions(spark))
+    return target
 
 
 def stream_latest_inspection_upsert(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Streams the inspection files of ``source_dir`` into the keyed latest-inspection table."""
     root = lake_root or shared_dir(spark, "lake")
-    latest_inspection_upsert(spark, source_dir, root, "vistoria.parquet")
-    path = current_snapshot(spark, root, "streams", "latest_inspection")
-    return spark.read.parquet(path) if path else spark.createDataFrame([], _COLUMNS)
+    path = latest_inspection_upsert(spark, source_dir, root, "vistoria.parquet")
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], _COLUMNS)
+    return spark.read.schema(_COLUMNS + ", _key_range bigint").parquet(path).drop("_key_range")

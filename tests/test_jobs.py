@@ -136,6 +136,7 @@ def test_append_stores_values_exactly(spark, tmp_path):
 def test_upsert_is_idempotent(spark, sf001, lake):
     first = rows_of_df(jobs.upsert_curated_policies(spark, sf001, lake))
     again = rows_of_df(jobs.upsert_curated_policies(spark, sf001, lake))
+    assert first == rows_of_df(spark.read.parquet(os.path.join(lake, "merged", "apolice")).drop("_key_range"))
     assert first == again and max(first.values()) == 1
 
 
@@ -199,3 +200,19 @@ def test_seed_roundtrip_keeps_declared_types(spark, lake):
     back = jobs.seed_roundtrip(spark, rows, schema, lake)
     assert back.schema.simpleString() == schema.simpleString()
     assert sorted(back.collect(), key=lambda r: r.ID_CLIENTE) == [tuple(r) for r in rows]
+
+
+def test_merge_rewrites_only_touched_key_ranges(spark, tmp_path):
+    from lakeward.plans.jobs import merge_by_key, merge_into
+
+    path = str(tmp_path / "target")
+    first = spark.createDataFrame([(k, f"v{k}") for k in range(0, 30)], "k long, v string")
+    merge_into(spark, first, path, "k", range_width=10)
+    files = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("_key_range=")}
+    batch = spark.createDataFrame([(12, "new"), (12, "new"), (15, "x"), (40, "y"), (None, "z")], "k long, v string")
+    got = rows_of_df(merge_into(spark, batch, path, "k", range_width=10))
+    assert got == rows_of_df(merge_by_key(first, batch, "k"))
+    after = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("_key_range=")}
+    assert after["_key_range=0"] == files["_key_range=0"] and after["_key_range=2"] == files["_key_range=2"]
+    assert after["_key_range=1"] != files["_key_range=1"] and "_key_range=4" in after
+    assert rows_of_df(merge_into(spark, batch, path, "k", range_width=10)) == got

@@ -67,6 +67,6 @@ def test_late_old_inspection_never_replaces_newer(spark, tmp_path):
     latest_inspection_upsert(spark, landing, lake)
     _drop(spark, landing, "vistoria", "2", [(3, 9, dt.date(2023, 1, 1), "old, late"), (4, 8, dt.date(2024, 1, 1), "tie"),
                                            (5, None, dt.date(2024, 1, 1), "no property")])
-    latest_inspection_upsert(spark, landing, lake)
-    got = {r.id_imovel: (r.id_vistoria, r.descricao) for r in lake_scan(spark, lake, "streams", "latest_inspection").collect()}
+    path = latest_inspection_upsert(spark, landing, lake)
+    got = {r.id_imovel: (r.id_vistoria, r.descricao) for r in spark.read.parquet(path).collect()}
     assert got == {9: (1, "new"), 8: (4, "tie")}
