@@ -90,18 +90,27 @@ def snapshot_overwrite(df: DataFrame, root: str, layer: str, table: str, fmt: st
     return snap
 
 
+# Rows per written file in clustered layouts; a task with more rows rolls over to a new file, so
+# file sizes stay bounded however few tasks write a large table.
+MAX_ROWS_PER_FILE = 5_000_000
+
+
 def clustered_write(df: DataFrame, path: str, partition_by: list[str], sort_by: list[str],
-                    fmt: str = "parquet", files_per_partition: int | None = None) -> None:
+                    fmt: str = "parquet", tasks: int | None = None, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
     """Writes ``df`` split into folders by ``partition_by`` and sorted by ``sort_by`` inside each file.
 
-    Rows are range-partitioned on ``partition_by + sort_by`` first, so each task writes few folders
-    and file min/max statistics on the sort columns are tight; a read filtered on the folder columns
-    touches only those folders and a range filter on the sort columns skips row groups.
+    Rows are range-partitioned on ``partition_by + sort_by`` first, so each task writes a
+    contiguous slice (few folders) and file min/max statistics on the sort columns are tight; a
+    read filtered on the folder columns touches only those folders and a range filter on the sort
+    columns skips row groups.  ``tasks`` defaults to the larger of the default parallelism and the
+    shuffle partition count.
     """
+    spark = df.sparkSession
     keys = list(partition_by) + list(sort_by)
-    n = files_per_partition or df.sparkSession.sparkContext.defaultParallelism
+    n = tasks or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     laid_out = df.repartitionByRange(n, *[F.col(k).asc_nulls_last() for k in keys]).sortWithinPartitions(*keys)
-    laid_out.write.format(fmt).mode("errorifexists").partitionBy(*partition_by).save(path)
+    (laid_out.write.format(fmt).mode("errorifexists").option("maxRecordsPerFile", str(max_rows_per_file))
+     .partitionBy(*partition_by).save(path))
 
 
 def file_manifest(spark: SparkSession, directory: str) -> DataFrame:
