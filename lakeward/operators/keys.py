@@ -40,3 +40,14 @@ def assign_dense_ids(df: DataFrame, order_by: list[str], base: int = 0, id_col:
     numbered = laid_out.withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*order, "_tie")))
     out = numbered.join(offsets, "_part").withColumn(id_col, (F.lit(base) + F.col("_offset") + F.col("_rn")).cast("bigint"))
     return out.drop("_tie", "_part", "_rn", "_offset")
+
+
+def assign_serial_keys(new_rows: DataFrame, existing: DataFrame, id_col: str, order_by: list[str]) -> DataFrame:
+    """Gives new rows the next serial ids after the largest ``id_col`` in ``existing``.
+
+    The largest id in use is one aggregate (a single bound read by the driver); the new rows are
+    numbered from it by ``assign_dense_ids`` in ``order_by`` order, into ``id_col``.
+    """
+    largest = existing.agg(F.max(id_col)).first()[0]
+    return assign_dense_ids(new_rows.drop(id_col) if id_col in new_rows.columns else new_rows,
+                            order_by, base=int(largest or 0), id_col=id_col)

@@ -190,3 +190,14 @@ def test_quarantine_routing_names_every_broken_rule(spark):
     assert [r.id_mobilia for r in df.where(~breaks_any(rules)).collect()] == [1]
     plan = df.where(~breaks_any(rules))._jdf.queryExecution().executedPlan().toString()
     assert "*(1) Filter" in plan
+
+
+def test_serial_keys_continue_after_the_largest_id(spark):
+    from lakeward.operators.keys import assign_serial_keys
+
+    existing = spark.createDataFrame([(3,), (41,), (None,)], "id_imovel long")
+    new = spark.createDataFrame([("b",), ("a",), ("c",)], "descricao string")
+    got = sorted((r.id_imovel, r.descricao) for r in assign_serial_keys(new, existing, "id_imovel", ["descricao"]).collect())
+    assert got == [(42, "a"), (43, "b"), (44, "c")]
+    empty = spark.createDataFrame([], "id_imovel long")
+    assert sorted(r.id_imovel for r in assign_serial_keys(new, empty, "id_imovel", ["descricao"]).collect()) == [1, 2, 3]
