@@ -216,3 +216,10 @@ def test_merge_rewrites_only_touched_key_ranges(spark, tmp_path):
     assert after["_key_range=0"] == files["_key_range=0"] and after["_key_range=2"] == files["_key_range=2"]
     assert after["_key_range=1"] != files["_key_range=1"] and "_key_range=4" in after
     assert rows_of_df(merge_into(spark, batch, path, "k", range_width=10)) == got
+
+
+def test_silver_rerun_gives_identical_tables(spark, sf001, lake):
+    jobs.silver_refresh_all(spark, sf001, lake)
+    first = {t: rows_of_df(lake_scan(spark, lake, "silver", t)) for t in ("apolice", "cliente", "imovel")}
+    jobs.silver_refresh_all(spark, sf001, lake)
+    assert {t: rows_of_df(lake_scan(spark, lake, "silver", t)) for t in first} == first
