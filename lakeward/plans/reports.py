@@ -316,6 +316,27 @@ def inspection_recency_by_insurer(spark: SparkSession, source_dir: str, day: _dt
         F.coalesce("never_inspected", zero).alias("never_inspected"))
 
 
+def renewal_offer_list(spark: SparkSession, source_dir: str, day: _dt.date = REPORT_DAY, horizon: int = 90) -> DataFrame:
+    """Policies expiring in ``(day, day + horizon]`` with what renewal pricing needs about the property:
+    claims and non-negative losses up to ``day``, and the latest inspection on or before ``day``.
+
+    Claims and inspections are aggregated per property first; only those aggregates meet the
+    expiring policies, so a property with many claims adds one row to the join.
+    """
+    expiring = expiring_policies(spark, source_dir, day, horizon)
+    claims = (raw_distinct(spark, source_dir, "sinistro", ["id_sinistro", "id_imovel", "data_ocorrencia", "valor_prejuizo"])
+              .where(F.col("id_imovel").isNotNull() & (F.col("data_ocorrencia") <= F.lit(day)))
+              .groupBy("id_imovel").agg(F.count(F.lit(1)).alias("claims"),
+                                        F.sum(non_negative("valor_prejuizo")).alias("loss")))
+    inspected = (raw_distinct(spark, source_dir, "vistoria", ["id_vistoria", "id_imovel", "data_vistoria"])
+                 .where(F.col("id_imovel").isNotNull() & (F.col("data_vistoria") <= F.lit(day)))
+                 .groupBy("id_imovel").agg(F.max("data_vistoria").alias("last_inspection")))
+    j = expiring.join(claims, "id_imovel", "left").join(inspected, "id_imovel", "left")
+    return j.select("id_apolice", "id_imovel", "id_corretor_seguradora", "id_corretor_pessoa", "data_fim", "days_left",
+                    F.coalesce("claims", F.lit(0)).cast("bigint").alias("claims"), round_sum("loss").alias("total_prejuizo"),
+                    "last_inspection")
+
+
 # Reference SQL (DuckDB dialect, raw tables as views) stating what each report returns.
 _NONNEG = "CASE WHEN {c} >= 0 THEN {c} END"
 _RSUM = "CAST(round(coalesce(sum({e}), 0), 2) AS DECIMAL(38,2))"
@@ -494,3 +515,19 @@ SELECT s.id_seguradora, coalesce(g.properties, 0) AS properties, coalesce(g.rece
        coalesce(g.never_inspected, 0) AS never_inspected
 FROM (SELECT DISTINCT id_seguradora FROM seguradora) s LEFT JOIN g ON s.id_seguradora = g.id_seguradora
 """
+
+RENEWAL_OFFER_LIST_SQL = """
+WITH e AS (SELECT id_apolice, id_imovel, id_corretor_seguradora, id_corretor_pessoa, data_fim,
+                  CAST(data_fim - DATE '2024-06-30' AS INTEGER) AS days_left
+           FROM (SELECT DISTINCT * FROM apolice)
+           WHERE data_inicio IS NOT NULL AND data_fim >= data_inicio
+             AND data_fim > DATE '2024-06-30' AND data_fim <= DATE '2024-06-30' + INTERVAL 90 DAY),
+c AS (SELECT id_imovel, count(*) AS claims, sum(CASE WHEN valor_prejuizo >= 0 THEN valor_prejuizo END) AS loss
+      FROM (SELECT DISTINCT * FROM sinistro) WHERE id_imovel IS NOT NULL AND data_ocorrencia <= DATE '2024-06-30'
+      GROUP BY id_imovel),
+v AS (SELECT id_imovel, max(data_vistoria) AS last_inspection FROM vistoria
+      WHERE id_imovel IS NOT NULL AND data_vistoria <= DATE '2024-06-30' GROUP BY id_imovel)
+SELECT e.*, coalesce(c.claims, 0) AS claims, CAST(round(coalesce(c.loss, 0), 2) AS DECIMAL(38,2)) AS total_prejuizo,
+       v.last_inspection
+FROM e LEFT JOIN c ON e.id_imovel = c.id_imovel LEFT JOIN v ON e.id_imovel = v.id_imovel
+"""
