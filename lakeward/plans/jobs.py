@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from lakeward.operators.relational import bounded_broadcast
 from lakeward.plans.curated import CURATED_INPUTS, DEFAULT_AS_OF, build_curated, build_policies, build_properties
 from lakeward.plans.model import CURATED_ORDER, TABLES
-from lakeward.session import shared_dir
+from lakeward.session import checkpoint_dir, shared_dir
 from lakeward.sources import fs
 from lakeward.sources.database import FolderSource
 from lakeward.sources.lake import (
@@ -287,6 +287,7 @@ def merge_into(spark: SparkSession, batch: DataFrame, target_path: str, key: str
     ranges are checkpointed before they replace the old folders, and Spark swaps the folders only
     once every task has succeeded, so a failed merge leaves the target as it was.
     """
+    checkpoint_dir(spark)
     part = "_key_range"
     rows = batch.where(F.col(key).isNotNull())
     best = F.min(F.struct(*[F.col(c) for c in rows.columns if c != key])).alias("_best")

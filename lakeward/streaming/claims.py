@@ -1,9 +1,9 @@
 """Arriving claim files: curated on arrival, and summed per loss day.
 
 Per-day totals must count a claim keyed in long after its loss day, so no watermark may drop late
-rows; the state is one row per distinct claim row seen (for de-duplication) plus one row per day.
-Both live in the state store, which is checkpointed with the query (use the RocksDB provider on a
-cluster, so state beyond memory spills to local disk and is snapshotted to the checkpoint).
+rows.  Instead of streaming state that would grow with every claim ever seen, the rows seen so far
+are kept as a lake table split by loss month, and each micro-batch touches only the months and
+days it brings.
 """
 
 from __future__ import annotations
@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 
 from lakeward.functions import non_negative, round_sum
 from lakeward.plans.curated import build_claims
-from lakeward.session import shared_dir
+from lakeward.plans.jobs import merge_into
+from lakeward.plans.model import TABLES
+from lakeward.session import checkpoint_dir, shared_dir
 from lakeward.sources import fs
-from lakeward.sources.lake import current_snapshot, snapshot_overwrite
-from lakeward.streaming.files import arriving, default_state_partitions, run_until_caught_up
+from lakeward.streaming.files import arriving, run_until_caught_up
+
+
+# Width, in days, of the folders the totals table is split into for in-place merges.
+DAY_RANGE = 32
 
 
 def claims_to_silver(spark: SparkSession, landing_dir: str, lake_root: str, pattern: str | None = None) -> str:
@@ -35,33 +40,69 @@ def stream_claims_to_silver(spark: SparkSession, source_dir: str, lake_root: str
     return spark.read.parquet(claims_to_silver(spark, source_dir, root, "sinistro.parquet"))
 
 
-def claim_daily_totals(spark: SparkSession, landing_dir: str, lake_root: str, pattern: str | None = None) -> None:
+def claim_daily_totals(spark: SparkSession, landing_dir: str, lake_root: str, pattern: str | None = None) -> str:
     """Maintains ``<lake_root>/streams/claim_daily_totals``: per loss day, distinct claim rows and
-    their non-negative losses.  Repeated rows count once, however late they arrive.
-
-    Every micro-batch writes the full set of day totals (one row per loss day) as a new snapshot,
-    so a batch replayed after a restart rewrites the same totals.
+    their non-negative losses.  Repeated rows count once, however late they arrive.  Returns its path.
+
+    The rows seen so far live in the lake (``streams/claim_rows_seen``, split by loss month and by
+    micro-batch), not in streaming state, so memory does not grow with the history.  Each
+    micro-batch (1) reads the seen rows of only the months it touches, leaving out its own earlier
+    attempt, (2) keeps its rows not seen before, (3) writes them under its own batch folder,
+    replacing any earlier attempt of the same batch, and (4) recounts just the touched days and
+    merges them into the totals table by day.  A replayed batch therefore rewrites the same rows
+    and totals.
     """
-    rows = arriving(spark, landing_dir, "sinistro", pattern).where(F.col("data_ocorrencia").isNotNull())
-    totals = (rows.dropDuplicates().groupBy(F.col("data_ocorrencia").alias("day"))
-              .agg(F.count(F.lit(1)).alias("claims"), F.sum(non_negative("valor_prejuizo")).alias("loss")))
-
-    def publish(batch: DataFrame, _epoch: int) -> None:
-        out = batch.select("day", F.col("claims").cast("bigint"), round_sum("loss").alias("total_prejuizo"))
-        snapshot_overwrite(out.coalesce(1), lake_root, "streams", "claim_daily_totals")
-
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    run_until_caught_up(writer, fs.join(lake_root, "_checkpoints", "claim_daily_totals"), default_state_partitions(spark))
+    checkpoint_dir(spark)
+    seen_path = fs.join(lake_root, "streams", "claim_rows_seen")
+    totals_path = fs.join(lake_root, "streams", "claim_daily_totals")
+    cols = [f.name for f in TABLES["sinistro"].schema.fields]
+    seen_schema = TABLES["sinistro"].schema.add("_month", "integer").add("_batch", "long")
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        s = batch.sparkSession
+        rows = (batch.where(F.col("data_ocorrencia").isNotNull()).select(*cols).distinct()
+                .withColumn("_month", F.date_format("data_ocorrencia", "yyyyMM").cast("int")))
+        months = [r[0] for r in rows.select("_month").distinct().collect()]
+        if not months:
+            return
+        if fs.exists(s, seen_path):
+            seen = (s.read.schema(seen_schema).parquet(seen_path)
+                    .where(F.col("_month").isin(months) & (F.col("_batch") != epoch)))
+            same = [rows[c].eqNullSafe(seen[c]) for c in cols]
+            cond = same[0]
+            for c in same[1:]:
+                cond = cond & c
+            rows = rows.join(seen, cond, "left_anti")
+        fresh = rows.withColumn("_batch", F.lit(epoch).cast("long")).checkpoint(eager=True)
+        if fresh.isEmpty():
+            return
+        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_month", "_batch").parquet(seen_path))
+        days = fresh.select("data_ocorrencia").distinct()
+        all_seen = s.read.schema(seen_schema).parquet(seen_path).where(F.col("_month").isin(months))
+        recount = (all_seen.join(days, "data_ocorrencia", "left_semi").groupBy(F.col("data_ocorrencia").alias("day"))
+                   .agg(F.count(F.lit(1)).cast("bigint").alias("claims"),
+                        round_sum(F.sum(non_negative("valor_prejuizo"))).alias("total_prejuizo"))
+                   .withColumn("day_number", F.unix_date("day").cast("long")))
+        merge_into(s, recount, totals_path, "day_number", range_width=DAY_RANGE)
+
+    writer = arriving(spark, landing_dir, "sinistro", pattern).writeStream.foreachBatch(publish)
+    run_until_caught_up(writer, fs.join(lake_root, "_checkpoints", "claim_daily_totals"))
+    return totals_path
 
 
 def stream_claim_daily_totals(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Streams the claim files of ``source_dir`` into per-day totals and returns them."""
     root = lake_root or shared_dir(spark, "lake")
-    claim_daily_totals(spark, source_dir, root, "sinistro.parquet")
-    path = current_snapshot(spark, root, "streams", "claim_daily_totals")
-    if path is None:
+    path = claim_daily_totals(spark, source_dir, root, "sinistro.parquet")
+    if not fs.exists(spark, path):
         return spark.createDataFrame([], "day date, claims bigint, total_prejuizo decimal(38,2)")
-    return spark.read.parquet(path)
+    return read_daily_totals(spark, path)
+
+
+def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The per-day claim totals table: ``day, claims, total_prejuizo``."""
+    return spark.read.parquet(path).select("day", "claims", "total_prejuizo")
 
 
 # Reference SQL (DuckDB dialect): the day totals once every claim file has been processed.

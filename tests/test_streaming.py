@@ -9,8 +9,7 @@ from decimal import Decimal
 from conftest import rows_of_df
 from lakeward.plans.curated import build_claims
 from lakeward.plans.model import TABLES
-from lakeward.sources.lake import lake_scan
-from lakeward.streaming.claims import claim_daily_totals, claims_to_silver
+from lakeward.streaming.claims import claim_daily_totals, claims_to_silver, read_daily_totals
 from lakeward.streaming.history import history_to_bronze
 from lakeward.streaming.inspections import latest_inspection_upsert
 
@@ -54,10 +53,11 @@ def test_claims_curated_and_totalled_across_restarts(spark, tmp_path):
     claim_daily_totals(spark, landing, lake)
     _drop(spark, landing, "sinistro", "2", late)
     path = claims_to_silver(spark, landing, lake)
+    totals_path = claim_daily_totals(spark, landing, lake)
     claim_daily_totals(spark, landing, lake)
     whole = spark.createDataFrame(first + late, TABLES["sinistro"].schema)
     assert rows_of_df(spark.read.parquet(path)) == rows_of_df(build_claims(whole))
-    totals = {r.day: (r.claims, r.total_prejuizo) for r in lake_scan(spark, lake, "streams", "claim_daily_totals").collect()}
+    totals = {r.day: (r.claims, r.total_prejuizo) for r in read_daily_totals(spark, totals_path).collect()}
     assert totals == {d1: (2, Decimal("10.01")), d2: (2, Decimal("2.50"))}
 
 
@@ -70,3 +70,25 @@ def test_late_old_inspection_never_replaces_newer(spark, tmp_path):
     path = latest_inspection_upsert(spark, landing, lake)
     got = {r.id_imovel: (r.id_vistoria, r.descricao) for r in spark.read.parquet(path).collect()}
     assert got == {9: (1, "new"), 8: (4, "tie")}
+
+
+def test_daily_totals_replay_after_a_failed_batch_counts_once(spark, tmp_path, monkeypatch):
+    import pytest
+
+    from lakeward.streaming import claims as claims_stream
+
+    landing, lake = str(tmp_path / "landing"), str(tmp_path / "lake")
+    d = dt.date(2024, 2, 2)
+    rows = [(1, 5, d, "a", Decimal("1.00")), (2, 5, d, "b", Decimal("2.00")), (2, 5, d, "b", Decimal("2.00"))]
+    _drop(spark, landing, "sinistro", "1", rows)
+    real = claims_stream.merge_into
+
+    def stop_before_totals(*args, **kwargs):
+        raise RuntimeError("stopped after writing the seen rows")
+
+    monkeypatch.setattr(claims_stream, "merge_into", stop_before_totals)
+    with pytest.raises(Exception):
+        claim_daily_totals(spark, landing, lake)
+    monkeypatch.setattr(claims_stream, "merge_into", real)
+    path = claim_daily_totals(spark, landing, lake)
+    assert [(r.day, r.claims, r.total_prejuizo) for r in read_daily_totals(spark, path).collect()] == [(d, 2, Decimal("3.00"))]
