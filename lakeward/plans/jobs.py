@@ -283,7 +283,9 @@ def merge_into(spark: SparkSession, batch: DataFrame, target_path: str, key: str
 
     The table is split into folders by ranges of ``range_width`` keys.  Only the ranges holding a
     batch key are read, merged (new keys inserted, existing keys replaced, other rows kept) and
-    written back with dynamic partition overwrite; every other folder stays untouched.  The merged
+    written back with dynamic partition overwrite; every other folder stays untouched.  Rows are
+    range-partitioned on (range, key) before writing, so each task fills a contiguous slice of
+    folders instead of scattering small files over all of them.  The merged
     ranges are checkpointed before they replace the old folders, and Spark swaps the folders only
     once every task has succeeded, so a failed merge leaves the target as it was.
     """
@@ -294,8 +296,9 @@ def merge_into(spark: SparkSession, batch: DataFrame, target_path: str, key: str
     b = rows.groupBy(key).agg(best).select(key, "_best.*").select(*rows.columns)
     b = b.withColumn(part, F.floor(F.col(key) / F.lit(range_width)).cast("bigint"))
     schema = b.schema
+    tasks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     if not fs.exists(spark, target_path):
-        b.write.mode("errorifexists").partitionBy(part).parquet(target_path)
+        b.repartitionByRange(tasks, part, key).write.mode("errorifexists").partitionBy(part).parquet(target_path)
     else:
         target = spark.read.schema(schema).parquet(target_path)
         touched = b.select(part).distinct()
@@ -306,7 +309,7 @@ def merge_into(spark: SparkSession, batch: DataFrame, target_path: str, key: str
             existing = target.join(touched, part, "left_semi")
         keys = bounded_broadcast(b.select(key), MERGE_BROADCAST_KEYS)
         merged = existing.join(keys, key, "left_anti").unionByName(b).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.repartitionByRange(tasks, part, key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(target_path))
     return spark.read.schema(schema).parquet(target_path).drop(part)
 

@@ -20,8 +20,12 @@ from lakeward.sources import fs
 from lakeward.streaming.files import arriving, run_until_caught_up
 
 
-# Width, in days, of the folders the totals table is split into for in-place merges.
-DAY_RANGE = 32
+# Width, in days, of the folders the totals table is split into for in-place merges: about a year.
+DAY_RANGE = 366
+
+
+def _tasks(spark: SparkSession) -> int:
+    return max(1, min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def claims_to_silver(spark: SparkSession, landing_dir: str, lake_root: str, pattern: str | None = None) -> str:
@@ -60,26 +64,26 @@ def claim_daily_totals(spark: SparkSession, landing_dir: str, lake_root: str, pa
 
     def publish(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        rows = (batch.where(F.col("data_ocorrencia").isNotNull()).select(*cols).distinct()
-                .withColumn("_month", F.date_format("data_ocorrencia", "yyyyMM").cast("int")))
-        months = [r[0] for r in rows.select("_month").distinct().collect()]
+        candidates = (batch.where(F.col("data_ocorrencia").isNotNull()).select(*cols).distinct()
+                      .withColumn("_month", F.date_format("data_ocorrencia", "yyyyMM").cast("int"))
+                      .checkpoint(eager=True))
+        months = [r[0] for r in candidates.select("_month").distinct().collect()]
         if not months:
             return
+        fresh = candidates
         if fs.exists(s, seen_path):
             seen = (s.read.schema(seen_schema).parquet(seen_path)
                     .where(F.col("_month").isin(months) & (F.col("_batch") != epoch)))
-            same = [rows[c].eqNullSafe(seen[c]) for c in cols]
+            same = [candidates[c].eqNullSafe(seen[c]) for c in cols]
             cond = same[0]
             for c in same[1:]:
                 cond = cond & c
-            rows = rows.join(seen, cond, "left_anti")
-        fresh = rows.withColumn("_batch", F.lit(epoch).cast("long")).checkpoint(eager=True)
-        if fresh.isEmpty():
-            return
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            fresh = candidates.join(seen, cond, "left_anti")
+        laid_out = fresh.withColumn("_batch", F.lit(epoch).cast("long")).repartitionByRange(_tasks(s), "_month", "id_sinistro")
+        (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_month", "_batch").parquet(seen_path))
-        days = fresh.select("data_ocorrencia").distinct()
         all_seen = s.read.schema(seen_schema).parquet(seen_path).where(F.col("_month").isin(months))
+        days = all_seen.where(F.col("_batch") == epoch).select("data_ocorrencia").distinct()
         recount = (all_seen.join(days, "data_ocorrencia", "left_semi").groupBy(F.col("data_ocorrencia").alias("day"))
                    .agg(F.count(F.lit(1)).cast("bigint").alias("claims"),
                         round_sum(F.sum(non_negative("valor_prejuizo"))).alias("total_prejuizo"))
