@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeward.operators.relational import bounded_broadcast
+
 # Width in days of the buckets intervals are cut into for range joins.  About a quarter: a one-
 # year term spans five buckets, and a point meets only intervals active within its quarter.
 DEFAULT_BUCKET_DAYS = 91
@@ -29,8 +31,10 @@ def day_bucket(d: Column, width: int = DEFAULT_BUCKET_DAYS) -> Column:
 
 
 # Intervals spanning more buckets than this are not exploded; they take an exact join on the key
-# alone.  Such terms (decades, or a mistyped year) are rare, so that path stays small.
+# alone.  Such terms (decades, or a mistyped year) are rare, so that path stays small, and the set of
+# long intervals is broadcast when a count proves it at most LONG_BROADCAST_ROWS rows.
 DEFAULT_MAX_BUCKETS = 64
+LONG_BROADCAST_ROWS = 1_000_000
 
 
 def _valid(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -50,35 +54,50 @@ def _split(intervals: DataFrame, key: str, start: str, end: str, width: int, max
     return short, valid.where(_span(start, end, width) > max_buckets)
 
 
+def _by_bucket(df: DataFrame, key: str, dedupe: bool) -> DataFrame:
+    """Optionally removes repeated rows, on the (key, bucket) partitioning the join needs anyway, so
+    one shuffle serves both."""
+    return df.repartition(key, "_bucket").distinct() if dedupe else df
+
+
 def range_join(points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str,
-               width: int = DEFAULT_BUCKET_DAYS, max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+               width: int = DEFAULT_BUCKET_DAYS, max_buckets: int = DEFAULT_MAX_BUCKETS, dedupe: bool = False) -> DataFrame:
     """Each point with every interval on the same key whose closed term ``[start, end]`` holds ``at``.
 
     Points with a NULL key or date match nothing; intervals whose end precedes their start cover
-    nothing.  Column names of the two sides must not clash apart from ``key``.
+    nothing.  Column names of the two sides must not clash apart from ``key``.  With ``dedupe``
+    both sides are first reduced to distinct rows.
     """
-    p = points.where(F.col(key).isNotNull() & F.col(at).isNotNull())
+    p = _by_bucket(points.where(F.col(key).isNotNull() & F.col(at).isNotNull())
+                   .withColumn("_bucket", day_bucket(F.col(at), width)), key, dedupe)
     short, long_ = _split(intervals, key, start, end, width, max_buckets)
+    short = _by_bucket(short, key, dedupe)
+    long_ = bounded_broadcast(long_.distinct() if dedupe else long_, LONG_BROADCAST_ROWS)
     cover = (F.col(start) <= F.col(at)) & (F.col(at) <= F.col(end))
-    near = p.withColumn("_bucket", day_bucket(F.col(at), width)).join(short, [key, "_bucket"]).where(cover).drop("_bucket")
-    far = p.join(long_, key).where(cover)
+    near = p.join(short, [key, "_bucket"]).where(cover).drop("_bucket")
+    far = p.drop("_bucket").join(long_, key).where(cover)
     return near.unionByName(far)
 
 
 def range_anti_join(points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str,
-                    width: int = DEFAULT_BUCKET_DAYS, max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
-    """Points with a non-NULL key and date that no interval on the same key covers."""
-    p = points.where(F.col(key).isNotNull() & F.col(at).isNotNull()).withColumn("_bucket", day_bucket(F.col(at), width))
+                    width: int = DEFAULT_BUCKET_DAYS, max_buckets: int = DEFAULT_MAX_BUCKETS,
+                    dedupe: bool = False) -> DataFrame:
+    """Points with a non-NULL key and date that no interval on the same key covers (distinct points
+    with ``dedupe``)."""
+    p = _by_bucket(points.where(F.col(key).isNotNull() & F.col(at).isNotNull())
+                   .withColumn("_bucket", day_bucket(F.col(at), width)), key, dedupe)
     short, long_ = _split(intervals, key, start, end, width, max_buckets)
     s = short.select(F.col(key).alias("_ik"), F.col("_bucket").alias("_ib"), F.col(start).alias("_is"), F.col(end).alias("_ie"))
-    lg = long_.select(F.col(key).alias("_lk"), F.col(start).alias("_ls"), F.col(end).alias("_le"))
+    lg = bounded_broadcast(long_.select(F.col(key).alias("_lk"), F.col(start).alias("_ls"), F.col(end).alias("_le")),
+                           LONG_BROADCAST_ROWS)
     p = p.join(s, (p[key] == s["_ik"]) & (p["_bucket"] == s["_ib"]) & (s["_is"] <= p[at]) & (p[at] <= s["_ie"]), "left_anti")
     p = p.join(lg, (p[key] == lg["_lk"]) & (lg["_ls"] <= p[at]) & (p[at] <= lg["_le"]), "left_anti")
     return p.drop("_bucket")
 
 
 def overlapping_pairs(intervals: DataFrame, key: str, ident: str, start: str, end: str,
-                      width: int = DEFAULT_BUCKET_DAYS, max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+                      width: int = DEFAULT_BUCKET_DAYS, max_buckets: int = DEFAULT_MAX_BUCKETS,
+                      dedupe: bool = False) -> DataFrame:
     """Pairs of intervals with different ids on the same key whose closed terms share a day.
 
     Returns ``key, <ident>_a`` (smaller id), ``<ident>_b`` (larger id) and ``overlap_days``
@@ -88,6 +107,10 @@ def overlapping_pairs(intervals: DataFrame, key: str, ident: str, start: str, en
     """
     with_id = intervals.where(F.col(ident).isNotNull())
     short, long_ = _split(with_id, key, start, end, width, max_buckets)
+    short = _by_bucket(short, key, dedupe)
+    if dedupe:
+        long_ = long_.distinct()
+        with_id = with_id.distinct()
 
     def side(df, tag, bucketed):
         cols = [F.col(key), F.col(ident).alias(f"_id{tag}"), F.col(start).alias(f"_s{tag}"), F.col(end).alias(f"_e{tag}")]
@@ -100,7 +123,7 @@ def overlapping_pairs(intervals: DataFrame, key: str, ident: str, start: str, en
             .drop("_bucket"))
     everyone = side(_valid(with_id, key, start, end), "b", False).withColumn(
         "_long_b", _span("_sb", "_eb", width) > max_buckets)
-    far = (side(long_, "a", False).join(everyone, key)
+    far = (bounded_broadcast(side(long_, "a", False), LONG_BROADCAST_ROWS).join(everyone, key)
            .where((F.col("_ida") != F.col("_idb")) & overlap & (~F.col("_long_b") | (F.col("_ida") < F.col("_idb"))))
            .drop("_long_b"))
     pairs = near.unionByName(far)

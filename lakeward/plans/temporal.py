@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.operators.intervals import as_of_latest, ordered_chain, overlapping_pairs, range_anti_join, range_join
-from lakeward.plans.raw import raw_distinct
+from lakeward.plans.raw import raw, raw_distinct
 
 
 def _claims(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,18 +23,28 @@ def _policy_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw_distinct(spark, source_dir, "apolice", ["id_apolice", "id_imovel", "data_inicio", "data_fim"])
 
 
+def _claim_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim key columns with repeats left in; the range operators remove them on their own shuffle."""
+    return raw(spark, source_dir, "sinistro").select("id_sinistro", "id_imovel", "data_ocorrencia")
+
+
+def _term_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policy terms with repeats left in; the range operators remove them on their own shuffle."""
+    return raw(spark, source_dir, "apolice").select("id_apolice", "id_imovel", "data_inicio", "data_fim")
+
+
 def claims_within_policy_term(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each claim with every policy on the same property whose term (both ends included) covers
     the loss date; claims without cover do not appear."""
-    j = range_join(_claims(spark, source_dir), _policy_terms(spark, source_dir), "id_imovel", "data_ocorrencia",
-                   "data_inicio", "data_fim")
+    j = range_join(_claim_points(spark, source_dir), _term_intervals(spark, source_dir), "id_imovel", "data_ocorrencia",
+                   "data_inicio", "data_fim", dedupe=True)
     return j.select("id_sinistro", "id_apolice", "id_imovel", "data_ocorrencia", "data_inicio", "data_fim")
 
 
 def claims_without_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims (with a property and a loss date) that no policy on the same property covered."""
-    return range_anti_join(_claims(spark, source_dir), _policy_terms(spark, source_dir), "id_imovel",
-                           "data_ocorrencia", "data_inicio", "data_fim")
+    return range_anti_join(_claim_points(spark, source_dir), _term_intervals(spark, source_dir), "id_imovel",
+                           "data_ocorrencia", "data_inicio", "data_fim", dedupe=True)
 
 
 def claim_last_inspection(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,7 +59,8 @@ def claim_last_inspection(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def overlapping_policies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of policies on the same property whose valid terms share at least one day."""
-    return overlapping_pairs(_policy_terms(spark, source_dir), "id_imovel", "id_apolice", "data_inicio", "data_fim")
+    return overlapping_pairs(_term_intervals(spark, source_dir), "id_imovel", "id_apolice", "data_inicio", "data_fim",
+                             dedupe=True)
 
 
 def policy_renewal_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
