@@ -132,13 +132,17 @@ def overlapping_pairs(intervals: DataFrame, key: str, ident: str, start: str, en
 
 
 def as_of_latest(events: DataFrame, lookups: DataFrame, key: str, at: str, lookup_at: str,
-                 lookup_tiebreak: str, payload: list[str]) -> DataFrame:
+                 lookup_tiebreak: str, payload: list[str], dedupe: bool = False) -> DataFrame:
     """Each event with the latest lookup row on the same key dated on or before ``at``.
 
     Among lookups on the same day the largest ``lookup_tiebreak`` wins.  Adds ``lookup_at``,
     ``lookup_tiebreak`` and ``payload`` columns (NULL when there is none).  Events with a NULL
-    key or date get NULLs; lookups with a NULL key or date are ignored.
+    key or date get NULLs; lookups with a NULL key or date are ignored.  With ``dedupe`` events
+    are reduced to distinct rows on the (key, day) partitioning that the final join uses, so one
+    shuffle of the events serves both.
     """
+    if dedupe:
+        events = events.repartition(key, at).distinct()
     fields = [lookup_tiebreak] + [c for c in payload if c != lookup_tiebreak]
     per_day = (lookups.where(F.col(key).isNotNull() & F.col(lookup_at).isNotNull())
                .groupBy(F.col(key).alias("_k"), F.col(lookup_at).alias("_d"))

@@ -215,9 +215,10 @@ def latest_inspection_per_property(spark: SparkSession, source_dir: str) -> Data
     """Per property, its most recent dated inspection; same-day ties go to the largest id.
 
     A max over ``(date, id, text)`` structs is an ordinary aggregate: it combines partially, so a
-    heavily inspected property costs no more than any other.
+    heavily inspected property costs no more than any other.  Repeated rows cannot change a
+    maximum, so they are not removed first.
     """
-    v = (raw_distinct(spark, source_dir, "vistoria", ["id_vistoria", "id_imovel", "data_vistoria", "descricao"])
+    v = (raw(spark, source_dir, "vistoria").select("id_vistoria", "id_imovel", "data_vistoria", "descricao")
          .where(F.col("id_imovel").isNotNull() & F.col("data_vistoria").isNotNull()))
     best = v.groupBy("id_imovel").agg(F.max(F.struct("data_vistoria", "id_vistoria", "descricao")).alias("b"))
     return best.select("id_imovel", "b.id_vistoria", "b.data_vistoria", "b.descricao")
@@ -301,7 +302,7 @@ def inspection_recency_by_insurer(spark: SparkSession, source_dir: str, day: _dt
     """
     ins = raw_distinct(spark, source_dir, "seguradora", ["id_seguradora"])
     props = raw_distinct(spark, source_dir, "imovel", ["id_imovel", "id_seguradora"])
-    last = (raw_distinct(spark, source_dir, "vistoria", ["id_vistoria", "id_imovel", "data_vistoria"])
+    last = (raw(spark, source_dir, "vistoria").select("id_imovel", "data_vistoria")
             .where(F.col("id_imovel").isNotNull() & (F.col("data_vistoria") <= F.lit(day)))
             .groupBy("id_imovel").agg(F.max("data_vistoria").alias("last_inspection")))
     since = F.lit(day - _dt.timedelta(days=horizon))
@@ -328,7 +329,7 @@ def renewal_offer_list(spark: SparkSession, source_dir: str, day: _dt.date = REP
               .where(F.col("id_imovel").isNotNull() & (F.col("data_ocorrencia") <= F.lit(day)))
               .groupBy("id_imovel").agg(F.count(F.lit(1)).alias("claims"),
                                         F.sum(non_negative("valor_prejuizo")).alias("loss")))
-    inspected = (raw_distinct(spark, source_dir, "vistoria", ["id_vistoria", "id_imovel", "data_vistoria"])
+    inspected = (raw(spark, source_dir, "vistoria").select("id_imovel", "data_vistoria")
                  .where(F.col("id_imovel").isNotNull() & (F.col("data_vistoria") <= F.lit(day)))
                  .groupBy("id_imovel").agg(F.max("data_vistoria").alias("last_inspection")))
     j = expiring.join(claims, "id_imovel", "left").join(inspected, "id_imovel", "left")

@@ -23,6 +23,12 @@ def _policy_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw_distinct(spark, source_dir, "apolice", ["id_apolice", "id_imovel", "data_inicio", "data_fim"])
 
 
+def _inspection_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inspection ids and dates with repeats left in: the as-of lookup keeps a maximum per day, which
+    repeated rows cannot change."""
+    return raw(spark, source_dir, "vistoria").select("id_vistoria", "id_imovel", "data_vistoria")
+
+
 def _claim_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claim key columns with repeats left in; the range operators remove them on their own shuffle."""
     return raw(spark, source_dir, "sinistro").select("id_sinistro", "id_imovel", "data_ocorrencia")
@@ -50,9 +56,9 @@ def claims_without_cover(spark: SparkSession, source_dir: str) -> DataFrame:
 def claim_last_inspection(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each claim, the property's latest inspection on or before the loss date (ties: the
     largest inspection id) and the days between them."""
-    claims = _claims(spark, source_dir).where(F.col("id_imovel").isNotNull() & F.col("data_ocorrencia").isNotNull())
-    insp = raw_distinct(spark, source_dir, "vistoria", ["id_vistoria", "id_imovel", "data_vistoria"])
-    j = as_of_latest(claims, insp, "id_imovel", "data_ocorrencia", "data_vistoria", "id_vistoria", [])
+    claims = _claim_points(spark, source_dir).where(F.col("id_imovel").isNotNull() & F.col("data_ocorrencia").isNotNull())
+    insp = _inspection_dates(spark, source_dir)
+    j = as_of_latest(claims, insp, "id_imovel", "data_ocorrencia", "data_vistoria", "id_vistoria", [], dedupe=True)
     return j.select("id_sinistro", "id_imovel", "data_ocorrencia", "id_vistoria", "data_vistoria",
                     F.datediff("data_ocorrencia", "data_vistoria").cast("int").alias("days_since"))
 
@@ -128,9 +134,9 @@ def claims_after_inspection_gap(spark: SparkSession, source_dir: str, gap_days:
     The latest inspection on or before each loss comes from the as-of operator; claims on
     properties without a known insurer form the NULL group.
     """
-    claims = _claims(spark, source_dir).where(F.col("id_imovel").isNotNull() & F.col("data_ocorrencia").isNotNull())
-    insp = raw_distinct(spark, source_dir, "vistoria", ["id_vistoria", "id_imovel", "data_vistoria"])
-    last = as_of_latest(claims, insp, "id_imovel", "data_ocorrencia", "data_vistoria", "id_vistoria", [])
+    claims = _claim_points(spark, source_dir).where(F.col("id_imovel").isNotNull() & F.col("data_ocorrencia").isNotNull())
+    insp = _inspection_dates(spark, source_dir)
+    last = as_of_latest(claims, insp, "id_imovel", "data_ocorrencia", "data_vistoria", "id_vistoria", [], dedupe=True)
     uninspected = F.col("data_vistoria").isNull() | (F.datediff("data_ocorrencia", "data_vistoria") > gap_days)
     per_property = (last.groupBy("id_imovel")
                     .agg(F.count(F.lit(1)).alias("claims"), F.count_if(uninspected).alias("gap")))
