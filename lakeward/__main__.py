@@ -27,7 +27,7 @@ REPORTS = {
                    "properties_without_inspection", "customers_without_property", "brokers_without_policy",
                    "history_without_property", "property_furnishing_totals", "latest_inspection_per_property",
                    "active_policies_on_date", "expiring_policies", "policy_details", "claim_severity_by_type_month",
-                   "inspection_recency_by_insurer", "renewal_offer_list")),
+                   "inspection_recency_by_insurer", "renewal_offer_list", "insurer_exposure_by_state")),
         (temporal, ("claims_within_policy_term", "claims_without_cover", "claim_last_inspection",
                     "overlapping_policies", "policy_renewal_gaps", "property_history_timeline", "policy_cover_history",
                     "broker_retention", "claims_after_inspection_gap")),

@@ -338,6 +338,29 @@ def renewal_offer_list(spark: SparkSession, source_dir: str, day: _dt.date = REP
                     "last_inspection")
 
 
+def insurer_exposure_by_state(spark: SparkSession, source_dir: str, day: _dt.date = REPORT_DAY) -> DataFrame:
+    """Per insurer and property state: properties, their insured value, and the cover of policies in
+    force on ``day`` on them, for concentration limits.
+
+    Policies in force are summed per property first; states are trimmed and upper-cased, with an
+    empty or NULL state as the NULL group.  Properties of unknown insurers are left out.
+    """
+    st = F.upper(strip_whitespace("estado"))
+    props = raw_distinct(spark, source_dir, "imovel", ["id_imovel", "id_seguradora", "estado", "valor"]).select(
+        "id_imovel", "id_seguradora", F.when(st != "", st).alias("estado"), "valor")
+    in_force = (raw_distinct(spark, source_dir, "apolice", ["id_apolice", "id_imovel", "data_inicio", "data_fim",
+                                                            "valor_cobertura"])
+                .where((F.col("data_inicio") <= F.lit(day)) & (F.col("data_fim") >= F.lit(day)) & F.col("id_imovel").isNotNull())
+                .groupBy("id_imovel").agg(F.count(F.lit(1)).alias("policies"),
+                                          F.sum(non_negative("valor_cobertura")).alias("cover")))
+    insurers = raw_distinct(spark, source_dir, "seguradora", ["id_seguradora"])
+    j = props.join(insurers, "id_seguradora", "left_semi").join(in_force, "id_imovel", "left")
+    return (j.groupBy("id_seguradora", "estado")
+            .agg(F.count(F.lit(1)).alias("properties"), round_sum(F.sum("valor")).alias("total_valor"),
+                 F.coalesce(F.sum("policies"), F.lit(0)).cast("bigint").alias("policies_in_force"),
+                 round_sum(F.sum("cover")).alias("cover_in_force")))
+
+
 # Reference SQL (DuckDB dialect, raw tables as views) stating what each report returns.
 _NONNEG = "CASE WHEN {c} >= 0 THEN {c} END"
 _RSUM = "CAST(round(coalesce(sum({e}), 0), 2) AS DECIMAL(38,2))"
@@ -532,3 +555,20 @@ SELECT e.*, coalesce(c.claims, 0) AS claims, CAST(round(coalesce(c.loss, 0), 2)
        v.last_inspection
 FROM e LEFT JOIN c ON e.id_imovel = c.id_imovel LEFT JOIN v ON e.id_imovel = v.id_imovel
 """
+
+INSURER_EXPOSURE_BY_STATE_SQL = """
+WITH p AS (SELECT DISTINCT id_imovel, id_seguradora,
+                  nullif(upper(regexp_replace(estado, '^\\s+|\\s+$', '', 'g')), '') AS estado, valor
+           FROM (SELECT DISTINCT * FROM imovel)
+           WHERE id_seguradora IN (SELECT id_seguradora FROM seguradora)),
+a AS (SELECT id_imovel, count(*) AS policies, sum(CASE WHEN valor_cobertura >= 0 THEN valor_cobertura END) AS cover
+      FROM (SELECT DISTINCT * FROM apolice)
+      WHERE data_inicio <= DATE '2024-06-30' AND data_fim >= DATE '2024-06-30' AND id_imovel IS NOT NULL
+      GROUP BY id_imovel)
+SELECT p.id_seguradora, p.estado, count(*) AS properties,
+       CAST(round(coalesce(sum(p.valor), 0), 2) AS DECIMAL(38,2)) AS total_valor,
+       CAST(coalesce(sum(a.policies), 0) AS BIGINT) AS policies_in_force,
+       CAST(round(coalesce(sum(a.cover), 0), 2) AS DECIMAL(38,2)) AS cover_in_force
+FROM p LEFT JOIN a ON p.id_imovel = a.id_imovel
+GROUP BY 1, 2
+"""

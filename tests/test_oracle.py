@@ -40,6 +40,7 @@ CASES = [
     (reports.claim_severity_by_type_month, reports.CLAIM_SEVERITY_BY_TYPE_MONTH_SQL),
     (reports.inspection_recency_by_insurer, reports.INSPECTION_RECENCY_BY_INSURER_SQL),
     (reports.renewal_offer_list, reports.RENEWAL_OFFER_LIST_SQL),
+    (reports.insurer_exposure_by_state, reports.INSURER_EXPOSURE_BY_STATE_SQL),
     (temporal.policy_cover_history, temporal.POLICY_COVER_HISTORY_SQL),
     (temporal.broker_retention, temporal.BROKER_RETENTION_SQL),
     (temporal.claims_after_inspection_gap, temporal.CLAIMS_AFTER_INSPECTION_GAP_SQL),

@@ -14,7 +14,7 @@ PLANS = [
     reports.brokers_without_policy, reports.history_without_property, reports.property_furnishing_totals,
     reports.latest_inspection_per_property, reports.active_policies_on_date, reports.expiring_policies,
     reports.dedupe_policies, reports.policy_details, reports.claim_severity_by_type_month,
-    reports.inspection_recency_by_insurer, reports.renewal_offer_list,
+    reports.inspection_recency_by_insurer, reports.renewal_offer_list, reports.insurer_exposure_by_state,
     checks.check_required_columns, checks.check_unique_keys, checks.check_foreign_keys,
     checks.check_property_type_domain, checks.check_text_lengths, checks.check_declared_types, checks.quality_report,
     profile.approx_column_profile, profile.approx_claim_quantiles,
