@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeward.operators.relational import bounded_broadcast
 
 # Width in days of the buckets intervals are cut into for range joins.  About a quarter: a one-
 # year term spans five buckets, and a point meets only intervals active within its quarter.
@@ -46,16 +45,28 @@ def _span(start: str, end: str, width: int) -> Column:
     return day_bucket(F.col(end), width) - day_bucket(F.col(start), width) + 1
 
 
-def _split(intervals: DataFrame, key: str, start: str, end: str, width: int, max_buckets: int):
-    """Valid intervals cut into buckets (short ones) and the long ones left whole."""
+def _split(intervals: DataFrame, key: str, start: str, end: str, width: int, max_buckets: int, dedupe: bool = False):
+    """Valid intervals (distinct ones with ``dedupe``) cut into buckets (short ones) and the long ones
+    left whole.
+
+    Repeated intervals are removed before cutting, on one row per interval rather than one per
+    bucket.  The long ones are returned as None when there are none (the usual case, found with
+    one filtered count), broadcast when the count proves them few, and as a plain frame otherwise.
+    """
     valid = _valid(intervals, key, start, end)
+    if dedupe:
+        valid = valid.distinct()
     short = (valid.where(_span(start, end, width) <= max_buckets)
              .withColumn("_bucket", F.explode(F.sequence(day_bucket(F.col(start), width), day_bucket(F.col(end), width)))))
-    return short, valid.where(_span(start, end, width) > max_buckets)
+    long_ = valid.where(_span(start, end, width) > max_buckets)
+    n = long_.limit(LONG_BROADCAST_ROWS + 1).count()
+    if n == 0:
+        return short, None
+    return short, (F.broadcast(long_) if n <= LONG_BROADCAST_ROWS else long_)
 
 
 def _by_bucket(df: DataFrame, key: str, dedupe: bool) -> DataFrame:
-    """Optionally removes repeated rows, on the (key, bucket) partitioning the join needs anyway, so
+    """Optionally removes repeated points, on the (key, bucket) partitioning the join needs anyway, so
     one shuffle serves both."""
     return df.repartition(key, "_bucket").distinct() if dedupe else df
 
@@ -70,13 +81,12 @@ def range_join(points: DataFrame, intervals: DataFrame, key: str, at: str, start
     """
     p = _by_bucket(points.where(F.col(key).isNotNull() & F.col(at).isNotNull())
                    .withColumn("_bucket", day_bucket(F.col(at), width)), key, dedupe)
-    short, long_ = _split(intervals, key, start, end, width, max_buckets)
-    short = _by_bucket(short, key, dedupe)
-    long_ = bounded_broadcast(long_.distinct() if dedupe else long_, LONG_BROADCAST_ROWS)
+    short, long_ = _split(intervals, key, start, end, width, max_buckets, dedupe)
     cover = (F.col(start) <= F.col(at)) & (F.col(at) <= F.col(end))
     near = p.join(short, [key, "_bucket"]).where(cover).drop("_bucket")
-    far = p.drop("_bucket").join(long_, key).where(cover)
-    return near.unionByName(far)
+    if long_ is None:
+        return near
+    return near.unionByName(p.drop("_bucket").join(long_, key).where(cover))
 
 
 def range_anti_join(points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str,
@@ -86,12 +96,12 @@ def range_anti_join(points: DataFrame, intervals: DataFrame, key: str, at: str,
     with ``dedupe``)."""
     p = _by_bucket(points.where(F.col(key).isNotNull() & F.col(at).isNotNull())
                    .withColumn("_bucket", day_bucket(F.col(at), width)), key, dedupe)
-    short, long_ = _split(intervals, key, start, end, width, max_buckets)
+    short, long_ = _split(intervals, key, start, end, width, max_buckets, dedupe)
     s = short.select(F.col(key).alias("_ik"), F.col("_bucket").alias("_ib"), F.col(start).alias("_is"), F.col(end).alias("_ie"))
-    lg = bounded_broadcast(long_.select(F.col(key).alias("_lk"), F.col(start).alias("_ls"), F.col(end).alias("_le")),
-                           LONG_BROADCAST_ROWS)
     p = p.join(s, (p[key] == s["_ik"]) & (p["_bucket"] == s["_ib"]) & (s["_is"] <= p[at]) & (p[at] <= s["_ie"]), "left_anti")
-    p = p.join(lg, (p[key] == lg["_lk"]) & (lg["_ls"] <= p[at]) & (p[at] <= lg["_le"]), "left_anti")
+    if long_ is not None:
+        lg = long_.select(F.col(key).alias("_lk"), F.col(start).alias("_ls"), F.col(end).alias("_le"))
+        p = p.join(lg, (p[key] == lg["_lk"]) & (lg["_ls"] <= p[at]) & (p[at] <= lg["_le"]), "left_anti")
     return p.drop("_bucket")
 
 
@@ -106,11 +116,7 @@ def overlapping_pairs(intervals: DataFrame, key: str, ident: str, start: str, en
     interval are found by a join on the key and kept once by a fixed rule.
     """
     with_id = intervals.where(F.col(ident).isNotNull())
-    short, long_ = _split(with_id, key, start, end, width, max_buckets)
-    short = _by_bucket(short, key, dedupe)
-    if dedupe:
-        long_ = long_.distinct()
-        with_id = with_id.distinct()
+    short, long_ = _split(with_id, key, start, end, width, max_buckets, dedupe)
 
     def side(df, tag, bucketed):
         cols = [F.col(key), F.col(ident).alias(f"_id{tag}"), F.col(start).alias(f"_s{tag}"), F.col(end).alias(f"_e{tag}")]
@@ -121,12 +127,15 @@ def overlapping_pairs(intervals: DataFrame, key: str, ident: str, start: str, en
     near = (side(short, "a", True).join(side(short, "b", True), [key, "_bucket"])
             .where((F.col("_ida") < F.col("_idb")) & overlap & (day_bucket(first_shared, width) == F.col("_bucket")))
             .drop("_bucket"))
-    everyone = side(_valid(with_id, key, start, end), "b", False).withColumn(
-        "_long_b", _span("_sb", "_eb", width) > max_buckets)
-    far = (bounded_broadcast(side(long_, "a", False), LONG_BROADCAST_ROWS).join(everyone, key)
-           .where((F.col("_ida") != F.col("_idb")) & overlap & (~F.col("_long_b") | (F.col("_ida") < F.col("_idb"))))
-           .drop("_long_b"))
-    pairs = near.unionByName(far)
+    pairs = near
+    if long_ is not None:
+        valid = _valid(with_id, key, start, end)
+        everyone = side(valid.distinct() if dedupe else valid, "b", False).withColumn(
+            "_long_b", _span("_sb", "_eb", width) > max_buckets)
+        far = (side(long_, "a", False).join(everyone, key)
+               .where((F.col("_ida") != F.col("_idb")) & overlap & (~F.col("_long_b") | (F.col("_ida") < F.col("_idb"))))
+               .drop("_long_b"))
+        pairs = near.unionByName(far)
     return pairs.select(key, F.least("_ida", "_idb").alias(f"{ident}_a"), F.greatest("_ida", "_idb").alias(f"{ident}_b"),
                         (F.datediff(F.least("_ea", "_eb"), first_shared) + 1).cast("int").alias("overlap_days"))
 
