@@ -83,8 +83,13 @@ def broken_rules(rules: list[RowRule]) -> Column:
     return F.expr(f"split(concat_ws('|', {names}), '[|]')")
 
 
-def _key_text(cols: list[str]) -> Column:
-    return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+def _key_text(cols: list[str]) -> str:
+    """SQL text of a key's parts as text (integers in plain decimal) joined by ``|``."""
+    return "concat_ws('|', " + ", ".join(f"CAST(`{c}` AS STRING)" for c in cols) + ")"
+
+
+def _all_present(cols: list[str]) -> str:
+    return " AND ".join(f"`{c}` IS NOT NULL" for c in cols)
 
 
 def duplicate_keys(df: DataFrame, table: str, key: list[str]) -> DataFrame:
@@ -92,10 +97,9 @@ def duplicate_keys(df: DataFrame, table: str, key: list[str]) -> DataFrame:
 
     Rows with any NULL key part are ignored; exact repeated rows count as copies.
     """
-    nonnull = df.where(F.lit(True) if not key else F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in key)))
-    g = nonnull.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    return g.select(F.lit(table).alias("table_name"), F.lit(",".join(key)).alias("key_columns"),
-                    _key_text(key).alias("key_value"), "copies")
+    g = df.where(_all_present(key)).groupBy(*key).count().where("`count` > 1")
+    return g.selectExpr(f"{_quote(table)} AS table_name", f"{_quote(','.join(key))} AS key_columns",
+                        f"{_key_text(key)} AS key_value", "`count` AS copies")
 
 
 def orphan_references(child: DataFrame, child_table: str, child_cols: list[str],
@@ -107,14 +111,7 @@ def orphan_references(child: DataFrame, child_table: str, child_cols: list[str],
     orphan unless one parent row holds all parts together.  Child rows with a NULL part are
     ignored.
     """
-    cond = F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in child_cols))
-    counted = child.where(cond).groupBy(*child_cols).agg(F.count(F.lit(1)).alias("child_rows"))
-    keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, child_cols)]).distinct()
-    if broadcast_rows is not None:
-        keys = bounded_broadcast(keys, broadcast_rows)
-    missing = counted.join(keys, child_cols, "left_anti")
-    return missing.select(F.lit(child_table).alias("child_table"), F.lit(",".join(child_cols)).alias("fk_columns"),
-                          _key_text(child_cols).alias("fk_value"), "child_rows")
+    return orphan_references_sharing_parent([(child, child_table, child_cols)], parent, parent_cols, broadcast_rows)
 
 
 def orphan_references_sharing_parent(children: list[tuple[DataFrame, str, list[str]]], parent: DataFrame,
@@ -126,21 +123,18 @@ def orphan_references_sharing_parent(children: list[tuple[DataFrame, str, list[s
     once however many tables refer to them.  Output as ``orphan_references``.
     """
     keys = [f"_k{i}" for i in range(len(parent_cols))]
-    counted = []
+    counted = None
     for child, table, cols in children:
-        cond = F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols))
-        counted.append(child.where(cond).groupBy(*[F.col(c).alias(k) for c, k in zip(cols, keys)])
-                       .agg(F.count(F.lit(1)).alias("child_rows"))
-                       .select(F.lit(table).alias("child_table"), F.lit(",".join(cols)).alias("fk_columns"),
-                               *keys, "child_rows"))
-    union = counted[0]
-    for more in counted[1:]:
-        union = union.unionByName(more)
-    parent_keys = parent.select(*[F.col(p).alias(k) for p, k in zip(parent_cols, keys)]).distinct()
+        part = (child.where(_all_present(cols)).selectExpr(*[f"`{c}` AS {k}" for c, k in zip(cols, keys)])
+                .groupBy(*keys).count()
+                .selectExpr(f"{_quote(table)} AS child_table", f"{_quote(','.join(cols))} AS fk_columns", *keys,
+                            "`count` AS child_rows"))
+        counted = part if counted is None else counted.unionByName(part)
+    parent_keys = parent.selectExpr(*[f"`{p}` AS {k}" for p, k in zip(parent_cols, keys)]).distinct()
     if broadcast_rows is not None:
         parent_keys = bounded_broadcast(parent_keys, broadcast_rows)
-    missing = union.join(parent_keys, keys, "left_anti")
-    return missing.select("child_table", "fk_columns", _key_text(keys).alias("fk_value"), "child_rows")
+    missing = counted.join(parent_keys, keys, "left_anti")
+    return missing.selectExpr("child_table", "fk_columns", f"{_key_text(keys)} AS fk_value", "child_rows")
 
 
 def domain_violations(df: DataFrame, key: list[str], column: str, labels: tuple[str, ...]) -> DataFrame:
