@@ -34,14 +34,13 @@ def connected_components(memberships: DataFrame, id_col: str = "id", key_col: st
         key_min = m.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = m.join(key_min, "key").groupBy("id").agg(F.min("key_label").alias("cand"))
         step = (labels.join(via_keys, "id", "left")
-                .select("id", F.least("label", F.coalesce("cand", "label")).alias("label")))
+                .select("id", F.col("label").alias("_old"), F.least("label", F.coalesce("cand", "label")).alias("label")))
         hop = step.select(F.col("id").alias("_of"), F.col("label").alias("_hop"))
         jumped = (step.join(hop, step.label == hop._of, "left")
-                  .select("id", F.least("label", F.coalesce("_hop", "label")).alias("label"))
+                  .select("id", "_old", F.least("label", F.coalesce("_hop", "label")).alias("label"))
                   .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if changed == 0:
             return labels.select(F.col("id").alias(id_col), F.col("label").alias("component"))
     raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
