@@ -45,14 +45,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("command", choices=["daily", "bronze", "silver", "quality", "report"])
     parser.add_argument("--source", required=True, help="folder holding <table>.parquet per source table")
     parser.add_argument("--lake", help="lake root (default: a folder under spark.checkpoint.dir)")
-    parser.add_argument("--run-id", help="daily run id; rerun with the same id to resume")
-    parser.add_argument("--as-of", help="valuation date for ages (YYYY-MM-DD)")
+    parser.add_argument("--run-id", help="daily run id (default: today, UTC); rerun with the same id to resume")
+    parser.add_argument("--as-of", help="valuation date for ages (YYYY-MM-DD); default: today (UTC)")
     parser.add_argument("--name", choices=sorted(REPORTS), help="report to write")
     parser.add_argument("--out", help="where the report is written as Parquet")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"lakeward-{args.command}").getOrCreate()
-    as_of = dt.date.fromisoformat(args.as_of) if args.as_of else jobs.DEFAULT_AS_OF
+    as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.datetime.now(dt.timezone.utc).date()
     if args.command == "daily":
         out = jobs.daily_lake_refresh(spark, args.source, args.lake, run_id=args.run_id, as_of=as_of)
     elif args.command == "bronze":

@@ -172,10 +172,11 @@ def daily_lake_refresh(spark: SparkSession, source_dir: str, lake_root: str | No
 
     Progress is recorded per table under ``<lake_root>/_runs/<run_id>/``; started again with the
     same ``run_id`` after a stop, the run skips completed tables (leaving them untouched) and
-    resumes with the rest.  Returns ``(layer, table_name, row_count)`` for all eighteen tables.
+    resumes with the rest.  ``run_id`` defaults to today's date (UTC), so each day's run is a new
+    run.  Returns ``(layer, table_name, row_count)`` for all eighteen tables.
     """
     root = _lake(spark, lake_root)
-    run = run_id or as_of.isoformat()
+    run = run_id or _dt.datetime.now(_dt.timezone.utc).date().isoformat()
     marks = fs.join(root, "_runs", run)
 
     def mark(layer: str):
