@@ -93,7 +93,7 @@ def _frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         docs.select("t").mapInArrow(run, "token bigint, docs bigint")
         .groupBy("token").agg(F.sum("docs").alias("docs"))
         .orderBy(F.desc("docs"), "token").limit(_MAX_FREQUENT).toArrow()
-    )
+    )
     tokens = rows["token"].to_numpy().view(np.uint64)
     order = np.argsort(tokens)
     return tokens[order], rows["docs"].to_numpy()[order]
@@ -135,7 +135,7 @@ def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataF
             columns = [
                 np.concatenate([p for p, _ in found]).view(np.int64), np.repeat(ids, times),
                 np.repeat(sizes, times).astype(np.int32), np.repeat([n for _, n in found], times).astype(np.int32),
-            ]
+            ]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "id", "size", "shared"])
 
     return docs.mapInArrow(run, "token bigint, id bigint, size int, shared int")
@@ -177,7 +177,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     led = (
         shared.filter("id > leader").groupBy("id", "leader").agg(F.count("*").alias("tokens"))
         .groupBy("id").agg(F.max_by("leader", F.struct("tokens", -F.col("leader"))).alias("leader"))
-    )
+    )
     links = settled(_similar(led.select(F.col("leader").alias("a"), F.col("id").alias("b")), single))
     labels = components(links)
 

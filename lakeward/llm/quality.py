@@ -116,7 +116,7 @@ def train_quality(labelled: DataFrame, text: str = "text", label: str = "label",
     shapes = {
         "encode": (_FEATURES, _HIDDEN), "encode_bias": (_HIDDEN,), "attend": (_HIDDEN, _HIDDEN), "gate": (_HIDDEN, _HIDDEN),
         "weigh": (_HIDDEN,), "score": (_HIDDEN,), "bias": (),
-    }
+    }
     parts = {k: (draw.normal(0, 1 / np.sqrt(max(1, s[0])), s) if s else np.array(0.0)).astype(np.float32) for k, s in shapes.items()}
     parts["bias"] = np.array(np.log(prior / (1 - prior)), np.float32)
     model = QualityModel(everything.mean(axis=0), everything.std(axis=0) + 1e-3, parts)
@@ -154,7 +154,7 @@ def _gradients(model: QualityModel, x: np.ndarray, first: np.ndarray, y: np.ndar
     found = {
         "encode": f["x"].T @ dh, "encode_bias": dh.sum(axis=0), "attend": h.T @ dt, "gate": h.T @ dg,
         "weigh": (t * g).T @ e, "score": f["m"].T @ error, "bias": error.sum(),
-    }
+    }
     return {k: v + 1e-4 * p[k] * (k != "bias") for k, v in found.items()}
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,13 @@ from lakeward.llm.chunk_dedup import duplicate_groups
 from lakeward.llm.decontamination import find_leaks
 from lakeward.llm.jaccard_join import near_duplicates
 from lakeward.llm.labels import fold, sample_labelled
+from lakeward.llm.packing import pack, pieces
+from lakeward.llm.page_text import extract_pages
 from lakeward.llm.quality import QualityModel, score_quality, train_quality
+from lakeward.llm.tokens import Tokenizer
 from lakeward.llm.toxicity import score_toxicity, train_toxicity
+from lakeward.llm.web_archive import look_up, write_archives
+from lakeward.session import shared_dir
 
 #: Labelled documents that a classifier is fitted on, at most.
 TRAINING_DOCUMENTS = 16_000
@@ -69,3 +76,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest document that it is a near copy of, directly or through others."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def _tokenizer() -> Tokenizer:
+    return Tokenizer.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document with its place in the training sequences."""
+    return pack(pieces(_table(spark, folder, "documents"), _tokenizer()))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_pages(_table(spark, folder, "pages"), ["page_id", "url"])
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to an archive and read their captures back through its index."""
+    pages = _table(spark, folder, "pages")
+    root = shared_dir(spark, "archive")
+    return look_up(write_archives(pages, root), root, pages.select("url"))

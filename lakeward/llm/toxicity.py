@@ -23,7 +23,7 @@ IDENTITY_TERMS = (
     "immigrants", "refugees", "black", "white", "asian", "african", "gay", "lesbian", "transgender", "disabled",
     "femmes", "hommes", "musulmans", "chrétiens", "juifs", "frauen", "männer", "muslime", "christen", "juden",
     "mujeres", "hombres", "musulmanes", "cristianos", "judíos",
-)
+)
 
 #: Bytes between words: everything in ASCII but letters and digits.
 _BREAKS = np.array([not (b >= 128 or chr(b).isalnum()) for b in range(256)])
