@@ -158,6 +158,8 @@ def _gradients(model: QualityModel, x: np.ndarray, first: np.ndarray, y: np.ndar
     return {k: v + 1e-4 * p[k] * (k != "bias") for k, v in found.items()}
 
 
-def score_quality(docs: DataFrame, model: QualityModel, keep: list[str], text: str = "text") -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: QualityModel, keep: list[str], text: str = "text", score: str = "score"
+) -> DataFrame:
     """The ``keep`` columns and ``score``, the probability that the text is of good quality; null counts as empty."""
-    return map_texts(docs, text, keep, {"score": "double"}, lambda texts: [model.score(texts)])
+    return map_texts(docs, text, keep, {score: "double"}, lambda texts: [model.score(texts)])

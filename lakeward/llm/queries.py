@@ -11,6 +11,7 @@ from lakeward.llm.chunk_dedup import duplicate_groups
 from lakeward.llm.decontamination import find_leaks
 from lakeward.llm.jaccard_join import near_duplicates
 from lakeward.llm.labels import fold, sample_labelled
+from lakeward.llm.language_model import score_texts
 from lakeward.llm.packing import pack, pieces
 from lakeward.llm.page_text import extract_pages
 from lakeward.llm.quality import QualityModel, score_quality, train_quality
@@ -78,13 +79,14 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(_table(spark, folder, "documents"))
 
 
-def _tokenizer() -> Tokenizer:
+def tokenizer() -> Tokenizer:
+    """The byte-level BPE in the folder that ``TOKENIZER_DIR`` names."""
     return Tokenizer.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with its place in the training sequences."""
-    return pack(pieces(_table(spark, folder, "documents"), _tokenizer()))
+    return pack(pieces(_table(spark, folder, "documents"), tokenizer()))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +99,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     root = shared_dir(spark, "archive")
     return look_up(write_archives(pages, root), root, pages.select("url"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learnt from those outside one fold in seven."""
+    return score_texts(_table(spark, folder, "documents"), fold("doc_id", 7) == 2)

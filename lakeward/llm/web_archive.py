@@ -21,11 +21,11 @@ from itertools import groupby
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.llm.links import settled
+from lakeward.llm.stores import open_store
 
 BLOCK_CAPTURES = 500
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -42,13 +42,6 @@ def capture_key(url: str | None) -> str:
     return f"{host}{port}){parts.path or '/'}" + (f"?{parts.query}" if parts.query else "")
 
 
-def _open(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """Any store that Arrow can reach: a shared disk, HDFS or an object store."""
-    if uri.startswith("file:"):
-        uri = "file:///" + uri[5:].lstrip("/")
-    return arrow_fs.FileSystem.from_uri(uri)
-
-
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -119,7 +112,7 @@ def write_archives(pages: DataFrame, root: str, key: str = "page_id", url: str =
         first = next(rows, None)
         if first is None:
             return
-        store, folder = _open(root)
+        store, folder = open_store(root)
         store.create_dir(folder)
         name = f"part-{uuid.uuid4().hex}"
         lines: list[str] = []
@@ -156,7 +149,7 @@ class _Index:
     """One index file, of which only the directory and the blocks asked for are read."""
 
     def __init__(self, root: str, name: str):
-        store, folder = _open(root)
+        store, folder = open_store(root)
         self._lines = store.open_input_file(f"{folder}/{name}.index")
         self._records = store.open_input_file(f"{folder}/{name}.warc.gz")
         end = self._lines.size() - 8
