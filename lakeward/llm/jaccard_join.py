@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeward.llm.links import components, settled
+from lakeward.llm.links import components, perhaps_among, settled
 from lakeward.llm.texts import LOWER, SpanHash, Texts, map_texts, mix, text_blocks
 
 SHINGLE = 5
@@ -151,6 +151,7 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             either = np.array([len(x) + len(y) for x, y in zip(left, right, strict=True)]) - both
             yield batch.select(["a", "b"]).filter(pa.array(100 * both >= PERCENT * either))
 
+    docs = perhaps_among(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     with_texts = pairs.join(docs.toDF("a", "t"), "a").join(docs.toDF("b", "u"), "b").select("a", "b", "t", "u")
     return with_texts.mapInArrow(run, "a bigint, b bigint")
 
@@ -165,20 +166,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("t"))
     rows = settled(map_texts(docs, "t", ["id"], {"n": "bigint", "s1": "bigint", "s2": "bigint"}, _signed_sets))
     sets = rows.filter("n > 0").groupBy("n", "s1", "s2").agg(F.min("id").alias("first"))
-    single = docs.join(sets.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
 
+    # Copies share all their tokens, so they leave only after the counting: texts stay where they are.
     of_token = Window.partitionBy("token")
     shared = settled(
-        _prefixes(single, _frequent_shingles(docs))
-        .withColumns({"leader": F.min("id").over(of_token), "members": F.count("*").over(of_token)})
-        .filter("members > 1")
-        .drop("members")
+        _prefixes(docs, _frequent_shingles(docs))
+        .withColumns({"leader": F.min("id").over(of_token), "last": F.max("id").over(of_token)})
+        .filter("leader < last")
+        .drop("last")
+        .join(sets.select(F.col("first").alias("id")), "id", "left_semi")
     )
     led = (
         shared.filter("id > leader").groupBy("id", "leader").agg(F.count("*").alias("tokens"))
         .groupBy("id").agg(F.max_by("leader", F.struct("tokens", -F.col("leader"))).alias("leader"))
     )
-    links = settled(_similar(led.select(F.col("leader").alias("a"), F.col("id").alias("b")), single))
+    links = settled(_similar(led.select(F.col("leader").alias("a"), F.col("id").alias("b")), docs))
     labels = components(links)
 
     # What is left: documents that share tokens but are in different components so far.
@@ -200,7 +202,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .agg(F.count("*").alias("tokens"), F.first(F.least("shared_a", "shared_b")).alias("needed"))
         .filter("tokens >= needed")
     )
-    labels = components(links.unionAll(_similar(candidates.select("a", "b"), single)))
+    labels = components(links.unionAll(_similar(candidates.select("a", "b"), docs)))
     return (
         rows.join(sets, ["n", "s1", "s2"], "left")
         .join(labels.withColumnRenamed("id", "first"), "first", "left")

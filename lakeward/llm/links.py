@@ -14,6 +14,15 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def perhaps_among(rows: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
+    """The rows whose key may be in ``ids``, without moving any: a cheap step before an exact join.
+
+    Keys are compared by hashes of 20 bits, so what is broadcast has at most a million rows.
+    """
+    code = F.xxhash64(key).bitwiseAND((1 << 20) - 1).alias("code")
+    return rows.withColumn("code", code).join(F.broadcast(ids.select(code).distinct()), "code", "left_semi").drop("code")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id that links lead to) of every id in the pairs ``a``, ``b``.
 
