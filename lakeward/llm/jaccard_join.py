@@ -12,7 +12,7 @@ documents that these links leave in different components are compared with each
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,8 @@ PERCENT = 75
 _FACTORS = mix(np.arange(1, 2 * SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 
 _COUNTED = 4 << 20  # shingles whose frequent ones are counted together in a task
-_FREQUENT = 8  # documents among those that make a shingle frequent
-_MAX_FREQUENT = 200_000  # frequent shingles known to every task
+_FREQUENT = 3  # documents among those that make a shingle frequent
+_MAX_FREQUENT = 500_000  # frequent shingles known to every task
 _MOST_SHARED = 8  # longest multi-match prefix
 _COMPARE = 20  # cost of comparing two documents, in prefix tokens
 
@@ -114,7 +114,11 @@ def prefix(tokens: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``token``, ``id``, ``size`` and ``shared`` for every prefix token of every document."""
+    """``token``, ``id``, ``size``, ``shared`` and ``early`` for every prefix token of every document.
+
+    A set has more in common with a similar one that is no smaller than with a smaller one, so against
+    those its early prefix tokens are enough.
+    """
     known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,29 +135,74 @@ def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataF
             cuts = np.cumsum(sizes)[:-1]
             found = [prefix(s, d) if len(s) else (s, 0) for s, d in zip(sets, np.split(docs_with, cuts), strict=True)]
             times = [len(p) for p, _ in found]
+            place = np.arange(sum(times)) - np.repeat(np.cumsum([0, *times[:-1]]), times)
+            early = np.array([len(s) - -(-2 * PERCENT * len(s) // (100 + PERCENT)) + n for s, (_, n) in zip(sets, found, strict=True)])
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             columns = [
                 np.concatenate([p for p, _ in found]).view(np.int64), np.repeat(ids, times),
-                np.repeat(sizes, times).astype(np.int32), np.repeat([n for _, n in found], times).astype(np.int32),
+                np.repeat(sizes, times).astype(np.int32), np.repeat([n for _, n in found], times).astype(np.int32), place < np.repeat(early, times),
             ]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "id", "size", "shared"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "id", "size", "shared", "early"])
 
-    return docs.mapInArrow(run, "token bigint, id bigint, size int, shared int")
+    return docs.mapInArrow(run, "token bigint, id bigint, size int, shared int, early boolean")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough, by their whole texts."""
+def set_sketch(tokens: np.ndarray) -> bytes:
+    """How many tokens of a set fall into each of about as many buckets as it has tokens."""
+    bits = max(3, len(tokens).bit_length() - 1)
+    return np.minimum(255, np.bincount(tokens >> np.uint64(64 - bits), minlength=1 << bits)).astype(np.uint8).tobytes()
+
+
+def most_in_common(x: bytes, y: bytes) -> int:
+    """No two sets with these sketches share more tokens than this."""
+    a, b = (np.frombuffer(s, np.uint8).astype(np.int64) for s in (x, y))
+    if max(a.max(), b.max()) == 255:  # a full bucket may hold more than it says
+        return 1 << 62
+    size = min(len(a), len(b))
+    return int(np.minimum(a.reshape(size, -1).sum(axis=1), b.reshape(size, -1).sum(axis=1)).sum())
+
+
+def _compared(pairs: DataFrame, docs: DataFrame, test: Callable[[pa.RecordBatch], list[bool]]) -> DataFrame:
+    """The pairs ``a``, ``b`` that pass a test of what ``docs`` (``id`` and one more column) has on both."""
+    both = pairs.join(docs.toDF("a", "t"), "a").join(docs.toDF("b", "u"), "b").select("a", "b", "t", "u")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_blocks(batches, "t"):
-            left, right = shingle_sets(texts), shingle_sets(next(text_blocks([batch], "u", 1 << 40))[1])
-            both = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right, strict=True)])
-            either = np.array([len(x) + len(y) for x, y in zip(left, right, strict=True)]) - both
-            yield batch.select(["a", "b"]).filter(pa.array(100 * both >= PERCENT * either))
+        for batch in batches:
+            yield batch.select(["a", "b"]).filter(pa.array(test(batch), pa.bool_()))
+
+    return both.mapInArrow(run, "a bigint, b bigint").distinct()
+
+
+def _enough(common: int, x: int, y: int) -> bool:
+    return 100 * common >= PERCENT * (x + y - common)
+
+
+def _may_be_similar(batch: pa.RecordBatch) -> list[bool]:
+    pairs = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
+    return [_enough(min(most_in_common(x, y), len_x := int(sum(x)), len_y := int(sum(y))), len_x, len_y) for x, y in pairs]
+
+
+def _are_similar(batch: pa.RecordBatch) -> list[bool]:
+    found = []
+    for pair in zip(batch.column(2), batch.column(3), strict=True):
+        x, y = shingle_sets(Texts.of([text.as_py() for text in pair]))
+        found.append(_enough(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)))
+    return found
+
+
+def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar enough.
+
+    Small sketches rule out nearly all others first, so few texts travel for the comparison itself.
+    """
+
+    def of(pairs: DataFrame) -> DataFrame:
+        return perhaps_among(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
 
-    docs = perhaps_among(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
-    with_texts = pairs.join(docs.toDF("a", "t"), "a").join(docs.toDF("b", "u"), "b").select("a", "b", "t", "u")
-    return with_texts.mapInArrow(run, "a bigint, b bigint")
+    pairs = settled(pairs)
+    sketches = map_texts(of(pairs), "t", ["id"], {"s": "binary"}, lambda texts: [pa.array(map(set_sketch, shingle_sets(texts)), pa.binary())])
+    likely = settled(_compared(pairs, sketches, _may_be_similar))
+    return _compared(likely, of(likely), _are_similar)
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -171,33 +220,42 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     of_token = Window.partitionBy("token")
     shared = settled(
         _prefixes(docs, _frequent_shingles(docs))
-        .withColumns({"leader": F.min("id").over(of_token), "last": F.max("id").over(of_token)})
-        .filter("leader < last")
+        .withColumns({"first": F.min("id").over(of_token), "last": F.max("id").over(of_token), "members": F.count("*").over(of_token)})
+        .filter("first < last")
         .drop("last")
-        .join(sets.select(F.col("first").alias("id")), "id", "left_semi")
+        .join(sets.select("first"), F.col("id") == sets["first"], "left_semi")
+        .drop("first")
     )
+    # Copies of one text often resemble it more than each other.  That text has the most company in its
+    # tokens, so each token is led by such a document, and each document is compared with the leader
+    # it has most tokens in common with.  The exact step below compares what this leaves apart.
+    company = shared.groupBy("id").agg((F.sum("members") / F.first("size")).alias("company"))
+    leaders = shared.join(company, "id").groupBy("token").agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("leader"))
     led = (
-        shared.filter("id > leader").groupBy("id", "leader").agg(F.count("*").alias("tokens"))
+        shared.join(leaders, "token").filter("id <> leader")
+        .groupBy("id", "leader").agg(F.count("*").alias("tokens"), F.first("size").alias("size"))
+        .filter("tokens * 12 >= size")
         .groupBy("id").agg(F.max_by("leader", F.struct("tokens", -F.col("leader"))).alias("leader"))
     )
     links = settled(_similar(led.select(F.col("leader").alias("a"), F.col("id").alias("b")), docs))
     labels = components(links)
 
     # What is left: documents that share tokens but are in different components so far.
-    placed = shared.join(labels, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("leader", "component")
+    placed = shared.join(labels, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("members", "component")
     parts = placed.select("token", "part").distinct()
     mixed = parts.groupBy("token").agg(F.count("*").alias("parts")).filter("parts > 1").select("token")
     placed = settled(placed.join(mixed, "token"))
     other = placed.select("token", "part").distinct().withColumnRenamed("part", "other")
     left = placed.join(other, "token").filter("part < other").select(
-        "token", "other", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("shared").alias("shared_a")
+        "token", "other", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("shared").alias("shared_a"), F.col("early").alias("early_a")
     )
     right = placed.select(
-        "token", F.col("part").alias("other"), F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("shared").alias("shared_b")
+        "token", F.col("part").alias("other"), F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("shared").alias("shared_b"), F.col("early").alias("early_b")
     )
     candidates = (
         left.join(right, ["token", "other"])
         .filter(f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)")
+        .filter("(early_a or size_a > size_b) and (early_b or size_b > size_a)")
         .groupBy("a", "b")
         .agg(F.count("*").alias("tokens"), F.first(F.least("shared_a", "shared_b")).alias("needed"))
         .filter("tokens >= needed")
