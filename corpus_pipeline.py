@@ -34,21 +34,25 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with equal texts."""
+    queries.short_batches(spark)
     return _only(docs, duplicate_groups(docs).filter("kept"))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
+    queries.short_batches(spark)
     return _only(docs, near_duplicates(docs).filter("doc_id = component_id"))
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without benchmark passages."""
+    queries.short_batches(spark)
     return without_leaks(docs, find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' pieces with their places in the training sequences."""
+    queries.short_batches(spark)
     return pack(pieces(docs, queries.tokenizer()))
 
 

@@ -27,7 +27,7 @@ PERCENT = 75
 _FACTORS = mix(np.arange(1, 2 * SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 
 _COUNTED = 4 << 20  # shingles whose frequent ones are counted together in a task
-_FREQUENT = 3  # documents among those that make a shingle frequent
+_FREQUENT = 2  # documents among those that make a shingle frequent
 _MAX_FREQUENT = 500_000  # frequent shingles known to every task
 _MOST_SHARED = 8  # longest multi-match prefix
 _COMPARE = 20  # cost of comparing two documents, in prefix tokens

@@ -24,7 +24,13 @@ from lakeward.session import shared_dir
 TRAINING_DOCUMENTS = 16_000
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time: rows are long here, and Spark's batches are counted in rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    short_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
