@@ -235,11 +235,11 @@ def read_policies_started_in(spark: SparkSession, path: str, year: int, month: i
 
 
 def cluster_persons_by_state(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Writes the person table split by state exactly as stored (NULL is its own folder), sorted by
+    """Writes the person table split by state exactly as stored (NULL and the empty text each have their own folder), sorted by
     birth date inside each file, and returns it read back."""
     pessoa = insurance_source(spark, source_dir).read("pessoa")
     path = fs.join(_lake(spark, lake_root), "clustered", "pessoa")
-    clustered_write(pessoa.withColumn("estado_part", F.col("estado")), path, ["estado_part"], ["data_nasc"])
+    clustered_write(pessoa.withColumn("estado_part", F.concat(F.lit("="), "estado")), path, ["estado_part"], ["data_nasc"])
     schema = _with_parts(pessoa.schema, ("estado_part", T.StringType()))
     return spark.read.schema(schema).parquet(path).select(*pessoa.columns)
 
@@ -247,7 +247,7 @@ def cluster_persons_by_state(spark: SparkSession, source_dir: str, lake_root: st
 def read_persons_in_state(spark: SparkSession, path: str, estado: str | None) -> DataFrame:
     """Persons of one state from the clustered layout; only that state's folder is read."""
     schema = _with_parts(TABLES["pessoa"].schema, ("estado_part", T.StringType()))
-    part = F.col("estado_part").isNull() if estado is None else F.col("estado_part") == estado
+    part = F.col("estado_part").isNull() if estado is None else F.col("estado_part") == f"={estado}"
     return spark.read.schema(schema).parquet(path).where(part).drop("estado_part")
 
 
@@ -332,7 +332,8 @@ def upsert_curated_policies(spark: SparkSession, source_dir: str, lake_root: str
 
 def _fingerprints(df: DataFrame, key: str) -> DataFrame:
     """Per key, an order-independent fingerprint of its rows (repeated rows included)."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    # The hash passes over NULLs, so a value that moves to a neighbouring column shows in the flags only.
+    h = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("h"))
 
 

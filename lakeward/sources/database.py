@@ -63,12 +63,14 @@ class FolderSource:
 
     def read(self, table: str, columns: list[str] | None = None,
              where: Column | str | None = None) -> DataFrame:
-        """Reads a table with its declared types; ``columns`` and ``where`` reach the scan."""
+        """Reads a table with its declared types; ``columns`` and ``where`` reach the scan.
+
+        A table without a file is an error: read as empty, it would empty the tables built from it.
+        """
         path = self.path(table)
-        if fs.exists(self.spark, path):
-            df = self.spark.read.schema(self.schema(table)).parquet(path)
-        else:
-            df = self.spark.createDataFrame([], self.schema(table))
+        if not fs.exists(self.spark, path):
+            raise FileNotFoundError(f"source table {table} has no file at {path}")
+        df = self.spark.read.schema(self.schema(table)).parquet(path)
         if where is not None:
             df = df.where(where)
         if columns:
