@@ -114,11 +114,7 @@ def prefix(tokens: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``token``, ``id``, ``size``, ``shared`` and ``early`` for every prefix token of every document.
-
-    A set has more in common with a similar one that is no smaller than with a smaller one, so against
-    those its early prefix tokens are enough.
-    """
+    """``token``, ``id``, ``size``, ``shared`` and ``place`` (in the prefix) for every prefix token of every document."""
     known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,15 +132,14 @@ def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataF
             found = [prefix(s, d) if len(s) else (s, 0) for s, d in zip(sets, np.split(docs_with, cuts), strict=True)]
             times = [len(p) for p, _ in found]
             place = np.arange(sum(times)) - np.repeat(np.cumsum([0, *times[:-1]]), times)
-            early = np.array([len(s) - -(-2 * PERCENT * len(s) // (100 + PERCENT)) + n for s, (_, n) in zip(sets, found, strict=True)])
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             columns = [
                 np.concatenate([p for p, _ in found]).view(np.int64), np.repeat(ids, times),
-                np.repeat(sizes, times).astype(np.int32), np.repeat([n for _, n in found], times).astype(np.int32), place < np.repeat(early, times),
+                np.repeat(sizes, times).astype(np.int32), np.repeat([n for _, n in found], times).astype(np.int32), place.astype(np.int32),
             ]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "id", "size", "shared", "early"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "id", "size", "shared", "place"])
 
-    return docs.mapInArrow(run, "token bigint, id bigint, size int, shared int, early boolean")
+    return docs.mapInArrow(run, "token bigint, id bigint, size int, shared int, place int")
 
 
 def set_sketch(tokens: np.ndarray) -> bytes:
@@ -205,6 +200,70 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return _compared(likely, of(likely), _are_similar)
 
 
+def _of_several_parts(placed: DataFrame) -> DataFrame:
+    """The prefix tokens that occur in more than one ``part``, with the ``smallest`` set and the ``fewest``
+    tokens to share among the documents that have them."""
+    tokens = placed.groupBy("token").agg(
+        F.min("part").alias("low"), F.max("part").alias("high"), F.min("size").alias("smallest"), F.min("shared").alias("fewest")
+    )
+    return placed.join(tokens.filter("low < high").drop("low", "high"), "token")
+
+
+def _prefix_end(size: str, other: str, needed: str) -> str:
+    """Where the prefix of a set ends against a set of another size, if they must share ``needed`` tokens in it."""
+    return f"{size} - ({PERCENT} * ({size} + {other}) + {99 + PERCENT}) div {100 + PERCENT} + {needed}"
+
+
+def _within_reach(placed: DataFrame) -> DataFrame:
+    """Without the tokens of documents that cannot share enough of them with any other document.
+
+    Most of what outlying copies have in their prefixes is theirs alone.  ``places`` says where the first
+    few tokens lie that others have too: if the last one needed lies past the prefix, no partner is similar.
+    """
+    places = placed.groupBy("id").agg(F.slice(F.sort_array(F.collect_list("place")), 1, _MOST_SHARED).alias("places"))
+    smallest = f"greatest(smallest, {PERCENT} * size div 100)"
+    needed = "least(shared, fewest)"
+    near = (
+        placed.join(places, "id")
+        .filter(f"place < {_prefix_end('size', smallest, 'shared')}")
+        .filter(f"get(places, {needed} - 1) < {_prefix_end('size', smallest, needed)}")
+    )
+    return settled(_of_several_parts(near.drop("smallest", "fewest")).drop("smallest", "fewest"))
+
+
+def _candidates(placed: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` from different parts that share as many prefix tokens as similar sets must.
+
+    Of two documents from different parts, at least one is outside the part that has most of a token's
+    documents.  Only such documents look for others, so a large part is never paired with itself.
+    """
+    most = (
+        placed.groupBy("token", "part").agg(F.count("*").alias("members"))
+        .groupBy("token").agg(F.max_by("part", F.struct("members", "part")).alias("main"))
+    )
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("token", F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("part", "main", "size", "shared", "place", "places")))
+
+    rows = placed.join(most, "token")
+    left = side(rows.filter("part <> main"), "a")
+    right = side(rows, "b")
+    needed = "least(shared_a, shared_b)"
+    pairs = (
+        left.join(right, "token")
+        .filter("part_a < part_b or part_b = main_b")
+        .filter(f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)")
+    )
+    for x, y in ("ab", "ba"):
+        end = _prefix_end(f"size_{x}", f"size_{y}", needed)
+        pairs = pairs.filter(f"place_{x} < {end} and get(places_{x}, {needed} - 1) < {end}")
+    return (
+        pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .agg(F.count("*").alias("tokens"), F.first(F.expr(needed)).alias("needed"))
+        .filter("tokens >= needed").select("a", "b")
+    )
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest key that links lead to, for every row.
 
@@ -242,25 +301,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     # What is left: documents that share tokens but are in different components so far.
     placed = shared.join(labels, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("members", "component")
-    parts = placed.select("token", "part").distinct()
-    mixed = parts.groupBy("token").agg(F.count("*").alias("parts")).filter("parts > 1").select("token")
-    placed = settled(placed.join(mixed, "token"))
-    other = placed.select("token", "part").distinct().withColumnRenamed("part", "other")
-    left = placed.join(other, "token").filter("part < other").select(
-        "token", "other", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("shared").alias("shared_a"), F.col("early").alias("early_a")
-    )
-    right = placed.select(
-        "token", F.col("part").alias("other"), F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("shared").alias("shared_b"), F.col("early").alias("early_b")
-    )
-    candidates = (
-        left.join(right, ["token", "other"])
-        .filter(f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)")
-        .filter("(early_a or size_a > size_b) and (early_b or size_b > size_a)")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("tokens"), F.first(F.least("shared_a", "shared_b")).alias("needed"))
-        .filter("tokens >= needed")
-    )
-    labels = components(links.unionAll(_similar(candidates.select("a", "b"), docs)))
+    candidates = _candidates(_within_reach(settled(_of_several_parts(placed))))
+    labels = components(links.unionAll(_similar(candidates, docs)))
     return (
         rows.join(sets, ["n", "s1", "s2"], "left")
         .join(labels.withColumnRenamed("id", "first"), "first", "left")

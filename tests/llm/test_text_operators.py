@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -40,20 +41,36 @@ def test_equal_texts_share_the_smallest_key(docs):
     assert sorted(map(tuple, duplicate_groups(docs).collect())) == want
 
 
-def test_near_duplicates_match_all_pairs(docs):
+def _near_duplicates_by_all_pairs(texts):
     def shingles(text):
         words = (text or "").encode().lower().split()
         return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
-    sets = {k: shingles(t) for k, t in TEXTS}
-    label = {k: k for k in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    label[a] = min(label[a], label[b])
-    got = {tuple(r) for r in near_duplicates(docs).collect()}
-    assert got == {(k, len(s), label[k]) for k, s in sets.items()}
+    sets = {k: shingles(t) for k, t in texts}
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    label, before = {k: k for k in sets}, None
+    while label != before:
+        before = dict(label)
+        for a, b in links:
+            label[a] = min(label[a], label[b])
+    return {(k, len(s), label[k]) for k, s in sets.items()}
+
+
+def test_near_duplicates_match_all_pairs(docs):
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == _near_duplicates_by_all_pairs(TEXTS)
+
+
+def test_near_duplicates_link_outlying_copies(spark):
+    """Copies with one to nine changed or dropped words, so that many are near another copy but not near the original."""
+    rng, texts = random.Random(5), []
+    for key in range(240):
+        words = WORDS[:90] if key % 3 else WORDS[60:150]
+        for at in rng.sample(range(90), rng.randint(1, 9)):
+            words = [*words[:at], *rng.choice([[], [f"x{rng.randint(0, 3)}"]]), *words[at + 1 :]]
+        texts.append((key, " ".join(words)))
+    want = _near_duplicates_by_all_pairs(texts)
+    assert 2 < len({label for _, _, label in want}) < 200
+    assert {tuple(r) for r in near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()} == want
 
 
 def test_leaks_with_a_few_edits_are_found(spark, docs):
