@@ -31,6 +31,7 @@ _FREQUENT = 2  # documents among those that make a shingle frequent
 _MAX_FREQUENT = 500_000  # frequent shingles known to every task
 _MOST_SHARED = 8  # longest multi-match prefix
 _COMPARE = 20  # cost of comparing two documents, in prefix tokens
+_MARKS = [f"mark{i}" for i in range(8)]
 
 
 def shingle_sets(texts: Texts) -> list[np.ndarray]:
@@ -58,11 +59,21 @@ def shingle_sets(texts: Texts) -> list[np.ndarray]:
     return found
 
 
+def parity_marks(tokens: np.ndarray) -> np.ndarray:
+    """For each of 512 buckets whether it has an odd number of a set's tokens, as eight integers.
+
+    Sets differ in at least as many tokens as their marks differ in bits.
+    """
+    odd = np.bincount(tokens >> np.uint64(55), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signed_sets(texts: Texts) -> list:
-    """The size and a 128-bit signature of each text's set."""
+    """The size, a 128-bit signature and the parity marks of each text's set."""
     sets = shingle_sets(texts)
+    parities = np.array([parity_marks(s) for s in sets]).reshape(-1, len(_MARKS))
     marks = [np.array([mix(s ^ np.uint64(salt)).sum(dtype=np.uint64) for s in sets], np.uint64) for salt in (0x51, 0xA7)]
-    return [pa.array([len(s) for s in sets], pa.int64()), *(pa.array(m.view(np.int64)) for m in marks)]
+    return [pa.array([len(s) for s in sets], pa.int64()), *(pa.array(m.view(np.int64)) for m in marks), *(pa.array(column) for column in parities.T.copy())]
 
 
 def _frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -201,34 +212,9 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _of_several_parts(placed: DataFrame) -> DataFrame:
-    """The prefix tokens that occur in more than one ``part``, with the ``smallest`` set and the ``fewest``
-    tokens to share among the documents that have them."""
-    tokens = placed.groupBy("token").agg(
-        F.min("part").alias("low"), F.max("part").alias("high"), F.min("size").alias("smallest"), F.min("shared").alias("fewest")
-    )
-    return placed.join(tokens.filter("low < high").drop("low", "high"), "token")
-
-
-def _prefix_end(size: str, other: str, needed: str) -> str:
-    """Where the prefix of a set ends against a set of another size, if they must share ``needed`` tokens in it."""
-    return f"{size} - ({PERCENT} * ({size} + {other}) + {99 + PERCENT}) div {100 + PERCENT} + {needed}"
-
-
-def _within_reach(placed: DataFrame) -> DataFrame:
-    """Without the tokens of documents that cannot share enough of them with any other document.
-
-    Most of what outlying copies have in their prefixes is theirs alone.  ``places`` says where the first
-    few tokens lie that others have too: if the last one needed lies past the prefix, no partner is similar.
-    """
-    places = placed.groupBy("id").agg(F.slice(F.sort_array(F.collect_list("place")), 1, _MOST_SHARED).alias("places"))
-    smallest = f"greatest(smallest, {PERCENT} * size div 100)"
-    needed = "least(shared, fewest)"
-    near = (
-        placed.join(places, "id")
-        .filter(f"place < {_prefix_end('size', smallest, 'shared')}")
-        .filter(f"get(places, {needed} - 1) < {_prefix_end('size', smallest, needed)}")
-    )
-    return settled(_of_several_parts(near.drop("smallest", "fewest")).drop("smallest", "fewest"))
+    """The prefix tokens that occur in more than one ``part``."""
+    parts = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    return placed.join(parts.filter("low < high").select("token"), "token")
 
 
 def _candidates(placed: DataFrame) -> DataFrame:
@@ -236,6 +222,7 @@ def _candidates(placed: DataFrame) -> DataFrame:
 
     Of two documents from different parts, at least one is outside the part that has most of a token's
     documents.  Only such documents look for others, so a large part is never paired with itself.
+    Parity marks rule out most dissimilar pairs inside the join, before it makes a row of them.
     """
     most = (
         placed.groupBy("token", "part").agg(F.count("*").alias("members"))
@@ -243,20 +230,23 @@ def _candidates(placed: DataFrame) -> DataFrame:
     )
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("token", F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("part", "main", "size", "shared", "place", "places")))
+        return rows.select("token", F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("part", "main", "size", "shared", "place", *_MARKS)))
 
     rows = placed.join(most, "token")
     left = side(rows.filter("part <> main"), "a")
     right = side(rows, "b")
     needed = "least(shared_a, shared_b)"
+    differing = " + ".join(f"bit_count({m}_a ^ {m}_b)" for m in _MARKS)
     pairs = (
         left.join(right, "token")
         .filter("part_a < part_b or part_b = main_b")
         .filter(f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)")
+        .filter(f"{100 + PERCENT} * coalesce({differing}, 0) <= {100 - PERCENT} * (size_a + size_b)")
     )
     for x, y in ("ab", "ba"):
-        end = _prefix_end(f"size_{x}", f"size_{y}", needed)
-        pairs = pairs.filter(f"place_{x} < {end} and get(places_{x}, {needed} - 1) < {end}")
+        # Where the prefix of x ends against a set of y's size, if they must share the needed tokens in it.
+        end = f"size_{x} - ({PERCENT} * (size_{x} + size_{y}) + {99 + PERCENT}) div {100 + PERCENT} + {needed}"
+        pairs = pairs.filter(f"place_{x} < {end}")
     return (
         pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .agg(F.count("*").alias("tokens"), F.first(F.expr(needed)).alias("needed"))
@@ -272,7 +262,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     repeat a key are all reported.
     """
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("t"))
-    rows = settled(map_texts(docs, "t", ["id"], {"n": "bigint", "s1": "bigint", "s2": "bigint"}, _signed_sets))
+    rows = settled(map_texts(docs, "t", ["id"], dict.fromkeys(["n", "s1", "s2", *_MARKS], "bigint"), _signed_sets))
     sets = rows.filter("n > 0").groupBy("n", "s1", "s2").agg(F.min("id").alias("first"))
 
     # Copies share all their tokens, so they leave only after the counting: texts stay where they are.
@@ -301,10 +291,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     # What is left: documents that share tokens but are in different components so far.
     placed = shared.join(labels, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("members", "component")
-    candidates = _candidates(_within_reach(settled(_of_several_parts(placed))))
+    # A repeated key may stand for different texts, so it has no marks.
+    marks = rows.groupBy("id").agg(*(F.when(F.count("*") == 1, F.min(m)).alias(m) for m in _MARKS))
+    candidates = _candidates(settled(_of_several_parts(placed).join(marks, "id")))
     labels = components(links.unionAll(_similar(candidates, docs)))
     return (
-        rows.join(sets, ["n", "s1", "s2"], "left")
+        rows.drop(*_MARKS).join(sets, ["n", "s1", "s2"], "left")
         .join(labels.withColumnRenamed("id", "first"), "first", "left")
         .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "id").alias("component_id"))
     )
