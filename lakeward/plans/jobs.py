@@ -165,19 +165,27 @@ def silver_refresh_all(spark: SparkSession, source_dir: str, lake_root: str | No
     return spark.createDataFrame([(s.table, s.rows) for s in snaps], COUNTS_SCHEMA)
 
 
+def _next_run(spark: SparkSession, runs: str) -> str:
+    """The last run if it never finished, else a new one; names rise with time."""
+    started = sorted(name for name, is_dir, _ in fs.list_dir(spark, runs) if is_dir and name.startswith("run-"))
+    if started and not fs.exists(spark, fs.join(runs, started[-1], "finished")):
+        return started[-1]
+    return f"run-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+
+
 def daily_lake_refresh(spark: SparkSession, source_dir: str, lake_root: str | None = None,
                        run_id: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The daily run: snapshot every source table, then rebuild the curated tables from exactly
     those snapshots.
 
-    Progress is recorded per table under ``<lake_root>/_runs/<run_id>/``; started again with the
-    same ``run_id`` after a stop, the run skips completed tables (leaving them untouched) and
-    resumes with the rest.  ``run_id`` defaults to today's date (UTC), so each day's run is a new
-    run.  Returns ``(layer, table_name, row_count)`` for all eighteen tables.
+    Progress is recorded per table under ``<lake_root>/_runs/<run_id>/``; started again after a stop,
+    even past midnight, the run skips completed tables (leaving them untouched) and resumes with the
+    rest.  After a finished run the next call is a new run, on the same day too.  A ``run_id`` names
+    the run to start or resume instead.  Returns ``(layer, table_name, row_count)`` for all eighteen tables.
     """
     root = _lake(spark, lake_root)
-    run = run_id or _dt.datetime.now(_dt.timezone.utc).date().isoformat()
-    marks = fs.join(root, "_runs", run)
+    runs = fs.join(root, "_runs")
+    marks = fs.join(runs, run_id or _next_run(spark, runs))
 
     def mark(layer: str):
         def record(snap: Snapshot) -> None:
@@ -203,6 +211,7 @@ def daily_lake_refresh(spark: SparkSession, source_dir: str, lake_root: str | No
 
     refresh_silver(spark, read_bronze, root, as_of, on_done=mark("silver"), skip=set(recorded("silver")))
     silver = recorded("silver")
+    fs.write_text(spark, fs.join(marks, "finished"), "")
     rows = [("bronze", n, bronze[n][1]) for n in names] + [("silver", t, silver[t][1]) for t in CURATED_ORDER]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 

@@ -9,8 +9,8 @@ from lakeward.sources.database import FolderSource
 
 
 def raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """The raw table ``table`` of the source folder ``source_dir``, with declared column types."""
-    return FolderSource(spark, source_dir).read(table)
+    """The declared columns of the raw table ``table`` of the source folder ``source_dir``."""
+    return FolderSource(spark, source_dir).read(table, columns=TABLES[table].column_names)
 
 
 def raw_distinct(spark: SparkSession, source_dir: str, table: str, columns: list[str] | None = None) -> DataFrame:

@@ -5,7 +5,7 @@
   batched appends.
 * ``FolderSource`` reads an export of the same database: one Parquet table per source table in a
   folder (``<name>.parquet``, a file or a folder of files).  Its catalog is the folder listing
-  plus each table's declared schema.
+  plus the columns in each table's files.
 
 Both give a ``catalog()`` of ``(table_name, column_name, ordinal)``, ``read(table, columns, where)``
 and ``append(table, df)``.  The jobs take either.
@@ -27,6 +27,12 @@ CATALOG_SCHEMA = T.StructType([
 ])
 
 
+def _typed(found: T.StructType, declared: T.StructType) -> T.StructType:
+    """The columns that a table really has, in its own order; the declared ones with their declared types."""
+    types = {f.name: f.dataType for f in declared.fields}
+    return T.StructType([T.StructField(f.name, types.get(f.name, f.dataType)) for f in found.fields])
+
+
 class FolderSource:
     """A source database exported as one Parquet table per source table in a folder."""
 
@@ -51,13 +57,13 @@ class FolderSource:
         return f"{self.root}/{table}{self.suffix}"
 
     def schema(self, table: str) -> T.StructType:
-        if table in self.declared:
-            return self.declared[table].schema
-        return self.spark.read.parquet(self.path(table)).schema
+        """Columns as the table's files hold them, those nobody declared included."""
+        found = self.spark.read.parquet(self.path(table)).schema
+        return _typed(found, self.declared[table].schema) if table in self.declared else found
 
     def catalog(self) -> DataFrame:
-        """``(table_name, column_name, ordinal)`` in declared column order; no table rows are read."""
-        rows = [(t.lower(), f.name, i + 1) for t in self.tables()
+        """``(table_name, column_name, ordinal)`` in the order of the files; no table rows are read."""
+        rows = [(t, f.name, i + 1) for t in self.tables()
                 for i, f in enumerate(self.schema(t).fields)]
         return self.spark.createDataFrame(rows, CATALOG_SCHEMA)
 
@@ -79,7 +85,9 @@ class FolderSource:
 
     def append(self, table: str, df: DataFrame) -> None:
         """Appends rows to a table; the write commits as a whole through Spark's file commit."""
-        df.select(*[f.name for f in self.schema(table).fields]).write.mode("append").parquet(self.path(table))
+        if fs.exists(self.spark, self.path(table)):
+            df = df.select(*self.schema(table).names)
+        df.write.mode("append").parquet(self.path(table))
 
 
 class JdbcSource:
@@ -150,7 +158,7 @@ class JdbcSource:
                           .option("upperBound", str(hi + 1)).option("numPartitions", str(self.num_partitions)))
         df = reader.load()
         if table in self.declared:
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.declared[table].schema.fields])
+            df = df.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in _typed(df.schema, self.declared[table].schema)])
         if where is not None:
             df = df.where(where)
         if columns:

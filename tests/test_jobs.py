@@ -79,6 +79,40 @@ def test_daily_refresh_resumes_after_a_stop(spark, sf001, lake, monkeypatch):
     assert resumed == fresh and len(resumed) == 18
 
 
+def test_each_daily_run_reads_the_source_anew_unless_the_last_one_stopped(spark, sf001, tmp_path, lake, monkeypatch):
+    src = str(tmp_path / "src")
+    for t in TABLES:
+        spark.read.parquet(f"{sf001}/{t}.parquet").write.parquet(f"{src}/{t}.parquet")
+
+    def history_rows():
+        rows = jobs.daily_lake_refresh(spark, src, lake).collect()
+        return next(r.row_count for r in rows if (r.layer, r.table_name) == ("bronze", "historico"))
+
+    def add_history():
+        FolderSource(spark, src).append("historico", spark.createDataFrame([(1, 2, None, "new")], TABLES["historico"].schema))
+
+    first = history_rows()
+    add_history()
+    assert history_rows() == first + 1
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs, "refresh_silver", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            history_rows()
+    add_history()
+    assert history_rows() == first + 1
+    assert history_rows() == first + 2
+
+
+def test_snapshots_hold_undeclared_columns_and_tables(spark, sf001, tmp_path, lake):
+    src = str(tmp_path / "src")
+    cliente = spark.read.parquet(f"{sf001}/cliente.parquet").withColumn("canal", F.lit("web"))
+    cliente.write.parquet(f"{src}/cliente.parquet")
+    spark.range(3).write.parquet(f"{src}/agencia.parquet")
+    snaps = jobs.snapshot_tables(FolderSource(spark, src), lake)
+    assert {s.table: s.rows for s in snaps} == {"agencia": 3, "cliente": cliente.count()}
+    assert rows_of_df(lake_scan(spark, lake, "bronze", "cliente")) == rows_of_df(cliente)
+
+
 def test_silver_refresh_counts_match_curated_tables(spark, sf001, lake):
     counts = {r.table_name: r.row_count for r in jobs.silver_refresh_all(spark, sf001, lake).collect()}
     assert counts["imovel"] == curated.properties_view(spark, sf001).count()
