@@ -131,6 +131,9 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     return "\n".join(b for b, k, i in zip(blocks, kept, inside, strict=True) if k and i)
 
 
+_PARTS = 64  # tasks that the pages of one host are spread over
+
+
 def site_templates(pages: DataFrame) -> DataFrame:
     """``host`` and ``template``, the hashes of the subtrees that recur on its pages.
 
@@ -165,7 +168,10 @@ def extract_pages(pages: DataFrame, keep: list[str], url: str = "url", page: str
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1), F.lit("")))
     inner = pages.select(*(F.col(k).alias(f"k{i}") for i, k in enumerate(keep)), host.alias("host"), F.col(page).alias("html"))
-    with_template = inner.join(site_templates(inner), "host", "left").drop("host")
+    part = F.pmod(F.xxhash64(F.col(url), F.col(page)), F.lit(_PARTS)).alias("part")
+    spread = pages.select(*(F.col(k).alias(f"k{i}") for i, k in enumerate(keep)), host.alias("host"), part, F.col(page).alias("html"))
+    templates = site_templates(inner).withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(_PARTS - 1).cast("bigint"))))
+    with_template = spread.join(templates, ["host", "part"], "left").drop("host", "part")
     kept = [f for f in inner.schema.fields if f.name not in ("host", "html")]
     schema = StructType([*kept, *StructType.fromDDL("text string, n_chars bigint").fields])
 
