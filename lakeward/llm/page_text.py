@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -113,9 +113,13 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     """The blocks of the article, one a line; of the whole page where it marks no article.
 
     ``template`` holds hashes of subtrees that the site repeats.  Paragraphs within the article stay
-    even if other pages have them too: an article may quote what others say.
+    even if other pages have them too: an article may quote what others say.  So does a subtree that
+    holds most of the article.
     """
-    blocks, elements = parse(page or "")
+    return _article(*parse(page or ""), template)
+
+
+def _article(blocks: list[str], elements: list[_Element], template: frozenset[int] = frozenset()) -> str:
     kept = [True] * len(blocks)
     bodies = [e for e in elements if e.tag == "main" and e.last > e.first] or [
         e for e in elements if e.tag == "article" and e.last > e.first and not e.dropped
@@ -123,9 +127,14 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     inside = [not bodies] * len(blocks)
     for e in bodies:
         inside[e.first : e.last] = [True] * (e.last - e.first)
+    upto = [0, *accumulate(len(b) * i for b, i in zip(blocks, inside, strict=True))]  # characters of the article
+
+    def holds_most(e: _Element) -> bool:
+        return 2 * (upto[e.last] - upto[e.first]) > upto[-1]
+
     for e in elements:
         part_of_article = bool(bodies) and e.last > e.first and inside[e.first]
-        repeated = e.digest in template and e.tag not in _HOLDERS and not (part_of_article and e.tag in _TEXT)
+        repeated = e.digest in template and e.tag not in _HOLDERS and not (part_of_article and (e.tag in _TEXT or holds_most(e)))
         if e.dropped or repeated:
             kept[e.first : e.last] = [False] * (e.last - e.first)
     return "\n".join(b for b, k, i in zip(blocks, kept, inside, strict=True) if k and i)
@@ -137,23 +146,25 @@ _PARTS = 64  # tasks that the pages of one host are spread over
 def site_templates(pages: DataFrame) -> DataFrame:
     """``host`` and ``template``, the hashes of the subtrees that recur on its pages.
 
+    Pages of a host with the same article count once, however often and in whatever frame they are stored.
     A subtree must be on ``MIN_SHARE`` of the host's pages, so a host has only so many of them: the
     mean number of elements on a page divided by that share.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: Counter[tuple[str, int]] = Counter()
+            found: set[tuple[str, int | None, int]] = set()
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                digests = {e.digest - 2**63 for e in parse(page.as_py() or "")[1] if e.last > e.first and e.tag not in _HOLDERS}
-                found.update((host, d) for d in digests)
-                found[host, None] += 1
-            hosts, digests = zip(*found, strict=True) if found else ((), ())
-            columns = [pa.array(hosts, pa.string()), pa.array(digests, pa.int64()), pa.array(found.values(), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["host", "digest", "pages"])
-
-    counts = pages.select("host", "html").mapInArrow(run, "host string, digest bigint, pages bigint")
-    counts = counts.groupBy("host", "digest").agg(F.sum("pages").alias("pages")).filter(f"digest is null or pages >= {MIN_PAGES}")
+                blocks, elements = parse(page.as_py() or "")
+                article = xxhash.xxh64_intdigest(_article(blocks, elements).encode("utf-8", "replace")) - 2**63
+                found.update((host, e.digest - 2**63, article) for e in elements if e.last > e.first and e.tag not in _HOLDERS)
+                found.add((host, None, article))
+            hosts, digests, articles = zip(*found, strict=True) if found else ((), (), ())
+            columns = [pa.array(hosts, pa.string()), pa.array(digests, pa.int64()), pa.array(articles, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "digest", "article"])
+
+    parts = pages.select("host", "html").mapInArrow(run, "host string, digest bigint, article bigint").distinct()
+    counts = parts.groupBy("host", "digest").agg(F.count("*").alias("pages")).filter(f"digest is null or pages >= {MIN_PAGES}")
     sizes = counts.filter("digest is null").select("host", F.col("pages").alias("all_pages"))
     return (
         counts.filter("digest is not null").join(sizes, "host").filter(F.col("pages") >= MIN_SHARE * F.col("all_pages"))

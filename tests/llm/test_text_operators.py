@@ -139,6 +139,21 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert {(r["page_id"], r["text"]) for r in got} == {(i, f"Text {i}") for i in range(12)} | {(12, "")}
 
 
+def _page_texts(spark, pages):
+    rows = [(i, "http://h/", page) for i, page in enumerate(pages)]
+    got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), ["page_id"]).collect()
+    return [r["text"] for r in sorted(got, key=lambda r: r["page_id"])]
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    framed = [f"<body><nav>Menu {i}</nav><article><div><p>Told once</p></div></article></body>" for i in range(6)]
+    bare = ["<body><div>Site name</div><p>Told plainly</p></body>"] * 6
+    others = [f"<body><div>Site name</div><p>Text {i}</p></body>" for i in range(6)]
+    assert _page_texts(spark, framed + bare + others) == ["Told once"] * 6 + ["Told plainly"] * 6 + [f"Text {i}" for i in range(6)]
+    shared = [f"<article><div><p>A long story that many pages tell</p></div><p>No {i}</p></article>" for i in range(6)]
+    assert _page_texts(spark, shared) == [f"A long story that many pages tell\nNo {i}" for i in range(6)]
+
+
 def test_archive_round_trip(spark, tmp_path):
     rows = [(1, "http://a.b/x", "same"), (2, "http://a.b/x#top", "same"), (3, None, None), (4, "https://b/é?q=1", "é\r\n\r\n" * 3000), (5, "http://[", "")]
     pages, root = spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "archive")
