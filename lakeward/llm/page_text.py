@@ -27,16 +27,18 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
 
 _TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre dt dd figcaption address li td th tr caption".split())
 _BOXES = frozenset("html body main article section div nav aside header footer form ul ol dl table tbody thead tfoot figure details fieldset menu dialog".split())
 _VOID = frozenset("hr".split())
 _NEVER = frozenset("nav aside footer form menu dialog button select head".split())
+_BESIDE = _NEVER - {"form"} | {"header"}  # never a frame around the article, unless it is marked in them
 _HOLDERS = frozenset("html body main article".split())
 
-#: Words in an element's class, id or role that mark it as no part of the article.
+#: Words in an element's class, id or role that mark it as no part of the article.  Within the article only a
+#: whole class or role does: its headings and sections have ids made of their own words.
 _MARKS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup "
@@ -98,8 +100,14 @@ def parse(page: str) -> tuple[list[str], list[_Element]]:
             continue
         if open_[-1].tag == "p" or open_[-1].tag == tag and tag in ("li", "td", "th", "tr", "dt", "dd"):
             close()
-        names = {w for m in _NAMES.finditer(token[4]) for w in _WORDS.findall((m[1] or m[2] or m[3] or "").lower())}
         inside = any(e.tag in ("article", "main") for e in open_)
+        names: set[str] = set()
+        for m in _NAMES.finditer(token[4]):
+            value = (m[2] or m[3] or m[4] or "").lower()
+            if not inside:
+                names.update(_WORDS.findall(value))
+            elif m[1].lower() != "id":
+                names.update(value.split())
         marked = bool(names & _MARKS) and tag not in _HOLDERS
         open_.append(_Element(tag, marked or tag in _NEVER or tag == "header" and not inside, len(blocks)))
     pending.append(page[at:])
@@ -112,6 +120,8 @@ def parse(page: str) -> tuple[list[str], list[_Element]]:
 def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     """The blocks of the article, one a line; of the whole page where it marks no article.
 
+    A dropped element takes along what it holds, unless it is a frame around the article: it has the
+    marked article in it, or is a form or box with most of the text.
     ``template`` holds hashes of subtrees that the site repeats.  Paragraphs within the article stay
     even if other pages have them too: an article may quote what others say.  So does a subtree that
     holds most of the article.
@@ -119,23 +129,53 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     return _article(*parse(page or ""), template)
 
 
+def _bodies(elements: list[_Element]) -> list[int]:
+    """Places of the elements that the page marks as its article.
+
+    Teasers are articles too, so only those within the fewest dropped elements count; a form or marked box
+    may be a frame around the article and weighs less than a menu or an aside.
+    """
+    mains = [at for at, e in enumerate(elements) if e.tag == "main" and e.last > e.first]
+    articles = [at for at, e in enumerate(elements) if e.tag == "article" and e.last > e.first]
+    if mains or not articles:
+        return mains
+    dropped = [(at, e) for at, e in enumerate(elements) if e.dropped and e.last > e.first]
+
+    def depth(article: int) -> tuple[int, int]:
+        around = [e for at, e in dropped if at > article and e.first <= elements[article].first < e.last]
+        return sum(e.tag in _BESIDE for e in around), len(around)
+
+    depths = [depth(article) for article in articles]
+    least = min(depths)
+    return [article for article, d in zip(articles, depths, strict=True) if d == least]
+
+
 def _article(blocks: list[str], elements: list[_Element], template: frozenset[int] = frozenset()) -> str:
     kept = [True] * len(blocks)
-    bodies = [e for e in elements if e.tag == "main" and e.last > e.first] or [
-        e for e in elements if e.tag == "article" and e.last > e.first and not e.dropped
-    ]
+    bodies = _bodies(elements)
     inside = [not bodies] * len(blocks)
-    for e in bodies:
+    for e in (elements[body] for body in bodies):
         inside[e.first : e.last] = [True] * (e.last - e.first)
     upto = [0, *accumulate(len(b) * i for b, i in zip(blocks, inside, strict=True))]  # characters of the article
 
     def holds_most(e: _Element) -> bool:
         return 2 * (upto[e.last] - upto[e.first]) > upto[-1]
 
-    for e in elements:
+    headings = [e.first for e in elements if e.tag == "h1" and e.last > e.first]
+
+    def frames(at: int, e: _Element) -> bool:
+        """Whether the element stands around the article and not beside it."""
+        if any(at > body and e.first <= elements[body].first < e.last for body in bodies):
+            return True
+        if e.tag in _BESIDE or not holds_most(e):
+            return False
+        whole = upto[e.last] - upto[e.first] == upto[-1]
+        return whole or e.tag == "form" or any(e.first <= h < e.last for h in headings)
+
+    for at, e in enumerate(elements):
         part_of_article = bool(bodies) and e.last > e.first and inside[e.first]
         repeated = e.digest in template and e.tag not in _HOLDERS and not (part_of_article and (e.tag in _TEXT or holds_most(e)))
-        if e.dropped or repeated:
+        if e.dropped and not frames(at, e) or repeated:
             kept[e.first : e.last] = [False] * (e.last - e.first)
     return "\n".join(b for b, k, i in zip(blocks, kept, inside, strict=True) if k and i)
 

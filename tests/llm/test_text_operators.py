@@ -139,6 +139,23 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert {(r["page_id"], r["text"]) for r in got} == {(i, f"Text {i}") for i in range(12)} | {(12, "")}
 
 
+def test_frames_around_the_article_do_not_take_it_along():
+    article = "<h1>Title</h1><div><h2 id='social-history'>Past</h2><p>One two three</p></div>"
+    for page in (
+        f"<form><div>Site</div><article>{article}</article></form>",
+        f"<div class='content-sidebar-wrap'><main>{article}</main><div class='sidebar'><article>Teaser</article></div></div>",
+        f"<main><form>{article}</form></main>",
+        f"<form><article>{article}</article><aside><article>Teaser</article></aside></form>",
+        f"<form><article>{article}</article></form><aside><article>Teaser</article></aside>",
+    ):
+        assert main_text(f"<body>{page}</body>") == "Title\nPast\nOne two three"
+    plain = "<h1>Title</h1><p>One two three</p>"
+    for page in (f"<form>{plain}</form>", f"<div class='content-sidebar-wrap'>{plain}<div class='sidebar'>Ad</div></div><footer>F</footer>"):
+        assert main_text(f"<body>{page}</body>") == "Title\nOne two three"
+    assert main_text("<p>Short</p><div class='comments'><p>Much longer than the text itself</p></div>") == "Short"
+    assert main_text("<article><p>Text</p></article><aside><article>Teaser</article></aside>") == "Text"
+
+
 def _page_texts(spark, pages):
     rows = [(i, "http://h/", page) for i, page in enumerate(pages)]
     got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), ["page_id"]).collect()
