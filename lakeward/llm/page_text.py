@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-MIN_PAGES = 5  # pages of a host on which a template part recurs at least
-MIN_SHARE = 0.1  # and the least share of the host's pages
+from lakeward.llm.links import perhaps_among, settled
+
+MIN_PAGES = 5  # different pages on which a host's template part recurs at least, however many the host has
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -126,7 +127,16 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     even if other pages have them too: an article may quote what others say.  So does a subtree that
     holds most of the article.
     """
-    return _article(*parse(page or ""), template)
+    blocks, elements = parse(page or "")
+    kept, removable = _article(blocks, elements)
+    for e in removable:
+        if e.digest in template:
+            kept[e.first : e.last] = [False] * (e.last - e.first)
+    return _joined(blocks, kept)
+
+
+def _joined(blocks: list[str], kept: list[bool]) -> str:
+    return "\n".join(b for b, k in zip(blocks, kept, strict=True) if k)
 
 
 def _bodies(elements: list[_Element]) -> list[int]:
@@ -150,8 +160,8 @@ def _bodies(elements: list[_Element]) -> list[int]:
     return [article for article, d in zip(articles, depths, strict=True) if d == least]
 
 
-def _article(blocks: list[str], elements: list[_Element], template: frozenset[int] = frozenset()) -> str:
-    kept = [True] * len(blocks)
+def _article(blocks: list[str], elements: list[_Element]) -> tuple[list[bool], list[_Element]]:
+    """Which blocks are the article's, and the elements with some of them that go if the site repeats them."""
     bodies = _bodies(elements)
     inside = [not bodies] * len(blocks)
     for e in (elements[body] for body in bodies):
@@ -172,44 +182,66 @@ def _article(blocks: list[str], elements: list[_Element], template: frozenset[in
         whole = upto[e.last] - upto[e.first] == upto[-1]
         return whole or e.tag == "form" or any(e.first <= h < e.last for h in headings)
 
+    kept = inside.copy()
     for at, e in enumerate(elements):
-        part_of_article = bool(bodies) and e.last > e.first and inside[e.first]
-        repeated = e.digest in template and e.tag not in _HOLDERS and not (part_of_article and (e.tag in _TEXT or holds_most(e)))
-        if e.dropped and not frames(at, e) or repeated:
+        if e.dropped and not frames(at, e):
             kept[e.first : e.last] = [False] * (e.last - e.first)
-    return "\n".join(b for b, k, i in zip(blocks, kept, inside, strict=True) if k and i)
+    removable = [
+        e for e in elements
+        if e.tag not in _HOLDERS and True in kept[e.first : e.last]
+        and not (bodies and inside[e.first] and (e.tag in _TEXT or holds_most(e)))
+    ]
+    return kept, removable
 
 
-_PARTS = 64  # tasks that the pages of one host are spread over
+def _of_host(host: str) -> int:
+    """What a subtree's hash is combined with, so that hosts share none."""
+    return xxhash.xxh64_intdigest(host.encode("utf-8", "replace"))
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``template``, the hashes of the subtrees that recur on its pages.
+    """``part``, the hashes (combined with their host's) of the subtrees that recur on a host's pages.
 
     Pages of a host with the same article count once, however often and in whatever frame they are stored.
-    A subtree must be on ``MIN_SHARE`` of the host's pages, so a host has only so many of them: the
-    mean number of elements on a page divided by that share.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: set[tuple[str, int | None, int]] = set()
+            found: dict[int, set[int]] = {}  # no more than MIN_PAGES articles for each part, which are enough
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 blocks, elements = parse(page.as_py() or "")
-                article = xxhash.xxh64_intdigest(_article(blocks, elements).encode("utf-8", "replace")) - 2**63
-                found.update((host, e.digest - 2**63, article) for e in elements if e.last > e.first and e.tag not in _HOLDERS)
-                found.add((host, None, article))
-            hosts, digests, articles = zip(*found, strict=True) if found else ((), (), ())
-            columns = [pa.array(hosts, pa.string()), pa.array(digests, pa.int64()), pa.array(articles, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["host", "digest", "article"])
-
-    parts = pages.select("host", "html").mapInArrow(run, "host string, digest bigint, article bigint").distinct()
-    counts = parts.groupBy("host", "digest").agg(F.count("*").alias("pages")).filter(f"digest is null or pages >= {MIN_PAGES}")
-    sizes = counts.filter("digest is null").select("host", F.col("pages").alias("all_pages"))
-    return (
-        counts.filter("digest is not null").join(sizes, "host").filter(F.col("pages") >= MIN_SHARE * F.col("all_pages"))
-        .groupBy("host").agg(F.collect_list("digest").alias("template"))
-    )
+                article = xxhash.xxh64_intdigest(_joined(blocks, _article(blocks, elements)[0]).encode("utf-8", "replace"))
+                of_host = _of_host(host)
+                for e in elements:
+                    if e.last > e.first and e.tag not in _HOLDERS:
+                        articles = found.setdefault(e.digest ^ of_host, set())
+                        if len(articles) < MIN_PAGES:
+                            articles.add(article)
+            rows = [(part - 2**63, article - 2**63) for part, articles in found.items() for article in articles]
+            yield _columns(rows, ["part", "article"])
+
+    parts = pages.select("host", "html").mapInArrow(run, "part bigint, article bigint").distinct()
+    return parts.groupBy("part").agg(F.count("*").alias("pages")).filter(F.col("pages") >= MIN_PAGES).select("part")
+
+
+def _columns(rows: list[tuple[int, int]], names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 2, names=names)
+
+
+def _repeated_parts(pages: DataFrame) -> DataFrame:
+    """``page`` and ``template``, the parts of that page's article that its site repeats; no row if there are none."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = set()
+            for page, host, source in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2), strict=True):
+                of_host = _of_host(host)
+                rows.update((page, (e.digest ^ of_host) - 2**63) for e in _article(*parse(source.as_py() or ""))[1])
+            yield _columns(list(rows), ["page", "part"])
+
+    templates = settled(site_templates(pages))
+    parts = perhaps_among(pages.select("page", "host", "html").mapInArrow(run, "page bigint, part bigint"), templates, "part")
+    return parts.join(templates, "part", "left_semi").groupBy("page").agg(F.collect_set("part").alias("template"))
 
 
 def extract_pages(pages: DataFrame, keep: list[str], url: str = "url", page: str = "html") -> DataFrame:
@@ -219,22 +251,19 @@ def extract_pages(pages: DataFrame, keep: list[str], url: str = "url", page: str
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1), F.lit("")))
     inner = pages.select(*(F.col(k).alias(f"k{i}") for i, k in enumerate(keep)), host.alias("host"), F.col(page).alias("html"))
-    part = F.pmod(F.xxhash64(F.col(url), F.col(page)), F.lit(_PARTS)).alias("part")
-    spread = pages.select(*(F.col(k).alias(f"k{i}") for i, k in enumerate(keep)), host.alias("host"), part, F.col(page).alias("html"))
-    templates = site_templates(inner).withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(_PARTS - 1).cast("bigint"))))
-    with_template = spread.join(templates, ["host", "part"], "left").drop("host", "part")
-    kept = [f for f in inner.schema.fields if f.name not in ("host", "html")]
+    # Equal pages of a host have equal parts, so a page is known by its content.
+    inner = inner.withColumn("page", F.xxhash64("host", "html"))
+    with_template = inner.join(_repeated_parts(inner), "page", "left").drop("page")
+    kept = [f for f in inner.schema.fields if f.name not in ("host", "html", "page")]
     schema = StructType([*kept, *StructType.fromDDL("text string, n_chars bigint").fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known: dict[tuple, frozenset[int]] = {}
             texts = []
-            for source, template in zip(batch.column(len(kept)), batch.column(len(kept) + 1).to_pylist(), strict=True):
-                digests = tuple(template or ())
-                if digests not in known:
-                    known[digests] = frozenset(d + 2**63 for d in digests)
-                texts.append(main_text(source.as_py(), known[digests]))
+            hosts, sources, templates = batch.columns[len(kept) :]
+            for host, source, template in zip(hosts.to_pylist(), sources, templates.to_pylist(), strict=True):
+                of_host = _of_host(host)
+                texts.append(main_text(source.as_py(), frozenset((part + 2**63) ^ of_host for part in template or ())))
             columns = [*batch.columns[: len(kept)], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 

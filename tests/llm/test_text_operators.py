@@ -171,6 +171,11 @@ def test_copies_of_a_page_are_no_template(spark):
     assert _page_texts(spark, shared) == [f"A long story that many pages tell\nNo {i}" for i in range(6)]
 
 
+def test_a_section_s_notice_is_template_on_a_large_site_too(spark):
+    pages = [f"<body><div>{'Section notice' if i < 6 else f'Other {i}'}</div><p>Text {i}</p></body>" for i in range(100)]
+    assert _page_texts(spark, pages)[:7] == [f"Text {i}" for i in range(6)] + ["Other 6\nText 6"]
+
+
 def test_archive_round_trip(spark, tmp_path):
     rows = [(1, "http://a.b/x", "same"), (2, "http://a.b/x#top", "same"), (3, None, None), (4, "https://b/é?q=1", "é\r\n\r\n" * 3000), (5, "http://[", "")]
     pages, root = spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "archive")
