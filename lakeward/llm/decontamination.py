@@ -4,12 +4,17 @@ A passage of m characters that occurs in a text with at most k edits shares at l
 (m + 1 - q) - k * q of its q-grams with it, all within k diagonals of each other.  So the shared
 q-grams are counted in overlapping bands of diagonals, regions that reach the bound are kept, and
 only those are aligned.  Both sides are compared in lower case with single spaces.
+
+Short passages would turn into other words by an edit, so they are searched as they are.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -123,6 +128,70 @@ def _leaks(passages: Passages, texts: Texts) -> Iterator[tuple[int, int, int, in
         yield text, item, distance, stop
 
 
+#: Scripts that put no spaces between words, or attach endings to them, by the first word of their letters' names.
+_UNSPACED = frozenset("CJK HIRAGANA KATAKANA KATAKANA-HIRAGANA HALFWIDTH HANGUL IDEOGRAPHIC THAI LAO KHMER MYANMAR TIBETAN".split())
+
+
+@lru_cache(maxsize=1 << 16)
+def _in_word(letter: str) -> bool:
+    """Whether a word goes on from this character to the next of its kind."""
+    return unicodedata.category(letter)[0] in "LMN" and unicodedata.name(letter, "").split(" ")[0] not in _UNSPACED
+
+
+def _cuts_word(data: np.ndarray, begin: int, at: int, end: int) -> bool:
+    """Whether place ``at`` of the text ``data[begin:end]`` is inside a word."""
+    if at in (begin, end):
+        return False
+    before = bytes(data[max(begin, at - 4) : at]).decode("utf-8", "ignore")
+    after = bytes(data[at : min(end, at + 4)]).decode("utf-8", "ignore")
+    return bool(before and after) and _in_word(before[-1]) and _in_word(after[0])
+
+
+class ShortPassages:
+    """Passages that are found only without edits and between word boundaries.
+
+    Two spans of the same width, a power of two, cover a passage from both ends, so one hash of every
+    span of the text finds all passages of up to twice that width.
+    """
+
+    def __init__(self, ids: list, texts: list[str]):
+        self.ids = ids
+        passages = Texts.of(texts)
+        begin, end = passages.bounds[:-1], passages.bounds[1:]
+        self.size = end - begin
+        width = np.array([1 << (int(n).bit_length() - 1) for n in self.size], np.int64)
+        spans = SpanHash(passages.data)
+        head, self.tail = spans(begin, begin + width), spans(end - width, end)
+        self.by_width = {}
+        for w in np.unique(width).tolist():
+            items = np.flatnonzero(width == w)
+            items = items[np.argsort(head[items], kind="stable")]
+            self.by_width[w] = head[items], items
+
+    def leaks(self, texts: Texts) -> Iterator[tuple[int, int, int, int]]:
+        """Text, passage, no edits and the first end in the text of every passage that a text holds."""
+        spans = SpanHash(texts.data) if self.by_width else None
+        for width, (heads, items) in self.by_width.items():
+            grams = spans.windows(width)
+            seen = np.zeros(1 << 16, bool)
+            seen[heads >> np.uint64(48)] = True
+            at = np.flatnonzero(seen[grams >> np.uint64(48)])
+            first, last = (np.searchsorted(heads, grams[at], side) for side in ("left", "right"))
+            times = last - first
+            entry = np.repeat(first - np.append(0, np.cumsum(times)[:-1]), times) + np.arange(times.sum()) if len(at) else first
+            at, item = np.repeat(at, times), items[entry]
+            end, text = at + self.size[item], np.searchsorted(texts.bounds, at, "right") - 1
+            inside = end <= texts.bounds[text + 1]
+            at, item, end, text = at[inside], item[inside], end[inside], text[inside]
+            equal = grams[end - width] == self.tail[item]
+            found: set[tuple[int, int]] = set()
+            for a, i, b, t in zip(*(x[equal].tolist() for x in (at, item, end, text)), strict=True):
+                begin, stop = int(texts.bounds[t]), int(texts.bounds[t + 1])
+                if (t, i) not in found and not _cuts_word(texts.data, begin, a, stop) and not _cuts_word(texts.data, begin, b, stop):
+                    found.add((t, i))
+                    yield t, i, 0, b - begin
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -131,33 +200,38 @@ def find_leaks(
     item_key: str = "item_id",
     item_text: str = "text",
     edit_rate: float = 0.1,
-    min_chars: int = 40,
+    exact_under: int = 40,
     block_chars: int = 16 << 20,
 ) -> DataFrame:
     """One row per document and benchmark item that it holds with at most ``edit_rate`` edits a character:
     the document's key, the item's key, ``edits``, and ``end_at``, the byte of the normalised text where it ends.
 
-    Items under ``min_chars`` characters say nothing about where a text comes from and are left out,
-    as are null ones.  The benchmark is a query set: it is sent to the documents in blocks of about
+    Items under ``exact_under`` characters must occur without edits and as whole words.  Null items and
+    those without any text are in no document.  The benchmark is a query set: it is sent to the documents in blocks of about
     ``block_chars`` characters, one pass over the documents for each.
     """
-    length = F.length(F.col(item_text))
-    items = benchmark.filter(length >= min_chars).select(F.col(item_key).alias("i"), F.lower(item_text).alias("t"))
+    items = benchmark.filter(F.col(item_text).isNotNull()).select(F.col(item_key).alias("i"), F.lower(item_text).alias("t"))
     blocks = max(1, -(-(items.agg(F.sum(F.length("t"))).first()[0] or 0) // block_chars))
     inner = docs.select(F.col(key).alias("k"), F.lower(text).alias("t"))
     schema = StructType([inner.schema["k"], items.schema["i"]]).add("edits", IntegerType()).add("end_at", LongType())
     found = None
     for block in range(blocks):
         some = items.filter(F.pmod(F.xxhash64("t"), F.lit(blocks)) == block).distinct().orderBy("i", "t").collect()
-        passages = docs.sparkSession.sparkContext.broadcast(
-            Passages.of([r["i"] for r in some], [r["t"] for r in some], edit_rate)
-        )
+        trimmed = [(r["i"], r["t"], re.sub(r"[\x20\x09-\x0D]+", " ", r["t"]).strip(" ")) for r in some]
+        long = [(i, t) for i, t, trim in trimmed if len(trim) >= exact_under]
+        short = [(i, trim) for i, _, trim in trimmed if 0 < len(trim) < exact_under]
+        passages = docs.sparkSession.sparkContext.broadcast((
+            Passages.of([i for i, _ in long], [t for _, t in long], edit_rate),
+            ShortPassages([i for i, _ in short], [t for _, t in short]),
+        ))
 
         def run(batches: Iterator[pa.RecordBatch], passages=passages) -> Iterator[pa.RecordBatch]:
             for batch, texts in text_blocks(batches, "t"):
-                rows = list(_leaks(passages.value, texts.single_spaced()))
+                texts, (long, short) = texts.single_spaced(), passages.value
+                rows = [(t, long.ids[i], edits, end) for t, i, edits, end in _leaks(long, texts)]
+                rows += [(t, short.ids[i], edits, end) for t, i, edits, end in short.leaks(texts)]
                 keys = batch.column(0).take(pa.array([r[0] for r in rows], pa.int64()))
-                columns = [[passages.value.ids[r[1]] for r in rows], [r[2] for r in rows], [r[3] for r in rows]]
+                columns = [[r[1] for r in rows], [r[2] for r in rows], [r[3] for r in rows]]
                 yield pa.RecordBatch.from_arrays([keys, *map(_array, columns, schema.fields[1:])], names=schema.names)
 
         leaks = inner.mapInArrow(run, schema)

@@ -80,6 +80,15 @@ def test_leaks_with_a_few_edits_are_found(spark, docs):
     assert got == {(d, i, e) for d in (1, 2, 3, 10) for i, e in ((1, 0), (2, 3))}
 
 
+def test_short_passages_are_found_as_whole_words(spark):
+    texts = [(1, "So: Who  wrote\nHamlet? He did"), (2, "who wrote hamlets"), (3, "他问中国的首都是哪里吗"), (4, "It is pi."), (5, "A spin, then pi"), (6, None), (7, "éa b")]
+    items = [(1, " who wrote hamlet"), (2, "中国的首都是哪里"), (3, "pi"), (4, ""), (5, " "), (6, None), (7, "a"), (8, "who wrote hamlet? he did it")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["edits"]) for r in found) == [(1, 1, 0), (3, 2, 0), (4, 3, 0), (5, 3, 0), (5, 7, 0)]
+    assert {r["end_at"] for r in found if r["doc_id"] == 5} == {1, 15}
+
+
 def test_model_prefers_known_word_orders(docs):
     rows = score_texts(docs, F.col("doc_id") == 3).collect()
     assert len(rows) == len(TEXTS)
