@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before kept, and the folder with the
 tables that it learns from or compares with.  All but the last return documents with all their columns.
-Rows that repeat a ``doc_id`` are kept or dropped together.
+The first stage gives every row a ``row_key`` of its own, which replaces any column of that name, and the
+others tell rows apart by it: a ``doc_id`` may be null or repeated.
 """
 
 from __future__ import annotations
@@ -21,39 +22,52 @@ from lakeward.llm.quality import score_quality
 from lakeward.session import shared_dir
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+ROW = "row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``row_key``, which is settled once they are written."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def _first_of_each(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """Of each group the document with the smallest ``doc_id``, null last, and among those the smallest row key."""
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = groups.select(ROW, group).join(docs.select(ROW, "doc_id"), ROW).groupBy(group).agg(F.min(order).alias("first"))
+    return docs.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(*docs.columns)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = queries.quality_model(spark, folder, docs)
     scored = score_quality(docs, model, docs.columns, score="quality_of_text")
-    return scored.filter(F.col("quality_of_text") >= queries.QUALITY_THRESHOLD).drop("quality_of_text")
+    return with_row_keys(scored.filter(F.col("quality_of_text") >= queries.QUALITY_THRESHOLD).drop("quality_of_text"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with equal texts."""
     queries.short_batches(spark)
-    return _only(docs, duplicate_groups(docs).filter("kept"))
+    return _first_of_each(docs, duplicate_groups(docs, ROW), "keep_id")
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
     queries.short_batches(spark)
-    return _only(docs, near_duplicates(docs).filter("doc_id = component_id"))
+    return _first_of_each(docs, near_duplicates(docs, ROW), "component_id")
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without benchmark passages."""
     queries.short_batches(spark)
-    return without_leaks(docs, find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    return without_leaks(docs, find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), ROW), ROW)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' pieces with their places in the training sequences."""
+    """The documents' pieces, by ``doc_id`` and ``row_key``, with their places in the training sequences."""
     queries.short_batches(spark)
-    return pack(pieces(docs, queries.tokenizer()))
+    named = docs.select(F.struct("doc_id", ROW).alias("document"), "text")
+    packed = pack(pieces(named, queries.tokenizer(), "document"), "document")
+    return packed.select("document.*", *(c for c in packed.columns if c != "document"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

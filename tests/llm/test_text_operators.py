@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakeward.llm.chunk_dedup import duplicate_groups
 from lakeward.llm.decontamination import find_leaks
 from lakeward.llm.jaccard_join import near_duplicates
@@ -185,6 +186,21 @@ def test_a_section_s_notice_is_template_on_a_large_site_too(spark):
     assert _page_texts(spark, pages)[:7] == [f"Text {i}" for i in range(6)] + ["Other 6\nText 6"]
 
 
+def test_corpus_stages_tell_rows_apart_without_unique_ids(spark, tmp_path):
+    story, other, third, passage = (" ".join(WORDS[a : a + 60]) for a in (0, 80, 160, 240))
+    rows = [
+        (None, story), (None, other), (5, other), (5, other), (3, third), (4, third), (3, story + " end"), (6, passage), (6, "Clean"), (None, "Plain"),
+    ]
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = corpus_pipeline.with_row_keys(spark.createDataFrame(rows, "doc_id long, text string"))
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[1:]):
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / str(number)))
+        before, docs = docs, spark.read.parquet(str(tmp_path / str(number)))
+    kept = {(r["doc_id"], r["text"]) for r in before.collect()}
+    assert kept == {(3, story + " end"), (5, other), (3, third), (6, "Clean"), (None, "Plain")}
+    assert before.count() == docs.select("row_key", "piece").distinct().count() == docs.count() == 5
+
+
 def test_archive_round_trip(spark, tmp_path):
     rows = [(1, "http://a.b/x", "same"), (2, "http://a.b/x#top", "same"), (3, None, None), (4, "https://b/é?q=1", "é\r\n\r\n" * 3000), (5, "http://[", "")]
     pages, root = spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "archive")
