@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.session import checkpoint_dir
+from lakeward.session import shared_dir
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """The same rows, read back from the shared checkpoint folder, so that no later step makes them again."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """The same rows, read back from a table under the shared checkpoint folder, so that no later step makes them again.
+
+    A checkpoint would make them twice, to count and to save them, and save them uncompressed.
+    """
+    path = shared_dir(df.sparkSession, "settled")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def perhaps_among(rows: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.chunk_dedup import duplicate_groups
@@ -12,6 +12,7 @@ from lakeward.llm.decontamination import find_leaks
 from lakeward.llm.jaccard_join import near_duplicates
 from lakeward.llm.labels import fold, sample_labelled
 from lakeward.llm.language_model import score_texts
+from lakeward.llm.license_scan import scan_licenses
 from lakeward.llm.packing import pack, pieces
 from lakeward.llm.page_text import extract_pages
 from lakeward.llm.quality import QualityModel, score_quality, train_quality
@@ -110,3 +111,25 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document, learnt from those outside one fold in seven."""
     return score_texts(_table(spark, folder, "documents"), fold("doc_id", 7) == 2)
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document states, with where the best known phrases stand and how sure the statements are."""
+    found = scan_licenses(_table(spark, folder, "documents"), ["doc_id"])
+    phrases = F.filter("licenses", lambda d: d.phrase)
+    starts = F.transform(phrases, lambda d: d.first)
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d.label))), ",")
+
+    doubt = F.aggregate("licenses", F.lit(1.0), lambda left, d: left * (1 - d.confidence))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        (1 - doubt).alias("score"),
+    )
