@@ -26,6 +26,9 @@ from lakeward.llm.texts import SpanHash, Texts, text_blocks
 
 Q = 8
 
+#: Shared q-grams that are counted at once.
+_HITS = 1 << 21
+
 
 @dataclass
 class Passages:
@@ -70,25 +73,37 @@ class Passages:
         dense = np.searchsorted(at, at + reach) - np.searchsorted(at, at - reach) >= max(1, self.need[self.need > 0].min(initial=1))
         at, gram = at[dense], gram[dense]
         times = self.first[gram + 1] - self.first[gram]
-        entry = np.repeat(self.first[gram] - np.append(0, np.cumsum(times)[:-1]), times) + np.arange(times.sum())
+        # Repeated characters give every hit many places, so hits are counted some at a time.
+        cuts = np.unique(np.searchsorted(np.cumsum(times), np.arange(_HITS, int(times.sum()), _HITS)) + 1)
+        counted = [self._bands(texts, at[a:b], gram[a:b], reach) for a, b in zip([0, *cuts], [*cuts, len(at)], strict=True)]
+        text, item, _, count, least, most = _counted(*map(np.concatenate, zip(*counted, strict=True)))
+        for i in np.flatnonzero(count >= np.maximum(1, self.need[item])):
+            yield int(text[i]), int(item[i]), int(least[i]), int(most[i])
+
+    def _bands(self, texts: Texts, at: np.ndarray, gram: np.ndarray, reach: int) -> tuple[np.ndarray, ...]:
+        """Hits counted by text, passage and band of diagonals; neighbouring bands overlap by half."""
+        times = self.first[gram + 1] - self.first[gram]
+        entry = np.repeat(self.first[gram] - np.append(0, np.cumsum(times))[:-1], times) + np.arange(times.sum())
         at, item = np.repeat(at, times), self.owner[entry]
         start = at - self.place[entry]  # where the passage would begin in the text
         text = np.searchsorted(texts.bounds, at, "right") - 1
         width = 2 * (self.edits[item] + 1)
-        offset = reach + 1
-        bands = [((start + offset + shift * width // 2) // width) * 2 + shift for shift in (0, 1)]
+        band = np.concatenate([((start + reach + 1 + shift * width // 2) // width) * 2 + shift for shift in (0, 1)])
         text, item, start = np.tile(text, 2), np.tile(item, 2), np.tile(start, 2)
-        band = np.concatenate(bands)
-        order = np.lexsort((band, item, text))
-        text, item, start, band = text[order], item[order], start[order], band[order]
-        new = np.ones(len(text), bool)
-        new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (band[1:] != band[:-1])
-        begin = np.flatnonzero(new)
-        count = np.diff(np.append(begin, len(text)))
-        enough = np.flatnonzero(count >= np.maximum(1, self.need[item[begin]]))
-        for i in enough:
-            a, b = begin[i], begin[i] + count[i]
-            yield int(text[a]), int(item[a]), int(start[a:b].min()), int(start[a:b].max())
+        return _counted(text, item, band, np.ones(len(text), np.int64), start, start)
+
+
+def _counted(text: np.ndarray, item: np.ndarray, band: np.ndarray, count: np.ndarray, least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One row per text, passage and band: hits added up, with the least and largest start."""
+    order = np.lexsort((band, item, text))
+    text, item, band = text[order], item[order], band[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (band[1:] != band[:-1])
+    begin = np.flatnonzero(new)
+    if not len(begin):
+        return text, item, band, count, least, most
+    sums = np.add.reduceat(count[order], begin), np.minimum.reduceat(least[order], begin), np.maximum.reduceat(most[order], begin)
+    return text[begin], item[begin], band[begin], *sums
 
 
 def banded_distance(passage: np.ndarray, text: np.ndarray, band: int, edits: int) -> tuple[int, int]:

@@ -31,7 +31,7 @@ _FEATURES = 64 + 4
 def passages(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """A row of features per passage, and the first passage of each text (with the end last).
 
-    The features are how often each kind of byte follows each other kind, the passage's length, its
+    The features are how often each kind of byte follows each other kind (a text begins as if after a space), the passage's length, its
     mean word length, and the shares of words that repeat the previous word or any earlier one.
     A text without words is one passage of zeros.
     """
@@ -49,6 +49,7 @@ def passages(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     kind = _KIND[texts.data].astype(np.int64)
     follows = np.zeros_like(kind)
     follows[1:] = kind[:-1]
+    follows[texts.bounds[:-1][texts.bounds[:-1] < len(kind)]] = 0
     size = np.maximum(1, np.bincount(of_byte, minlength=n))[:, None]
     out = np.zeros((n, _FEATURES), np.float32)
     out[:, :64] = np.bincount(of_byte * 64 + follows * 8 + kind, minlength=n * 64).reshape(n, 64) / size

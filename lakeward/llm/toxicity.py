@@ -147,18 +147,16 @@ def _fit(
     term_of = np.full(k, -1)
     term_of[word] = np.arange(len(terms))
     mentions = np.bincount(term_of[columns[term_of[columns] >= 0]], minlength=len(terms)) / n
-    spread = np.zeros((len(terms), k if len(terms) < 100 else 0), np.float32)
-    for i, t in enumerate(terms):
-        spread[i, t] = 1
+    spread, term = np.concatenate([*terms, np.zeros(0, np.int64)]).astype(np.int64), np.repeat(np.arange(len(terms)), [len(t) for t in terms])
     w, b = np.zeros(k), model.bias
     m, v = np.zeros(k + 1), np.zeros(k + 1)
     for step in range(1, 201):
         error = _sigmoid(b + np.bincount(rows, w[columns], n)) - y
         gradient = np.append(np.bincount(columns, error[rows], k) / n + 2e-4 * w, error.mean())
-        own = spread @ w
+        own = np.bincount(term, w[spread], len(terms))
         change = own[:, None] - own[None, :]  # score change when term i is swapped for term j
         pull = 2 * fairness * (mentions[:, None] + mentions[None, :]) * change / max(1, len(terms))
-        gradient[:k] += pull.sum(axis=1) @ spread
+        gradient[:k] += np.bincount(spread, pull.sum(axis=1)[term], k)
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
         move = 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
         w, b = w - move[:k], b - move[k]
