@@ -1,8 +1,8 @@
-"""Relational building blocks: projection, renaming, lookup joins with checked broadcasts, previews."""
+"""Relational building blocks: checked broadcasts and previews."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest parent, in rows, that a lookup join will broadcast.  At ~100 bytes a row this keeps a
@@ -10,26 +10,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def project_columns(df: DataFrame, *names: str) -> DataFrame:
-    """Keeps and orders columns."""
-    return df.select(*names)
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Renames columns, e.g. to give a parent's columns a role prefix before a join."""
-    return df.withColumnsRenamed(mapping)
-
-
-def derive_columns(df: DataFrame, mapping: dict[str, Column]) -> DataFrame:
-    """Adds computed columns or replaces existing ones in place."""
-    return df.withColumns(mapping)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """One copy of each distinct row; NULL equals NULL for this purpose."""
-    return df.distinct()
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Marks ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
 
@@ -41,33 +21,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
-def lookup_join(df: DataFrame, parent: DataFrame, on: Column | list, broadcast_rows: int | None = None) -> DataFrame:
-    """Adds a parent's columns to each row: unmatched rows stay, repeated parent keys repeat rows.
-
-    With ``broadcast_rows`` the parent is broadcast when it is proven to have at most that many
-    rows; otherwise Spark picks the join strategy from statistics and runtime sizes.
-    """
-    if broadcast_rows is not None:
-        parent = bounded_broadcast(parent, broadcast_rows)
-    return df.join(parent, on, "left")
-
-
 def preview_rows(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
     """A small preview returned as a frame: the first ``n`` rows by ``order_by`` (repeatable), or any
     ``n`` rows without an order.  Ordering with a limit is a top-k, not a global sort."""
     if order_by:
         return df.orderBy(*order_by).limit(n)
     return df.limit(n)
-
-
-def snowflake_join(fact: DataFrame, parents: list[tuple[DataFrame, Column | list]]) -> DataFrame:
-    """Flattens a table against several parents, each joined left in the order given.
-
-    A parent that is itself a join (a parent of a parent) flattens a two-hop reference; every
-    unmatched row keeps its own columns with the parent's columns NULL.  Catalyst does not
-    reorder outer joins, so the order given is the order executed.
-    """
-    out = fact
-    for parent, on in parents:
-        out = out.join(parent, on, "left")
-    return out

@@ -8,7 +8,8 @@ lake root a fresh folder under the session's shared checkpoint folder is used.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,14 @@ from pyspark.sql import types as T
 from lakeward.operators.relational import bounded_broadcast
 from lakeward.plans.curated import CURATED_INPUTS, DEFAULT_AS_OF, build_curated, build_policies, build_properties
 from lakeward.plans.model import CURATED_ORDER, TABLES
+from lakeward.plans.raw import raw
 from lakeward.session import checkpoint_dir, shared_dir
 from lakeward.sources import fs
 from lakeward.sources.database import FolderSource
 from lakeward.sources.lake import (
-    Snapshot, clustered_write, commit_snapshot, current_snapshot, snapshot_overwrite, write_snapshot,
+    Snapshot, clustered_write, commit_snapshot, snapshot_overwrite, write_snapshot,
 )
+from lakeward.sources.parts import PART, current_parts, key_range, merge_into, read_parts, replace_parts
 
 # Tables copied at the same time by one snapshot job.  Each copy is itself a distributed job;
 # running a few side by side keeps the cluster busy while small tables commit.
@@ -31,14 +34,14 @@ PARALLEL_TABLES = 4
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
 
-# Changed keys of a merge or incremental rebuild are broadcast when at most this many (after a
+# Changed keys of an incremental rebuild are broadcast when at most this many (after a
 # check); more changed keys than that are joined by shuffle instead.
 MERGE_BROADCAST_KEYS = 5_000_000
 
 
-def insurance_source(spark: SparkSession, source_dir: str) -> FolderSource:
-    """The insurance database exported to ``source_dir``: the ten declared tables of its schema."""
-    return FolderSource(spark, source_dir, tables=list(TABLES))
+def insurance_source(spark: SparkSession, source_dir: str, tables: Sequence[str] | None = None) -> FolderSource:
+    """The insurance database exported to ``source_dir``: every table found there, or only those asked for."""
+    return FolderSource(spark, source_dir, tables=tables)
 
 
 def _lake(spark: SparkSession, lake_root: str | None) -> str:
@@ -49,9 +52,9 @@ def _lake(spark: SparkSession, lake_root: str | None) -> str:
 # Source reads
 
 
-def source_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+def source_catalog(spark: SparkSession, source_dir: str, tables: Sequence[str] | None = None) -> DataFrame:
     """The source's tables and their columns in declared order; no table rows are read."""
-    return insurance_source(spark, source_dir).catalog()
+    return insurance_source(spark, source_dir, tables).catalog()
 
 
 def read_person_contacts(spark: SparkSession, source_dir: str,
@@ -102,15 +105,17 @@ def snapshot_tables(source, lake_root: str, layer: str = "bronze", skip_empty: b
         return list(pool.map(copy, names))
 
 
-def bronze_snapshot_all(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def bronze_snapshot_all(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+                        tables: Sequence[str] | None = None) -> DataFrame:
     """Snapshots every source table to the raw layer; returns each table's row count."""
-    snaps = snapshot_tables(insurance_source(spark, source_dir), _lake(spark, lake_root))
+    snaps = snapshot_tables(insurance_source(spark, source_dir, tables), _lake(spark, lake_root))
     return spark.createDataFrame([(s.table, s.rows) for s in snaps], COUNTS_SCHEMA)
 
 
-def snapshot_skip_empty(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def snapshot_skip_empty(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+                        tables: Sequence[str] | None = None) -> DataFrame:
     """Like the raw snapshot, but an empty source table is not written and keeps any earlier snapshot."""
-    snaps = snapshot_tables(insurance_source(spark, source_dir), _lake(spark, lake_root), skip_empty=True)
+    snaps = snapshot_tables(insurance_source(spark, source_dir, tables), _lake(spark, lake_root), skip_empty=True)
     return spark.createDataFrame([(s.table, s.rows, s.written) for s in snaps],
                                  "table_name string, row_count bigint, written boolean")
 
@@ -174,14 +179,14 @@ def _next_run(spark: SparkSession, runs: str) -> str:
 
 
 def daily_lake_refresh(spark: SparkSession, source_dir: str, lake_root: str | None = None,
-                       run_id: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+                       run_id: str | None = None, as_of=DEFAULT_AS_OF, tables: Sequence[str] | None = None) -> DataFrame:
     """The daily run: snapshot every source table, then rebuild the curated tables from exactly
     those snapshots.
 
     Progress is recorded per table under ``<lake_root>/_runs/<run_id>/``; started again after a stop,
     even past midnight, the run skips completed tables (leaving them untouched) and resumes with the
     rest.  After a finished run the next call is a new run, on the same day too.  A ``run_id`` names
-    the run to start or resume instead.  Returns ``(layer, table_name, row_count)`` for all eighteen tables.
+    the run to start or resume instead.  Returns ``(layer, table_name, row_count)`` for all tables of both layers.
     """
     root = _lake(spark, lake_root)
     runs = fs.join(root, "_runs")
@@ -200,7 +205,7 @@ def daily_lake_refresh(spark: SparkSession, source_dir: str, lake_root: str | No
                 out[name[len(layer) + 2:]] = (path, int(rows))
         return out
 
-    source = insurance_source(spark, source_dir)
+    source = insurance_source(spark, source_dir, tables)
     names = sorted({r[0] for r in source.catalog().select("table_name").distinct().collect()})
     have = recorded("bronze")
     snapshot_tables(source, root, "bronze", tables=[n for n in names if n not in have], on_done=mark("bronze"))
@@ -264,66 +269,6 @@ def read_persons_in_state(spark: SparkSession, path: str, estado: str | None) ->
 # Merges and incremental rebuilds
 
 
-def merge_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Target rows whose key is not in the batch, plus the batch (one row per key): insert new keys,
-    replace existing ones.  Rows with a NULL key in the batch are ignored.
-
-    Among distinct batch rows sharing a key, the one ordered first by its other columns wins, so
-    the result does not depend on arrival order.  The batch's keys are broadcast when a check
-    proves them few, so the (usually much larger) target is filtered where it lies, unshuffled.
-    """
-    b = batch.where(F.col(key).isNotNull())
-    best = F.min(F.struct(*[F.col(c) for c in b.columns if c != key])).alias("_best")
-    b = b.groupBy(key).agg(best).select(key, "_best.*")
-    keys = bounded_broadcast(b.select(key), MERGE_BROADCAST_KEYS)
-    kept = target.join(keys, key, "left_anti")
-    return kept.unionByName(b)
-
-
-# Width of the key ranges a merge target is split into.  A merge rewrites only the ranges its batch
-# touches; serial ids rise over time, so new rows land in the newest ranges.
-MERGE_RANGE_WIDTH = 1 << 20
-# Up to this many touched ranges are named explicitly, so the target scan reads only their folders.
-MERGE_PRUNE_RANGES = 100_000
-
-
-def merge_into(spark: SparkSession, batch: DataFrame, target_path: str, key: str,
-               range_width: int = MERGE_RANGE_WIDTH) -> DataFrame:
-    """Merges ``batch`` into the table at ``target_path`` by ``key``, in place, and returns the table.
-
-    The table is split into folders by ranges of ``range_width`` keys.  Only the ranges holding a
-    batch key are read, merged (new keys inserted, existing keys replaced, other rows kept) and
-    written back with dynamic partition overwrite; every other folder stays untouched.  Rows are
-    range-partitioned on (range, key) before writing, so each task fills a contiguous slice of
-    folders instead of scattering small files over all of them.  The merged
-    ranges are checkpointed before they replace the old folders, and Spark swaps the folders only
-    once every task has succeeded, so a failed merge leaves the target as it was.
-    """
-    checkpoint_dir(spark)
-    part = "_key_range"
-    rows = batch.where(F.col(key).isNotNull())
-    best = F.min(F.struct(*[F.col(c) for c in rows.columns if c != key])).alias("_best")
-    b = rows.groupBy(key).agg(best).select(key, "_best.*").select(*rows.columns)
-    b = b.withColumn(part, F.floor(F.col(key) / F.lit(range_width)).cast("bigint"))
-    schema = b.schema
-    tasks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if not fs.exists(spark, target_path):
-        b.repartitionByRange(tasks, part, key).write.mode("errorifexists").partitionBy(part).parquet(target_path)
-    else:
-        target = spark.read.schema(schema).parquet(target_path)
-        touched = b.select(part).distinct()
-        if touched.limit(MERGE_PRUNE_RANGES + 1).count() <= MERGE_PRUNE_RANGES:
-            ranges = [r[0] for r in touched.collect()]
-            existing = target.where(F.col(part).isin(ranges))
-        else:
-            existing = target.join(touched, part, "left_semi")
-        keys = bounded_broadcast(b.select(key), MERGE_BROADCAST_KEYS)
-        merged = existing.join(keys, key, "left_anti").unionByName(b).checkpoint(eager=True)
-        (merged.repartitionByRange(tasks, part, key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part).parquet(target_path))
-    return spark.read.schema(schema).parquet(target_path).drop(part)
-
-
 def upsert_policies(spark: SparkSession, batch: DataFrame, target_path: str) -> DataFrame:
     """Merges raw policy rows, curated on the way, into the curated policy table keyed by id.
 
@@ -334,7 +279,7 @@ def upsert_policies(spark: SparkSession, batch: DataFrame, target_path: str) ->
 
 def upsert_curated_policies(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Merges the raw policy table, as an incoming batch, into the curated policy table
-    (``<lake_root>/merged/apolice``, split by id ranges) and returns the table after the merge."""
+    (``<lake_root>/merged/apolice``, in parts by id range) and returns the table after the merge."""
     target = fs.join(_lake(spark, lake_root), "merged", "apolice")
     return upsert_policies(spark, insurance_source(spark, source_dir).read("apolice"), target)
 
@@ -346,14 +291,13 @@ def _fingerprints(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("h"))
 
 
-def _changed_keys(spark: SparkSession, new: DataFrame, old_path: str | None, key: str) -> DataFrame:
-    """Keys whose rows differ between the previous run's fingerprints and the current input."""
-    cur = _fingerprints(new, key)
-    if old_path is None:
-        return cur.select(key)
-    old = spark.read.parquet(old_path)
-    j = cur.alias("c").join(old.alias("o"), key, "full")
-    return j.where(~(F.col("c.n").eqNullSafe(F.col("o.n")) & F.col("c.h").eqNullSafe(F.col("o.h")))).select(key)
+def _changed_keys(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
+    """Keys whose fingerprints differ between two runs, or that only one of them has."""
+    same = F.col("c.n").eqNullSafe(F.col("o.n")) & F.col("c.h").eqNullSafe(F.col("o.h"))
+    return new.alias("c").join(old.alias("o"), key, "full").where(~same).select(key)
+
+
+PROPERTY_INPUTS = {"imovel": "id_imovel", "cliente": "id_cliente", "pessoa": "id_pessoa", "seguradora": "id_seguradora"}
 
 
 def incremental_property_refresh(spark: SparkSession, source_dir: str, lake_root: str | None = None,
@@ -361,40 +305,117 @@ def incremental_property_refresh(spark: SparkSession, source_dir: str, lake_root
     """Keeps the curated property table current by rebuilding only properties whose own, owner,
     person or insurer rows changed since the previous run.
 
-    Each run stores per-key fingerprints of what it read (``state/<table>``); the next run compares
-    them with its input to find changed keys, maps changed customers, persons and insurers to
-    their properties, rebuilds those properties and keeps every other curated row as it was.
-    Vanished properties drop out.  The result always equals a full rebuild on the current input.
+    The table lies in parts by range of property ids (``<lake_root>/keyed/imovel``).  Each run fingerprints
+    its inputs once, compares them with what the last run saw, maps changed customers, persons and insurers to
+    their properties, and writes only the parts that hold such properties; vanished ones drop out.  The new
+    parts and the fingerprints that they were built from become current in one step, so a run that stops leaves
+    both as they were.  A run with unchanged inputs writes nothing.
     """
-    root = _lake(spark, lake_root)
-    src = inputs or {n: insurance_source(spark, source_dir).read(n) for n in ("imovel", "cliente", "pessoa", "seguradora")}
-    keys = {"imovel": "id_imovel", "cliente": "id_cliente", "pessoa": "id_pessoa", "seguradora": "id_seguradora"}
-    prev_table = current_snapshot(spark, root, "silver", "imovel_incremental")
-    changed = {t: _changed_keys(spark, src[t], current_snapshot(spark, root, "state", t) if prev_table else None, k)
-               for t, k in keys.items()}
-    if prev_table is None:
-        result = build_properties(src["imovel"], src["cliente"], src["pessoa"], src["seguradora"])
+    path = fs.join(_lake(spark, lake_root), "keyed", "imovel")
+    src = inputs or {n: insurance_source(spark, source_dir).read(n) for n in PROPERTY_INPUTS}
+    before = current_parts(spark, path)
+    seen = fs.join(path, f"seen-{uuid.uuid4().hex[:12]}")
+    for table, key in PROPERTY_INPUTS.items():
+        _fingerprints(src[table], key).write.parquet(fs.join(seen, table))
+    memory = {"seen": seen.rsplit("/", 1)[-1]}
+    rebuilt = build_properties(*(src[t] for t in PROPERTY_INPUTS))
+    if before is None:
+        replace_parts(rebuilt.withColumn(PART, key_range("id_imovel")), path, [], "id_imovel", memory)
+        return read_parts(spark, path)
+
+    changed = {t: _changed_keys(spark.read.parquet(fs.join(seen, t)), spark.read.parquet(fs.join(path, before.memory["seen"], t)), k)
+               for t, k in PROPERTY_INPUTS.items()}
+    links = (src["imovel"].select("id_imovel", "id_cliente", "id_seguradora")
+             .unionByName(read_parts(spark, path).select("id_imovel", F.col("imovel_id_cliente").alias("id_cliente"),
+                                                         F.col("imovel_id_seguradora").alias("id_seguradora"))))
+    via_person = src["cliente"].select("id_cliente", "id_pessoa").join(changed["pessoa"], "id_pessoa").select("id_cliente")
+    dirty_clients = changed["cliente"].unionByName(via_person).distinct()
+    checkpoint_dir(spark)
+    dirty = (changed["imovel"]
+             .unionByName(links.join(dirty_clients, "id_cliente").select("id_imovel"))
+             .unionByName(links.join(changed["seguradora"], "id_seguradora").select("id_imovel"))
+             .distinct().withColumn(PART, key_range("id_imovel")).checkpoint(eager=True))
+    touched = [r[0] for r in dirty.select(PART).distinct().collect()]
+    if touched:
+        ids = bounded_broadcast(dirty.select("id_imovel"), MERGE_BROADCAST_KEYS)
+        new = build_properties(src["imovel"].join(ids, "id_imovel", "left_semi"), *(src[t] for t in list(PROPERTY_INPUTS)[1:]))
+        kept = read_parts(spark, path, touched).join(ids, "id_imovel", "left_anti")
+        replace_parts(kept.unionByName(new).withColumn(PART, key_range("id_imovel")), path, touched, "id_imovel", memory)
+    elif any(not c.isEmpty() for c in changed.values()):
+        replace_parts(rebuilt.limit(0).withColumn(PART, key_range("id_imovel")), path, [], "id_imovel", memory)
     else:
-        imv = src["imovel"].select("id_imovel", "id_cliente", "id_seguradora")
-        cli = src["cliente"].select("id_cliente", "id_pessoa")
-        old_links = spark.read.parquet(prev_table).select(
-            "id_imovel", F.col("imovel_id_cliente").alias("id_cliente"), F.col("imovel_id_seguradora").alias("id_seguradora"))
-        links = imv.unionByName(old_links)
-        via_person = cli.join(changed["pessoa"], "id_pessoa").select("id_cliente")
-        dirty_clients = changed["cliente"].unionByName(via_person).distinct()
-        dirty = (changed["imovel"]
-                 .unionByName(links.join(dirty_clients, "id_cliente").select("id_imovel"))
-                 .unionByName(links.join(changed["seguradora"], "id_seguradora").select("id_imovel"))
-                 .distinct())
-        dirty = bounded_broadcast(dirty.checkpoint(eager=True), MERGE_BROADCAST_KEYS)
-        rebuilt = build_properties(src["imovel"].join(dirty, "id_imovel", "left_semi"), src["cliente"], src["pessoa"],
-                                   src["seguradora"])
-        kept = spark.read.parquet(prev_table).join(dirty, "id_imovel", "left_anti")
-        result = kept.unionByName(rebuilt)
-    snap = snapshot_overwrite(result, root, "silver", "imovel_incremental")
-    for t, k in keys.items():
-        snapshot_overwrite(_fingerprints(src[t], k), root, "state", t)
-    return spark.read.parquet(snap.path)
+        fs.delete_own(spark, seen)
+    return read_parts(spark, path)
+
+
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Distinct rows that only one of two snapshots has, with ``_old`` and ``_new`` telling which.
+
+    Both snapshots are grouped by whole rows together, so each row moves once.
+    """
+    columns = new.columns
+    both = (old.select(*columns, F.lit(True).alias("_old"), F.lit(False).alias("_new"))
+            .unionAll(new.select(*columns, F.lit(False), F.lit(True))))
+    return both.groupBy(*columns).agg(F.bool_or("_old").alias("_old"), F.bool_or("_new").alias("_new")).where("_old <> _new")
+
+
+def person_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What changed in the persons' table since the snapshot before (``pessoa_anterior``), by person id."""
+    return change_capture(raw(spark, source_dir, "pessoa_anterior"), raw(spark, source_dir, "pessoa"), "id_pessoa")
+
+
+def take_in_snapshot(snapshot: DataFrame, path: str, key: str, day: _dt.date) -> DataFrame:
+    """Updates the history at ``path`` with a table's snapshot of ``day`` and returns the history.
+
+    Every version of a row has the days it was valid: ``valid_from``, the day of its first snapshot, and ``valid_to``,
+    that of the first later one with another row for its key, or none (NULL while current).  Repeated rows count once.
+    Current versions lie in parts by range of keys, and versions that a day ends in a part of that day, which is
+    never written again.  So a snapshot costs what it changes, and an unchanged one writes nothing.  Snapshots
+    are taken in by rising day.
+    """
+    spark = snapshot.sparkSession
+    before = current_parts(spark, path)
+    if before is not None and before.memory["day"] >= day.isoformat():
+        same = row_changes(_valid_on(read_parts(spark, path), day).select(*snapshot.columns), snapshot).isEmpty()
+        if same:
+            return read_parts(spark, path)
+        raise ValueError(f"the history already holds changes of {before.memory['day']}, so {day} comes too late")
+    opened = {"valid_from": F.lit(day), "valid_to": F.lit(None).cast("date")}
+    if before is None:
+        versions = snapshot.distinct().withColumns(opened).withColumn(PART, key_range(key))
+        replace_parts(versions, path, [], key, {"day": day.isoformat()})
+        return read_parts(spark, path)
+
+    current = read_parts(spark, path, [p for p in before.folders if not p.startswith("until-")])
+    checkpoint_dir(spark)
+    changes = row_changes(current.select(*snapshot.columns), snapshot).withColumn(PART, key_range(key)).checkpoint(eager=True)
+    touched = [r[0] for r in changes.select(PART).distinct().collect()]
+    if not touched:
+        return read_parts(spark, path)
+    columns = snapshot.columns
+    ended = changes.where("_old").select(*[F.col(c).alias(f"_{c}") for c in columns], F.lit(True).alias("_ended"))
+    same_row = F.lit(True)
+    for c in columns:
+        same_row = same_row & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    kept = (read_parts(spark, path, touched).join(ended, same_row, "left")
+            .withColumn("valid_to", F.when(F.col("_ended"), F.lit(day)))
+            .withColumn(PART, F.when(F.col("_ended"), F.lit(f"until-{day}")).otherwise(key_range(key))))
+    new = changes.where("_new").select(*columns, PART).withColumns(opened)
+    kept = kept.select(*columns, "valid_from", "valid_to", PART)
+    replace_parts(kept.unionByName(new), path, touched, key, {"day": day.isoformat()})
+    return read_parts(spark, path)
+
+
+def _valid_on(history: DataFrame, day: _dt.date) -> DataFrame:
+    return history.where((F.col("valid_from") <= F.lit(day)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(day))))
+
+
+def person_version_history(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+                           days: tuple[_dt.date, _dt.date] = (_dt.date(2025, 12, 30), _dt.date(2025, 12, 31))) -> DataFrame:
+    """Every version of each person with the days it was valid, from two successive daily snapshots."""
+    path = fs.join(_lake(spark, lake_root), "history", "pessoa")
+    take_in_snapshot(raw(spark, source_dir, "pessoa_anterior"), path, "id_pessoa", days[0])
+    return take_in_snapshot(raw(spark, source_dir, "pessoa"), path, "id_pessoa", days[1])
 
 
 def change_capture(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -402,13 +423,12 @@ def change_capture(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
     Both snapshots are reduced to distinct rows; rows present in only one of them are paired by
     key.  Returns ``change`` ('insert', 'delete' or 'update'), the key, and the old and new rows as
-    structs (NULL where absent).  Unchanged rows are not reported.  Everything is set differences
-    and one join on the key, so no key's rows are ever gathered in one place.
+    structs (NULL where absent).  Unchanged rows are not reported.
     """
     cols = list(new.columns)
-    o, n = old.select(*cols).distinct(), new.select(*cols).distinct()
-    gone = o.subtract(n).select(F.col(key).alias("_k"), F.struct(*cols).alias("old_row"))
-    came = n.subtract(o).select(F.col(key).alias("_k"), F.struct(*cols).alias("new_row"))
+    rows = row_changes(old, new)
+    gone = rows.where("_old").select(F.col(key).alias("_k"), F.struct(*cols).alias("old_row"))
+    came = rows.where("_new").select(F.col(key).alias("_k"), F.struct(*cols).alias("new_row"))
     j = gone.join(came, gone["_k"].eqNullSafe(came["_k"]), "full")
     change = (F.when(F.col("old_row").isNull(), F.lit("insert")).when(F.col("new_row").isNull(), F.lit("delete"))
               .otherwise(F.lit("update")))

@@ -132,6 +132,12 @@ TABLES: dict[str, Table] = {
     )
 }
 
+# Inputs that are no tables of the source: the persons' snapshot before the current one, and claim closings.
+SUPPLEMENTS: dict[str, Table] = {
+    "pessoa_anterior": Table("pessoa_anterior", TABLES["pessoa"].columns, keys=(("id_pessoa",),)),
+    "encerramento": Table("encerramento", (("id_sinistro", "bigint"), ("data_encerramento", "date")), keys=(("id_sinistro",),)),
+}
+
 # Declared references, in the order the source declares them.
 REFERENCES: tuple[Reference, ...] = (
     Reference("cliente", ("id_pessoa",), "pessoa", ("id_pessoa",)),

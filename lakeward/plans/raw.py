@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.plans.model import TABLES
+from lakeward.plans.model import SUPPLEMENTS, TABLES
 from lakeward.sources.database import FolderSource
 
 
 def raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """The declared columns of the raw table ``table`` of the source folder ``source_dir``."""
-    return FolderSource(spark, source_dir).read(table, columns=TABLES[table].column_names)
+    declared = TABLES | SUPPLEMENTS
+    return FolderSource(spark, source_dir, declared=declared).read(table, columns=declared[table].column_names)
 
 
 def raw_distinct(spark: SparkSession, source_dir: str, table: str, columns: list[str] | None = None) -> DataFrame:
@@ -23,7 +24,7 @@ def raw_distinct(spark: SparkSession, source_dir: str, table: str, columns: list
     """
     df = raw(spark, source_dir, table)
     if columns:
-        missing = [k for k in TABLES[table].keys[0] if k not in columns]
+        missing = [k for k in (TABLES | SUPPLEMENTS)[table].keys[0] if k not in columns]
         if missing:
             raise ValueError(f"columns of {table} must include its key; missing {missing}")
         df = df.select(*columns)

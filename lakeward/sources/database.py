@@ -13,6 +13,8 @@ and ``append(table, df)``.  The jobs take either.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,12 +40,13 @@ class FolderSource:
 
     suffix = ".parquet"
 
-    def __init__(self, spark: SparkSession, root: str, tables: list[str] | None = None,
+    def __init__(self, spark: SparkSession, root: str, tables: Sequence[str] | None = None,
                  declared: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._only = tables
         self.declared = TABLES if declared is None else declared
+        self._schemas: dict[str, T.StructType] = {}
 
     def tables(self) -> list[str]:
         """Source tables found in the folder (only those asked for, when a list was given)."""
@@ -57,9 +60,11 @@ class FolderSource:
         return f"{self.root}/{table}{self.suffix}"
 
     def schema(self, table: str) -> T.StructType:
-        """Columns as the table's files hold them, those nobody declared included."""
-        found = self.spark.read.parquet(self.path(table)).schema
-        return _typed(found, self.declared[table].schema) if table in self.declared else found
+        """Columns as the table's files hold them, those nobody declared included; files are opened once."""
+        if table not in self._schemas:
+            found = self.spark.read.parquet(self.path(table)).schema
+            self._schemas[table] = _typed(found, self.declared[table].schema) if table in self.declared else found
+        return self._schemas[table]
 
     def catalog(self) -> DataFrame:
         """``(table_name, column_name, ordinal)`` in the order of the files; no table rows are read."""

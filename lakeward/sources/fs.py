@@ -39,9 +39,22 @@ def list_dir(spark: SparkSession, p: str) -> list[tuple[str, bool, int]]:
     return sorted(out)
 
 
+#: File systems whose rename replaces a file in one step.  Elsewhere (object stores) an overwriting put does.
+_RENAMING = ("file", "hdfs", "viewfs", "webhdfs", "abfs", "abfss")
+
+
 def write_text(spark: SparkSession, p: str, text: str) -> None:
-    """Writes a small text file atomically: a temporary sibling renamed over the target."""
+    """Writes a small text file in one step: readers find the old content or the new, whole.
+
+    Where renaming replaces files, a temporary sibling is renamed over the target.  Object stores show a file
+    only once it has been put whole, so there it is put in place directly.
+    """
     jvm = _jvm(spark)
+    if _fs(spark, p).getUri().getScheme() not in _RENAMING:
+        out = _fs(spark, p).create(_path(spark, p), True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+        return
     tmp = f"{p}.{uuid.uuid4().hex}.tmp"
     fs = _fs(spark, tmp)
     out = fs.create(_path(spark, tmp), True)

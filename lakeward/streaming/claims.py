@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from lakeward.functions import non_negative, round_sum
 from lakeward.plans.curated import build_claims
-from lakeward.plans.jobs import merge_into
 from lakeward.plans.model import TABLES
 from lakeward.session import checkpoint_dir, shared_dir
 from lakeward.sources import fs
+from lakeward.sources.parts import current_parts, merge_into, read_parts
 from lakeward.streaming.files import arriving, run_until_caught_up
 
 
@@ -99,14 +99,14 @@ def stream_claim_daily_totals(spark: SparkSession, source_dir: str, lake_root: s
     """Streams the claim files of ``source_dir`` into per-day totals and returns them."""
     root = lake_root or shared_dir(spark, "lake")
     path = claim_daily_totals(spark, source_dir, root, "sinistro.parquet")
-    if not fs.exists(spark, path):
+    if current_parts(spark, path) is None:
         return spark.createDataFrame([], "day date, claims bigint, total_prejuizo decimal(38,2)")
     return read_daily_totals(spark, path)
 
 
 def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
     """The per-day claim totals table: ``day, claims, total_prejuizo``."""
-    return spark.read.parquet(path).select("day", "claims", "total_prejuizo")
+    return read_parts(spark, path).select("day", "claims", "total_prejuizo")
 
 
 # Reference SQL (DuckDB dialect): the day totals once every claim file has been processed.

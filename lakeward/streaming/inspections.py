@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.plans.jobs import merge_into
 from lakeward.session import shared_dir
 from lakeward.sources import fs
+from lakeward.sources.parts import current_parts, merge_into, read_parts
 from lakeward.streaming.files import arriving, default_state_partitions, run_until_caught_up
 
 _COLUMNS = "id_imovel bigint, id_vistoria bigint, data_vistoria date, descricao string"
@@ -40,6 +40,6 @@ def stream_latest_inspection_upsert(spark: SparkSession, source_dir: str, lake_r
     """Streams the inspection files of ``source_dir`` into the keyed latest-inspection table."""
     root = lake_root or shared_dir(spark, "lake")
     path = latest_inspection_upsert(spark, source_dir, root, "vistoria.parquet")
-    if not fs.exists(spark, path):
+    if current_parts(spark, path) is None:
         return spark.createDataFrame([], _COLUMNS)
-    return spark.read.schema(_COLUMNS + ", _key_range bigint").parquet(path).drop("_key_range")
+    return read_parts(spark, path)

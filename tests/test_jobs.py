@@ -13,6 +13,7 @@ from conftest import rows_of_df
 from lakeward.plans import curated, jobs
 from lakeward.plans.model import TABLES
 from lakeward.sources.database import FolderSource
+from lakeward.sources.parts import read_parts
 from lakeward.sources.lake import current_snapshot, file_manifest, lake_scan, snapshot_overwrite
 
 
@@ -37,9 +38,9 @@ def test_skip_empty_leaves_previous_snapshot(spark, lake):
 
 
 def test_bronze_copies_whole_tables_and_reruns_identically(spark, sf001, lake):
-    first = sorted(jobs.bronze_snapshot_all(spark, sf001, lake).collect())
+    first = sorted(jobs.bronze_snapshot_all(spark, sf001, lake, tables=TABLES).collect())
     snaps1 = {t: rows_of_df(lake_scan(spark, lake, "bronze", t)) for t in TABLES}
-    second = sorted(jobs.bronze_snapshot_all(spark, sf001, lake).collect())
+    second = sorted(jobs.bronze_snapshot_all(spark, sf001, lake, tables=TABLES).collect())
     assert first == second and len(first) == 10
     for t in TABLES:
         assert rows_of_df(lake_scan(spark, lake, "bronze", t)) == snaps1[t] == rows_of_df(FolderSource(spark, sf001).read(t))
@@ -51,10 +52,10 @@ def test_empty_source_table_gets_typed_snapshot_with_all_null_column(spark, tmp_
     schema = TABLES["historico"].schema
     spark.createDataFrame([], schema).write.parquet(f"{src}/historico.parquet")
     spark.createDataFrame([(1, None, None, None)], TABLES["vistoria"].schema).write.parquet(f"{src}/vistoria.parquet")
-    out = {r.table_name: r.row_count for r in jobs.bronze_snapshot_all(spark, src, lake).collect()}
+    out = {r.table_name: r.row_count for r in jobs.bronze_snapshot_all(spark, src, lake, tables=TABLES).collect()}
     assert out["historico"] == 0 and out["vistoria"] == 1
     assert lake_scan(spark, lake, "bronze", "vistoria").schema["data_vistoria"].dataType.simpleString() == "date"
-    skipped = {r.table_name: r.written for r in jobs.snapshot_skip_empty(spark, src, lake).collect()}
+    skipped = {r.table_name: r.written for r in jobs.snapshot_skip_empty(spark, src, lake, tables=TABLES).collect()}
     assert skipped["historico"] is False and skipped["vistoria"] is True
 
 
@@ -68,14 +69,14 @@ def test_daily_refresh_resumes_after_a_stop(spark, sf001, lake, monkeypatch):
 
     monkeypatch.setattr(jobs, "build_curated", stop_at_brokers)
     with pytest.raises(RuntimeError):
-        jobs.daily_lake_refresh(spark, sf001, lake, run_id="day1")
+        jobs.daily_lake_refresh(spark, sf001, lake, run_id="day1", tables=TABLES)
     done_before = {t: current_snapshot(spark, lake, "silver", t) for t in ("apolice", "cliente")}
     bronze_before = current_snapshot(spark, lake, "bronze", "pessoa")
     monkeypatch.setattr(jobs, "build_curated", real)
-    resumed = sorted(jobs.daily_lake_refresh(spark, sf001, lake, run_id="day1").collect())
+    resumed = sorted(jobs.daily_lake_refresh(spark, sf001, lake, run_id="day1", tables=TABLES).collect())
     assert {t: current_snapshot(spark, lake, "silver", t) for t in done_before} == done_before
     assert current_snapshot(spark, lake, "bronze", "pessoa") == bronze_before
-    fresh = sorted(jobs.daily_lake_refresh(spark, sf001, lake + "-fresh", run_id="day1").collect())
+    fresh = sorted(jobs.daily_lake_refresh(spark, sf001, lake + "-fresh", run_id="day1", tables=TABLES).collect())
     assert resumed == fresh and len(resumed) == 18
 
 
@@ -85,7 +86,7 @@ def test_each_daily_run_reads_the_source_anew_unless_the_last_one_stopped(spark,
         spark.read.parquet(f"{sf001}/{t}.parquet").write.parquet(f"{src}/{t}.parquet")
 
     def history_rows():
-        rows = jobs.daily_lake_refresh(spark, src, lake).collect()
+        rows = jobs.daily_lake_refresh(spark, src, lake, tables=TABLES).collect()
         return next(r.row_count for r in rows if (r.layer, r.table_name) == ("bronze", "historico"))
 
     def add_history():
@@ -129,7 +130,7 @@ def test_source_reads_are_pushed_into_the_scan(spark, sf001):
 
 
 def test_catalog_lists_declared_columns_in_order(spark, sf001):
-    cat = jobs.source_catalog(spark, sf001)
+    cat = jobs.source_catalog(spark, sf001, tables=TABLES)
     assert cat.count() == 65
     apolice = [r.column_name for r in cat.where("table_name = 'apolice'").orderBy("ordinal").collect()]
     assert apolice == TABLES["apolice"].column_names
@@ -170,7 +171,7 @@ def test_append_stores_values_exactly(spark, tmp_path):
 def test_upsert_is_idempotent(spark, sf001, lake):
     first = rows_of_df(jobs.upsert_curated_policies(spark, sf001, lake))
     again = rows_of_df(jobs.upsert_curated_policies(spark, sf001, lake))
-    assert first == rows_of_df(spark.read.parquet(os.path.join(lake, "merged", "apolice")).drop("_key_range"))
+    assert first == rows_of_df(read_parts(spark, os.path.join(lake, "merged", "apolice")))
     assert first == again and max(first.values()) == 1
 
 
@@ -236,22 +237,6 @@ def test_seed_roundtrip_keeps_declared_types(spark, lake):
     assert sorted(back.collect(), key=lambda r: r.ID_CLIENTE) == [tuple(r) for r in rows]
 
 
-def test_merge_rewrites_only_touched_key_ranges(spark, tmp_path):
-    from lakeward.plans.jobs import merge_by_key, merge_into
-
-    path = str(tmp_path / "target")
-    first = spark.createDataFrame([(k, f"v{k}") for k in range(0, 30)], "k long, v string")
-    merge_into(spark, first, path, "k", range_width=10)
-    files = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("_key_range=")}
-    batch = spark.createDataFrame([(12, "new"), (12, "new"), (15, "x"), (40, "y"), (None, "z")], "k long, v string")
-    got = rows_of_df(merge_into(spark, batch, path, "k", range_width=10))
-    assert got == rows_of_df(merge_by_key(first, batch, "k"))
-    after = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("_key_range=")}
-    assert after["_key_range=0"] == files["_key_range=0"] and after["_key_range=2"] == files["_key_range=2"]
-    assert after["_key_range=1"] != files["_key_range=1"] and "_key_range=4" in after
-    assert rows_of_df(merge_into(spark, batch, path, "k", range_width=10)) == got
-
-
 def test_silver_rerun_gives_identical_tables(spark, sf001, lake):
     jobs.silver_refresh_all(spark, sf001, lake)
     first = {t: rows_of_df(lake_scan(spark, lake, "silver", t)) for t in ("apolice", "cliente", "imovel")}

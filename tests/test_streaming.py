@@ -9,6 +9,7 @@ from decimal import Decimal
 from conftest import rows_of_df
 from lakeward.plans.curated import build_claims
 from lakeward.plans.model import TABLES
+from lakeward.sources.parts import read_parts
 from lakeward.streaming.claims import claim_daily_totals, claims_to_silver, read_daily_totals
 from lakeward.streaming.history import history_to_bronze
 from lakeward.streaming.inspections import latest_inspection_upsert
@@ -68,7 +69,7 @@ def test_late_old_inspection_never_replaces_newer(spark, tmp_path):
     _drop(spark, landing, "vistoria", "2", [(3, 9, dt.date(2023, 1, 1), "old, late"), (4, 8, dt.date(2024, 1, 1), "tie"),
                                            (5, None, dt.date(2024, 1, 1), "no property")])
     path = latest_inspection_upsert(spark, landing, lake)
-    got = {r.id_imovel: (r.id_vistoria, r.descricao) for r in spark.read.parquet(path).collect()}
+    got = {r.id_imovel: (r.id_vistoria, r.descricao) for r in read_parts(spark, path).collect()}
     assert got == {9: (1, "new"), 8: (4, "tie")}
 
 
