@@ -24,7 +24,7 @@ from lakeward.session import checkpoint_dir, shared_dir
 from lakeward.sources import fs
 from lakeward.sources.database import FolderSource
 from lakeward.sources.lake import (
-    Snapshot, clustered_write, commit_snapshot, snapshot_overwrite, write_snapshot,
+    Snapshot, clustered_write, commit_snapshot, interleaved_write, snapshot_overwrite, write_snapshot,
 )
 from lakeward.sources.parts import PART, current_parts, key_range, merge_into, read_parts, replace_parts
 
@@ -241,6 +241,17 @@ def cluster_policies_by_start(spark: SparkSession, source_dir: str, lake_root: s
                                          ("inicio_mes", T.IntegerType()))).parquet(path).select(*apolice.columns)
 
 
+def cluster_policies_for_all_lookups(spark: SparkSession, source_dir: str, lake_root: str | None = None, tasks: int | None = None) -> DataFrame:
+    """Writes the policy table once (``<lake_root>/clustered/apolice_all``) so that lookups by property, by broker, by start
+    and by end date each skip most files, and returns it read back."""
+    apolice = insurance_source(spark, source_dir).read("apolice")
+    path = fs.join(_lake(spark, lake_root), "clustered", "apolice_all")
+    # Brokers in order of insurer, then person: one number for the pair.
+    broker = F.col("id_corretor_seguradora").cast("decimal(38,0)") * (1 << 40) + F.pmod(F.coalesce("id_corretor_pessoa", F.lit(0)), F.lit(1 << 40))
+    interleaved_write(apolice, path, {"property": F.col("id_imovel"), "broker": broker, "start": F.unix_date("data_inicio"), "end": F.unix_date("data_fim")}, tasks)
+    return spark.read.schema(apolice.schema).parquet(path)
+
+
 def read_policies_started_in(spark: SparkSession, path: str, year: int, month: int) -> DataFrame:
     """Policies started in one month from the clustered layout; only that month's folder is read."""
     schema = _with_parts(TABLES["apolice"].schema, ("inicio_ano", T.IntegerType()), ("inicio_mes", T.IntegerType()))
@@ -447,6 +458,8 @@ APPEND_ROWS_TO_SOURCE_SQL = "SELECT id_historico, id_imovel, data_atualizacao, d
 
 CLUSTER_POLICIES_BY_START_SQL = "SELECT * FROM apolice"
 
+CLUSTER_POLICIES_FOR_ALL_LOOKUPS_SQL = CLUSTER_POLICIES_BY_START_SQL
+
 CLUSTER_PERSONS_BY_STATE_SQL = "SELECT * FROM pessoa"
 
 UPSERT_CURATED_POLICIES_SQL = """

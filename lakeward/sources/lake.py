@@ -13,7 +13,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.sources import fs
@@ -113,6 +113,32 @@ def clustered_write(df: DataFrame, path: str, partition_by: list[str], sort_by:
      .partitionBy(*partition_by).save(path))
 
 
+#: Bits of each column that go into the interleaved order: 16 levels.
+_LEVEL_BITS = 4
+
+
+def interleaved_write(df: DataFrame, path: str, columns: dict[str, Column], tasks: int | None = None, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
+    """Writes ``df`` once, laid out so that a lookup by any one of several columns skips most files.
+
+    ``columns`` maps names to numbers or dates to look up by.  Each is cut into 16 levels with about as many rows; rows are
+    ordered by the levels' interleaved bits, the highest of all columns first, and every file holds a stretch of that
+    order.  So each file has a narrow range of every column, and its minimum and maximum rule it out.
+    """
+    spark = df.sparkSession
+    numbered = df.withColumns({f"_{name}": value.cast("long") for name, value in columns.items()})
+    cuts = numbered.agg(*[F.percentile_approx(f"_{name}", [i / 16 for i in range(1, 16)], 10_000).alias(name) for name in columns]).first()
+    order = F.lit(0).cast("long")
+    levels = [sum(((F.col(f"_{name}") >= F.lit(cut)).cast("int") for cut in sorted(set(cuts[name] or []))), F.lit(0)) for name in columns]
+    levels = [F.coalesce(level, F.lit(0)) for level in levels]
+    for bit in reversed(range(_LEVEL_BITS)):
+        for level in levels:
+            order = order * 2 + F.shiftright(level, bit).bitwiseAND(F.lit(1))
+    n = tasks or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keys = ["_order", *[f"_{name}" for name in columns]]
+    laid_out = numbered.withColumn("_order", order).repartitionByRange(n, *keys).sortWithinPartitions(*keys).select(*df.columns)
+    laid_out.write.mode("errorifexists").option("maxRecordsPerFile", str(max_rows_per_file)).parquet(path)
+
+
 def file_manifest(spark: SparkSession, directory: str) -> DataFrame:
     """Lists the data files of a folder, sorted by path: ``path`` and ``length`` in bytes.
 

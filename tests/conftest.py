@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import pytest
 
-from lakeward.plans.model import TABLES
+from lakeward.plans.model import SUPPLEMENTS, TABLES
 from lakeward.session import local_session
 
 
@@ -51,7 +51,7 @@ def duck(source_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in TABLES:
+    for name in TABLES | SUPPLEMENTS:
         path = os.path.join(source_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

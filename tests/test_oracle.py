@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, duck
-from lakeward.plans import checks, curated, identity, jobs, reports, temporal
+from lakeward.plans import checks, claims, curated, identity, jobs, reports, temporal
 from lakeward.streaming import claims as stream_claims
 from lakeward.streaming import history as stream_history
 from lakeward.streaming import inspections as stream_inspections
 
 CASES = [
+    (claims.claim_frequency_by_year, claims.CLAIM_FREQUENCY_BY_YEAR_SQL),
+    (claims.claim_reserve_by_month, claims.CLAIM_RESERVE_BY_MONTH_SQL),
     (curated.curate_policies, curated.CURATED_POLICIES_SQL),
     (curated.curate_claims, curated.CURATED_CLAIMS_SQL),
     (curated.curate_furnishings, curated.CURATED_FURNISHINGS_SQL),
