@@ -125,7 +125,10 @@ def prefix(tokens: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``token``, ``id``, ``size``, ``shared`` and ``place`` (in the prefix) for every prefix token of every document."""
+    """``token``, ``id`` and ``packed`` for every prefix token of every document.
+
+    There are many such rows and most are soon dropped, so what else they say is one number: see ``_unpacked``.
+    """
     known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,13 +147,17 @@ def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataF
             times = [len(p) for p, _ in found]
             place = np.arange(sum(times)) - np.repeat(np.cumsum([0, *times[:-1]]), times)
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            columns = [
-                np.concatenate([p for p, _ in found]).view(np.int64), np.repeat(ids, times),
-                np.repeat(sizes, times).astype(np.int32), np.repeat([n for _, n in found], times).astype(np.int32), place.astype(np.int32),
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "id", "size", "shared", "place"])
+            packed = (np.repeat(sizes, times).astype(np.int64) << 34) | (place << 4) | np.repeat(np.array([n for _, n in found], np.int64), times)
+            columns = [np.concatenate([p for p, _ in found]).view(np.int64), np.repeat(ids, times), packed]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "id", "packed"])
+
+    return docs.mapInArrow(run, "token bigint, id bigint, packed bigint")
 
-    return docs.mapInArrow(run, "token bigint, id bigint, size int, shared int, place int")
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    """The set's ``size``, the tokens that must be ``shared`` (under 16) and the token's ``place`` in the prefix."""
+    parts = {"size": "packed >> 34", "shared": "packed & 15", "place": "(packed >> 4) & 1073741823"}
+    return rows.withColumns({name: F.expr(part).cast("int") for name, part in parts.items()}).drop("packed")
 
 
 def set_sketch(tokens: np.ndarray) -> bytes:
@@ -267,14 +274,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     # Copies share all their tokens, so they leave only after the counting: texts stay where they are.
     of_token = Window.partitionBy("token")
-    shared = settled(
+    shared = settled(_unpacked(
         _prefixes(docs, _frequent_shingles(docs))
         .withColumns({"first": F.min("id").over(of_token), "last": F.max("id").over(of_token), "members": F.count("*").over(of_token)})
         .filter("first < last")
         .drop("last")
         .join(sets.select("first"), F.col("id") == sets["first"], "left_semi")
         .drop("first")
-    )
+    ))
     # Copies of one text often resemble it more than each other.  That text has the most company in its
     # tokens, so each token is led by such a document, and each document is compared with the leader
     # it has most tokens in common with.  The exact step below compares what this leaves apart.

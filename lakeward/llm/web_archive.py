@@ -17,7 +17,7 @@ import uuid
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -46,7 +46,7 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One WARC record; a revisit has headers only and names the record with its payload."""
     revisit = refers_to is not None
     body = b"" if revisit else _HTTP + payload
@@ -71,7 +71,7 @@ def read_record(record: bytes) -> dict:
     """The fields of one record; the digest of a payload that is there is computed again."""
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line)
-    number = {k: int(v.rpartition(":")[2].rstrip(">")) for k, v in fields.items() if v.startswith("<urn:page:")}
+    number = {k: None if v == "<urn:page:None>" else int(v.rpartition(":")[2].rstrip(">")) for k, v in fields.items() if v.startswith("<urn:page:")}
     kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
     payload = None
     if kind == "response":
@@ -93,22 +93,35 @@ def write_archives(pages: DataFrame, root: str, key: str = "page_id", url: str =
     """Write every page as a WARC record under ``root``; returns the index files with their first and last keys.
 
     Of pages with equal payloads the one with the largest key is a response, the others revisit it.
-    Null pages have an empty payload.  Files have fresh names, so a task that runs twice harms
+    Null pages have an empty payload, and pages without a key are responses.  Files have fresh names, so a task that runs twice harms
     nothing: only files in the returned table count.
     """
     surt = F.udf(capture_key, "string", useArrow=True)
     rows = pages.select(F.col(key).cast("long").alias("id"), F.col(url).alias("url"), F.coalesce(F.col(page), F.lit("")).alias("html"))
-    digests = rows.select("id", F.sha1("html").alias("digest"))
+    digests = settled(rows.select("id", surt("url").alias("surt"), F.sha1("html").alias("digest")))
     full = digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    revisits = digests.join(full, "digest").filter("id < refers_to").select("id", "refers_to").distinct()
+    revisits = digests.join(full, "digest").filter("id < refers_to").distinct()
+    # Pages move once, into the archive's order.  What a page revisits comes as a small row just before it.
     ordered = (
-        rows.join(revisits, "id", "left").withColumn("surt", surt("url"))
-        .repartitionByRange("surt", "id").sortWithinPartitions("surt", "id")
-        .select("surt", "id", "url", "html", "refers_to")
+        rows.select(surt("url").alias("surt"), "id", "url", "html", F.lit(None).cast("string").alias("digest"), F.lit(None).cast("long").alias("refers_to"))
+        .unionAll(revisits.select("surt", "id", F.lit(None), F.lit(None), "digest", "refers_to"))
+        .repartitionByRange("surt", "id").sortWithinPartitions("surt", "id", F.col("digest").desc_nulls_last())
     )
 
+    def with_references(rows: Iterator[tuple]) -> Iterator[tuple]:
+        """Pages with what they revisit, from rows that say so and then the pages of the same place."""
+        place, known = None, {}
+        for surt, page_id, url, html, digest, refers_to in (tuple(x.as_py() for x in row) for row in rows):
+            if (surt, page_id) != place:
+                place, known = (surt, page_id), {}
+            if digest:
+                known[digest] = refers_to
+            else:
+                payload = html.encode("utf-8", "surrogatepass")
+                yield surt, page_id, url, payload, known.get(hashlib.sha1(payload).hexdigest()) if known else None
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        rows = with_references(row for batch in batches for row in zip(*batch.columns, strict=True))
         first = next(rows, None)
         if first is None:
             return
@@ -128,9 +141,8 @@ def write_archives(pages: DataFrame, root: str, key: str = "page_id", url: str =
                 lines.clear()
 
             last = ""
-            for row in (r for rs in ([first], rows) for r in rs):
-                surt, page_id, url, page, refers_to = (x.as_py() for x in row)
-                record = gzip.compress(_record(page_id, url, page.encode("utf-8", "surrogatepass"), refers_to), 1, mtime=0)
+            for surt, page_id, url, payload, refers_to in chain([first], rows):
+                record = gzip.compress(_record(page_id, url, payload, refers_to), 1, mtime=0)
                 lines.append(json.dumps([surt, archive.tell(), len(record)]))
                 archive.write(record)
                 last = surt
@@ -193,7 +205,7 @@ def look_up(files: DataFrame, root: str, urls: DataFrame, with_payload: bool = F
     wanted = (
         urls.toDF("url").withColumn("surt", F.udf(capture_key, "string", useArrow=True)("url"))
         .withColumn("file", F.explode(F.udf(holders, "array<string>", useArrow=True)("url")))
-        .select("file", "surt").distinct().repartition("file").sortWithinPartitions("file", "surt")
+        .select("file", "surt").distinct().repartition(max(1, len(names)), "file").sortWithinPartitions("file", "surt")
     )
     fields = _FIELDS + (", payload binary" if with_payload else "")
     columns = [f.split()[0] for f in fields.split(", ")]

@@ -208,3 +208,12 @@ def test_archive_round_trip(spark, tmp_path):
     got = {r["page_id"]: r for r in look_up(files, f"file://{root}", pages.select("url"), with_payload=True).collect()}
     assert {k: r["refers_to"] for k, r in got.items()} == {1: 2, 2: None, 3: 5, 4: None, 5: None}
     assert bytes(got[4]["payload"]).decode() == rows[3][2] and got[1]["payload_bytes"] == 4
+
+
+def test_archive_keeps_pages_without_or_with_repeated_keys(spark, tmp_path):
+    rows = [(None, "http://a/", "same"), (1, "http://a/", "same"), (1, "http://a/", "other"), (2, "http://a/", "same"), (2, "http://a/", "same"), (3, "http://b/", "other")]
+    pages, root = spark.createDataFrame(rows, "page_id long, url string, html string"), f"file://{tmp_path}/archive"
+    got = look_up(write_archives(pages, root), root, pages.select("url"), with_payload=True).collect()
+    assert sorted((r["page_id"] or 0, r["refers_to"] or 0, bytes(r["payload"] or b"").decode()) for r in got) == [
+        (0, 0, "same"), (1, 2, ""), (1, 3, ""), (2, 0, "same"), (2, 0, "same"), (3, 0, "other")]
+    assert look_up(write_archives(pages.limit(0), root), root, pages.select("url")).count() == 0
