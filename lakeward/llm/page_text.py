@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import accumulate
@@ -24,8 +25,8 @@ from lakeward.llm.links import perhaps_among, settled
 MIN_PAGES = 5  # different pages on which a host's template part recurs at least, however many the host has
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^<>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -33,6 +34,7 @@ _WORDS = re.compile(r"[a-z]+")
 
 _TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre dt dd figcaption address li td th tr caption".split())
 _BOXES = frozenset("html body main article section div nav aside header footer form ul ol dl table tbody thead tfoot figure details fieldset menu dialog".split())
+_LISTS = frozenset("ul ol dl table tbody thead tfoot".split())
 _VOID = frozenset("hr".split())
 _NEVER = frozenset("nav aside footer form menu dialog button select head".split())
 _BESIDE = _NEVER - {"form"} | {"header"}  # never a frame around the article, unless it is marked in them
@@ -63,6 +65,7 @@ def parse(page: str) -> tuple[list[str], list[_Element]]:
     blocks: list[str] = []
     elements: list[_Element] = []
     open_ = [_Element("", False, 0)]
+    tags: Counter[str] = Counter()  # of the open elements
     pending: list[str] = []
 
     def flush() -> None:
@@ -75,6 +78,7 @@ def parse(page: str) -> tuple[list[str], list[_Element]]:
     def close() -> None:
         flush()
         element = open_.pop()
+        tags[element.tag] -= 1
         element.last = len(blocks)
         element.digest = xxhash.xxh64_intdigest("\0".join([element.tag, *element.parts]).encode("utf-8", "replace"))
         open_[-1].parts.append(format(element.digest, "x"))
@@ -94,14 +98,14 @@ def parse(page: str) -> tuple[list[str], list[_Element]]:
             continue
         flush()
         if token[2]:
-            if any(e.tag == tag for e in open_):
+            if tags[tag]:
                 while open_[-1].tag != tag:
                     close()
                 close()
             continue
         if open_[-1].tag == "p" or open_[-1].tag == tag and tag in ("li", "td", "th", "tr", "dt", "dd"):
             close()
-        inside = any(e.tag in ("article", "main") for e in open_)
+        inside = tags["article"] + tags["main"] > 0
         names: set[str] = set()
         for m in _NAMES.finditer(token[4]):
             value = (m[2] or m[3] or m[4] or "").lower()
@@ -110,6 +114,7 @@ def parse(page: str) -> tuple[list[str], list[_Element]]:
             elif m[1].lower() != "id":
                 names.update(value.split())
         marked = bool(names & _MARKS) and tag not in _HOLDERS
+        tags[tag] += 1
         open_.append(_Element(tag, marked or tag in _NEVER or tag == "header" and not inside, len(blocks)))
     pending.append(page[at:])
     while len(open_) > 1:
@@ -123,14 +128,20 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
 
     A dropped element takes along what it holds, unless it is a frame around the article: it has the
     marked article in it, or is a form or box with most of the text.
-    ``template`` holds hashes of subtrees that the site repeats.  Paragraphs within the article stay
-    even if other pages have them too: an article may quote what others say.  So does a subtree that
-    holds most of the article.
+    ``template`` holds hashes of subtrees that the site repeats.  Paragraphs, lists and tables within the article
+    stay even if other pages have them too: an article may quote what others say.  So does a subtree that
+    holds most of the article.  Where the page marks no article, it runs from the first to the last block that is its
+    own, and a paragraph, heading, list or table in between stays as well.
     """
     blocks, elements = parse(page or "")
     kept, removable = _article(blocks, elements)
-    for e in removable:
-        if e.digest in template:
+    repeated = [e for e in removable if e.digest in template]
+    own = kept.copy()
+    for e in repeated:
+        own[e.first : e.last] = [False] * (e.last - e.first)
+    first, last = (own.index(True), len(own) - own[::-1].index(True)) if True in own else (len(own), 0)
+    for e in repeated:
+        if not (e.tag in _TEXT | _LISTS and first <= e.first < last):
             kept[e.first : e.last] = [False] * (e.last - e.first)
     return _joined(blocks, kept)
 
@@ -186,10 +197,11 @@ def _article(blocks: list[str], elements: list[_Element]) -> tuple[list[bool], l
     for at, e in enumerate(elements):
         if e.dropped and not frames(at, e):
             kept[e.first : e.last] = [False] * (e.last - e.first)
+    some = [0, *accumulate(kept)]
     removable = [
         e for e in elements
-        if e.tag not in _HOLDERS and True in kept[e.first : e.last]
-        and not (bodies and inside[e.first] and (e.tag in _TEXT or holds_most(e)))
+        if e.tag not in _HOLDERS and some[e.last] > some[e.first]
+        and not (bodies and inside[e.first] and (e.tag in _TEXT | _LISTS or holds_most(e)))
     ]
     return kept, removable
 

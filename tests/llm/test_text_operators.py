@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -181,6 +182,22 @@ def test_copies_of_a_page_are_no_template(spark):
     assert _page_texts(spark, shared) == [f"A long story that many pages tell\nNo {i}" for i in range(6)]
 
 
+def test_shared_headings_and_cells_stay_within_an_article(spark):
+    told = "<h2>Introduction</h2><p>Text {0}</p><table><tr><td>Yes<td>{0}</tr></table><ul><li>Same</ul><h2>Notes</h2><p>More {0}</p>"
+    want = [f"Introduction\nText {i}\nYes\n{i}\nSame\nNotes\nMore {i}" for i in range(6)]
+    marked = [f"<body><div>Site</div><article>{told.format(i)}</article></body>" for i in range(6)]
+    assert _page_texts(spark, marked) == want
+    plain = [f"<body><div>Site</div><h1>Title {i}</h1>{told.format(i)}<p>All rights reserved</p></body>" for i in range(6)]
+    assert _page_texts(spark, plain) == [f"Title {i}\n{text}" for i, text in enumerate(want)]
+
+
+def test_malformed_pages_take_time_in_proportion():
+    begin = time.process_time()
+    for page in ("<b " * 100_000, "<script <!" * 30_000, "<div>" * 20_000 + "x" + "</div>" * 20_000, "<p class=\"a" * 30_000):
+        main_text(page)
+    assert time.process_time() - begin < 10
+
+
 def test_a_section_s_notice_is_template_on_a_large_site_too(spark):
     pages = [f"<body><div>{'Section notice' if i < 6 else f'Other {i}'}</div><p>Text {i}</p></body>" for i in range(100)]
     assert _page_texts(spark, pages)[:7] == [f"Text {i}" for i in range(6)] + ["Other 6\nText 6"]
