@@ -40,8 +40,11 @@ def _first_of_each(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = queries.quality_model(spark, folder, docs)
-    scored = score_quality(docs, model, docs.columns, score="quality_of_text")
-    return with_row_keys(scored.filter(F.col("quality_of_text") >= queries.QUALITY_THRESHOLD).drop("quality_of_text"))
+    score = "score"
+    while score.lower() in (name.lower() for name in docs.columns):
+        score += "_"
+    scored = score_quality(docs, model, docs.columns, score=score)
+    return with_row_keys(scored.filter(F.col(score) >= queries.QUALITY_THRESHOLD).drop(score))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -43,6 +43,20 @@ def clean_amount(c: ColumnOrName, precision: int, scale: int = 2) -> Column:
     return fit_decimal(null_if_negative(c), precision, scale)
 
 
+def exact_difference(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """``a - b`` of two ``decimal(38,18)`` amounts with all 18 places; it must be below 10^19.
+
+    Spark's own subtraction makes room for one more digit in front and drops the last place, so whole and
+    fractional parts are subtracted apart.
+    """
+    def parts(c: Column) -> tuple[Column, Column]:
+        fraction = c % F.lit(1).cast("decimal(1,0)")
+        return (c - fraction).cast("decimal(20,0)"), fraction
+
+    (whole_a, fraction_a), (whole_b, fraction_b) = parts(_col(a)), parts(_col(b))
+    return ((whole_a - whole_b).cast("decimal(19,0)") + (fraction_a - fraction_b).cast("decimal(19,18)")).cast(DecimalType(38, 18))
+
+
 def round_sum(c: ColumnOrName, scale: int = 2, zero_if_null: bool = True) -> Column:
     """Rounds an exact decimal sum at the end to ``decimal(38, scale)``, halves away from zero."""
     r = F.round(_col(c), scale).cast(DecimalType(38, scale))

@@ -65,10 +65,10 @@ def _split(intervals: DataFrame, key: str, start: str, end: str, width: int, max
     return short, (F.broadcast(long_) if n <= LONG_BROADCAST_ROWS else long_)
 
 
-def _by_bucket(df: DataFrame, key: str, dedupe: bool) -> DataFrame:
-    """Optionally removes repeated points, on the (key, bucket) partitioning the join needs anyway, so
-    one shuffle serves both."""
-    return df.repartition(key, "_bucket").distinct() if dedupe else df
+def _distinct_points(df: DataFrame, dedupe: bool) -> DataFrame:
+    """Optionally removes repeated points.  They are dealt by whole rows for it, and by key and bucket for the join after
+    it, with nothing in between: only so can adaptive execution split a key that holds many points."""
+    return df.distinct() if dedupe else df
 
 
 def range_join(points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str,
@@ -79,8 +79,8 @@ def range_join(points: DataFrame, intervals: DataFrame, key: str, at: str, start
     nothing.  Column names of the two sides must not clash apart from ``key``.  With ``dedupe``
     both sides are first reduced to distinct rows.
     """
-    p = _by_bucket(points.where(F.col(key).isNotNull() & F.col(at).isNotNull())
-                   .withColumn("_bucket", day_bucket(F.col(at), width)), key, dedupe)
+    p = _distinct_points(points.where(F.col(key).isNotNull() & F.col(at).isNotNull())
+                         .withColumn("_bucket", day_bucket(F.col(at), width)), dedupe)
     short, long_ = _split(intervals, key, start, end, width, max_buckets, dedupe)
     cover = (F.col(start) <= F.col(at)) & (F.col(at) <= F.col(end))
     near = p.join(short, [key, "_bucket"]).where(cover).drop("_bucket")
@@ -94,8 +94,8 @@ def range_anti_join(points: DataFrame, intervals: DataFrame, key: str, at: str,
                     dedupe: bool = False) -> DataFrame:
     """Points with a non-NULL key and date that no interval on the same key covers (distinct points
     with ``dedupe``)."""
-    p = _by_bucket(points.where(F.col(key).isNotNull() & F.col(at).isNotNull())
-                   .withColumn("_bucket", day_bucket(F.col(at), width)), key, dedupe)
+    p = _distinct_points(points.where(F.col(key).isNotNull() & F.col(at).isNotNull())
+                         .withColumn("_bucket", day_bucket(F.col(at), width)), dedupe)
     short, long_ = _split(intervals, key, start, end, width, max_buckets, dedupe)
     s = short.select(F.col(key).alias("_ik"), F.col("_bucket").alias("_ib"), F.col(start).alias("_is"), F.col(end).alias("_ie"))
     p = p.join(s, (p[key] == s["_ik"]) & (p["_bucket"] == s["_ib"]) & (s["_is"] <= p[at]) & (p[at] <= s["_ie"]), "left_anti")

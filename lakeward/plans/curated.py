@@ -204,8 +204,13 @@ def properties_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def preview_properties(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
-    """The ``n`` curated property rows with the smallest property ids, returned, never printed."""
-    return preview_rows(properties_view(spark, source_dir), n, order_by=["id_imovel"])
+    """The ``n`` curated property rows with the smallest property ids, returned, never printed.
+
+    Joins keep every property, so those ``n`` are picked before any parent is joined.
+    """
+    first = preview_rows(raw(spark, source_dir, "imovel"), n, order_by=["id_imovel"])
+    parents = (raw(spark, source_dir, name) for name in ("cliente", "pessoa", "seguradora"))
+    return preview_rows(build_properties(first, *parents), n, order_by=["id_imovel"])
 
 
 # Reference SQL (DuckDB dialect, raw tables as views) stating what each curated table holds.

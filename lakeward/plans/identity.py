@@ -28,12 +28,14 @@ def match_persons_by_tax_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """People registered under several ids with the same tax-id digits.
 
     Only 11-digit values that are not one repeated digit count.  Groups are sized with an
-    aggregate and joined back, so a large group is counted without gathering it in one task.
+    aggregate and joined back; few tax ids are shared, so their sizes are repeated for each of 16 shares
+    of the people, and a tax id that very many use is spread over as many tasks.
     """
-    keys = _tax_keys(raw(spark, source_dir, "pessoa"))
+    keys = _tax_keys(raw(spark, source_dir, "pessoa")).withColumn("share", F.pmod("id_pessoa", F.lit(16)))
     sizes = (keys.groupBy("cpf_digits").agg(F.count(F.lit(1)).alias("group_size"))
-             .where(F.col("group_size") >= 2))
-    return keys.join(sizes, "cpf_digits").select("cpf_digits", "id_pessoa", "group_size")
+             .where(F.col("group_size") >= 2)
+             .withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(15).cast("long")))))
+    return keys.join(sizes, ["cpf_digits", "share"]).select("cpf_digits", "id_pessoa", "group_size")
 
 
 def person_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:

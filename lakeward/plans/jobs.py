@@ -22,7 +22,7 @@ from lakeward.plans.model import CURATED_ORDER, TABLES
 from lakeward.plans.raw import raw
 from lakeward.session import checkpoint_dir, shared_dir
 from lakeward.sources import fs
-from lakeward.sources.database import FolderSource
+from lakeward.sources.database import FolderSource, JdbcSource
 from lakeward.sources.lake import (
     Snapshot, clustered_write, commit_snapshot, interleaved_write, snapshot_overwrite, write_snapshot,
 )
@@ -39,9 +39,12 @@ COUNTS_SCHEMA = "table_name string, row_count bigint"
 MERGE_BROADCAST_KEYS = 5_000_000
 
 
-def insurance_source(spark: SparkSession, source_dir: str, tables: Sequence[str] | None = None) -> FolderSource:
-    """The insurance database exported to ``source_dir``: every table found there, or only those asked for."""
-    return FolderSource(spark, source_dir, tables=tables)
+def insurance_source(spark: SparkSession, source: str | JdbcSource, tables: Sequence[str] | None = None) -> FolderSource | JdbcSource:
+    """The insurance database, exported to a folder or live: every table found there, or only those asked for."""
+    if isinstance(source, str):
+        return FolderSource(spark, source, tables=tables)
+    source.only = tables
+    return source
 
 
 def _lake(spark: SparkSession, lake_root: str | None) -> str:

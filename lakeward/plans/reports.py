@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeward.functions import non_negative, round_amount, round_sum, strip_whitespace
+from lakeward.functions import exact_difference, non_negative, round_amount, round_sum, strip_whitespace
 from lakeward.operators.relational import bounded_broadcast
 from lakeward.plans.curated import build_policies
 from lakeward.plans.raw import raw, raw_distinct
@@ -67,7 +67,7 @@ def over_insured_policies(spark: SparkSession, source_dir: str) -> DataFrame:
     i = raw_distinct(spark, source_dir, "imovel", ["id_imovel", "valor"]).withColumnRenamed("valor", "valor_imovel")
     j = a.join(i, "id_imovel").where(F.col("valor_cobertura") > F.col("valor_imovel"))
     return j.select("id_apolice", "id_imovel", "valor_cobertura", "valor_imovel",
-                    (F.col("valor_cobertura") - F.col("valor_imovel")).cast("decimal(38,18)").alias("excess"))
+                    exact_difference("valor_cobertura", "valor_imovel").alias("excess"))
 
 
 def insurer_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:

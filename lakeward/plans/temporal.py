@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.functions import exact_difference
 from lakeward.operators.intervals import as_of_latest, ordered_chain, overlapping_pairs, range_anti_join, range_join
 from lakeward.plans.raw import raw, raw_distinct
 
@@ -100,7 +101,7 @@ def policy_cover_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return chain.where(F.col("seq") > 1).select(
         "id_imovel", "id_apolice", F.col("prev_id_apolice").alias("previous_id_apolice"), "valor_cobertura",
         F.col("prev_valor_cobertura").alias("previous_valor_cobertura"),
-        (F.col("valor_cobertura") - F.col("prev_valor_cobertura")).cast("decimal(38,18)").alias("change"))
+        exact_difference("valor_cobertura", "prev_valor_cobertura").alias("change"))
 
 
 def broker_retention(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -115,6 +115,7 @@ class JdbcSource:
         self.options = dict(options)
         self.schema_name = schema
         self.single_transaction = single_transaction
+        self.only: Sequence[str] | None = None
         self.num_partitions = 1 if single_transaction else num_partitions
         self.fetchsize = fetchsize
         self.declared = TABLES if declared is None else declared
@@ -130,13 +131,14 @@ class JdbcSource:
         return self._reader().option("query", sql).load()
 
     def catalog(self) -> DataFrame:
-        """Every relation of the schema (views included) and its columns, in declared order."""
+        """Every relation of the schema (views included), or only those asked for, and its columns, in declared order."""
         sql = ("SELECT lower(table_name) AS table_name, column_name, "
                "CAST(ordinal_position AS INTEGER) AS ordinal FROM information_schema.columns "
                f"WHERE table_schema = '{self.schema_name}'")
-        return self.query(sql).select(
+        found = self.query(sql).select(
             F.col("table_name").cast("string"), F.col("column_name").cast("string"),
             F.col("ordinal").cast("int"))
+        return found if self.only is None else found.where(F.col("table_name").isin(list(self.only)))
 
     def tables(self) -> list[str]:
         return sorted(r[0] for r in self.catalog().select("table_name").distinct().collect())

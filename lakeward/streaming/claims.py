@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from lakeward.functions import non_negative, round_sum
 from lakeward.plans.curated import build_claims
-from lakeward.plans.model import TABLES
 from lakeward.session import checkpoint_dir, shared_dir
 from lakeward.sources import fs
-from lakeward.sources.parts import current_parts, merge_into, read_parts
+from lakeward.sources.parts import PART, current_parts, merge_into, read_parts, replace_parts
 from lakeward.streaming.files import arriving, run_until_caught_up
 
 
@@ -24,10 +23,6 @@ from lakeward.streaming.files import arriving, run_until_caught_up
 DAY_RANGE = 366
 
 
-def _tasks(spark: SparkSession) -> int:
-    return max(1, min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-
-
 def claims_to_silver(spark: SparkSession, landing_dir: str, lake_root: str, pattern: str | None = None) -> str:
     """Curates every arriving claim (negative losses blanked, amounts at decimal(15,2)) and appends it
     to ``<lake_root>/silver_stream/sinistro`` exactly once.  Returns the table path."""
@@ -48,43 +43,27 @@ def claim_daily_totals(spark: SparkSession, landing_dir: str, lake_root: str, pa
     """Maintains ``<lake_root>/streams/claim_daily_totals``: per loss day, distinct claim rows and
     their non-negative losses.  Repeated rows count once, however late they arrive.  Returns its path.
 
-    The rows seen so far live in the lake (``streams/claim_rows_seen``, split by loss month and by
-    micro-batch), not in streaming state, so memory does not grow with the history.  Each
-    micro-batch (1) reads the seen rows of only the months it touches, leaving out its own earlier
-    attempt, (2) keeps its rows not seen before, (3) writes them under its own batch folder,
-    replacing any earlier attempt of the same batch, and (4) recounts just the touched days and
-    merges them into the totals table by day.  A replayed batch therefore rewrites the same rows
-    and totals.
+    The claims seen so far live in the lake (``streams/claims_seen``, id, day and amount in a part for each loss month),
+    not in streaming state, so memory does not grow with the history, nor does the number of folders with that of
+    batches.  Each micro-batch adds its claims to the months that it touches, recounts just its days, and merges them
+    into the totals by day.  A replayed batch finds its claims there and counts the same.
     """
-    checkpoint_dir(spark)
-    seen_path = fs.join(lake_root, "streams", "claim_rows_seen")
+    seen_path = fs.join(lake_root, "streams", "claims_seen")
     totals_path = fs.join(lake_root, "streams", "claim_daily_totals")
-    cols = [f.name for f in TABLES["sinistro"].schema.fields]
-    seen_schema = TABLES["sinistro"].schema.add("_month", "integer").add("_batch", "long")
+    cols = ["id_sinistro", "data_ocorrencia", "valor_prejuizo"]
 
-    def publish(batch: DataFrame, epoch: int) -> None:
+    def publish(batch: DataFrame, _epoch: int) -> None:
         s = batch.sparkSession
-        candidates = (batch.where(F.col("data_ocorrencia").isNotNull()).select(*cols).distinct()
-                      .withColumn("_month", F.date_format("data_ocorrencia", "yyyyMM").cast("int"))
-                      .checkpoint(eager=True))
-        months = [r[0] for r in candidates.select("_month").distinct().collect()]
+        month = F.date_format("data_ocorrencia", "yyyyMM").alias(PART)
+        checkpoint_dir(s)
+        new = batch.where(F.col("data_ocorrencia").isNotNull()).select(*cols, month).distinct().checkpoint(eager=True)
+        months = [r[0] for r in new.select(PART).distinct().collect()]
         if not months:
             return
-        fresh = candidates
-        if fs.exists(s, seen_path):
-            seen = (s.read.schema(seen_schema).parquet(seen_path)
-                    .where(F.col("_month").isin(months) & (F.col("_batch") != epoch)))
-            same = [candidates[c].eqNullSafe(seen[c]) for c in cols]
-            cond = same[0]
-            for c in same[1:]:
-                cond = cond & c
-            fresh = candidates.join(seen, cond, "left_anti")
-        laid_out = fresh.withColumn("_batch", F.lit(epoch).cast("long")).repartitionByRange(_tasks(s), "_month", "id_sinistro")
-        (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_month", "_batch").parquet(seen_path))
-        all_seen = s.read.schema(seen_schema).parquet(seen_path).where(F.col("_month").isin(months))
-        days = all_seen.where(F.col("_batch") == epoch).select("data_ocorrencia").distinct()
-        recount = (all_seen.join(days, "data_ocorrencia", "left_semi").groupBy(F.col("data_ocorrencia").alias("day"))
+        seen = new if current_parts(s, seen_path) is None else read_parts(s, seen_path, months).select(*cols, month).unionAll(new).distinct()
+        replace_parts(seen, seen_path, months, "id_sinistro")
+        days = new.select("data_ocorrencia").distinct()
+        recount = (read_parts(s, seen_path, months).join(days, "data_ocorrencia", "left_semi").groupBy(F.col("data_ocorrencia").alias("day"))
                    .agg(F.count(F.lit(1)).cast("bigint").alias("claims"),
                         round_sum(F.sum(non_negative("valor_prejuizo"))).alias("total_prejuizo"))
                    .withColumn("day_number", F.unix_date("day").cast("long")))

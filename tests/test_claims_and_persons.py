@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, duck, rows_of_df
-from lakeward.plans import claims, identity, jobs
+from lakeward.plans import claims, curated, identity, jobs, profile, reports, temporal
 from lakeward.plans.model import SUPPLEMENTS, TABLES
 from lakeward.plans.raw import raw
 from lakeward.sources.lake import lake_scan
@@ -125,3 +125,37 @@ def test_each_of_four_lookups_skips_most_policy_files(spark, sf01, lake):
         for wanted in [*({c: r[c] for c in columns} for r in some), *([hot] if columns == list(hot) else [])]:
             read = sum(all(c in r and r[c][0] <= v <= r[c][1] for c, v in wanted.items() if v is not None) for r in ranges)
             assert read < len(ranges) / 2, (wanted, read)
+
+
+def test_differences_keep_all_places(spark, tmp_path):
+    house = [(1, "Casa", Decimal(1), Decimal("100.000000000000000001"), *[None] * 9), (2, "Casa", Decimal(1), Decimal("-99999999999.999999999999999999"), *[None] * 9)]
+    covers = [(1, 1, 0, 0, D(2024, 1, 1), None, Decimal("100.000000000000000003")), (2, 2, 0, 0, D(2024, 1, 1), None, Decimal("0.000000000000000002")), (3, 1, 0, 0, D(2025, 1, 1), None, Decimal("99.1"))]
+    folder = _source(spark, tmp_path, imovel=house, apolice=covers)
+    assert {r.id_apolice: r.excess for r in reports.over_insured_policies(spark, folder).collect()} == {1: Decimal("2E-18"), 2: Decimal("100000000000.000000000000000001")}
+    assert [r.change for r in temporal.policy_cover_history(spark, folder).collect()] == [Decimal("-0.900000000000000003")]
+
+
+def test_estimates_stay_within_their_allowed_errors(spark, sf01, odd):
+    for folder in (sf01, odd):
+        con = duck(folder)
+        for r in profile.approx_column_profile(spark, folder).collect():
+            rows, nulls, distinct = con.execute(f"SELECT count(*), count(*) - count({r.column_name}), count(DISTINCT {r.column_name}) FROM {r.table_name}").fetchone()
+            assert (r.rows, r.nulls) == (rows, nulls) and abs(r.approx_distinct - distinct) <= (0.05 * distinct if distinct >= 20 else 1)
+        losses = defaultdict(list)
+        for tipo, loss in con.execute("""SELECT tipo, CAST(valor_prejuizo AS DOUBLE) FROM (SELECT DISTINCT * FROM sinistro) s
+                                         LEFT JOIN (SELECT DISTINCT id_imovel, tipo FROM imovel) USING (id_imovel) WHERE valor_prejuizo >= 0 ORDER BY 2""").fetchall():
+            losses[tipo].append(loss)
+        found = {r.tipo: r for r in profile.approx_claim_quantiles(spark, folder).collect()}
+        assert found.keys() == losses.keys()
+        for tipo, values in losses.items():
+            n = len(values)
+            assert found[tipo].claims == n
+            for q, value in ((0.5, found[tipo].p50), (0.9, found[tipo].p90), (0.99, found[tipo].p99)):
+                assert any(values[i] == value for i in range(n) if abs(i + 1 - -(-n * q // 1)) <= max(1, 0.01 * n))
+
+
+def test_preview_shows_the_first_properties(spark, sf01, odd):
+    for folder in (sf01, odd):
+        whole = [tuple(r) for r in curated.properties_view(spark, folder).orderBy("id_imovel").limit(60).collect()]
+        got = [tuple(r) for r in curated.preview_properties(spark, folder).collect()]
+        assert [r[0] for r in got] == [r[0] for r in whole[:5]] and set(got) <= set(whole)

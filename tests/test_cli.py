@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 
 from lakeward.__main__ import REPORTS, main
+from lakeward.plans import jobs
+from lakeward.plans.model import TABLES
+from lakeward.sources.lake import lake_scan
 
 
 def test_report_is_written_as_parquet(spark, sf001, tmp_path):
@@ -19,3 +22,13 @@ def test_silver_job_writes_the_curated_tables(spark, sf001, tmp_path, capsys):
     assert sorted(os.listdir(os.path.join(lake, "silver"))) == sorted(
         ["apolice", "sinistro", "mobilia", "vistoria", "seguradora", "cliente", "corretor", "imovel"])
     assert "imovel" in capsys.readouterr().out
+
+
+def test_silver_reads_the_raw_layer(spark, sf001, tmp_path, capsys):
+    lake = str(tmp_path / "lake")
+    main(["bronze", "--source", sf001, "--lake", lake, "--tables", *TABLES])
+    main(["silver", "--lake", lake, "--as-of", "2025-12-31"])
+    capsys.readouterr()
+    assert sorted(os.listdir(os.path.join(lake, "bronze"))) == sorted(TABLES)
+    want = {r.table_name: r.row_count for r in jobs.silver_refresh_all(spark, sf001).collect()}
+    assert {t: lake_scan(spark, lake, "silver", t).count() for t in want} == want
