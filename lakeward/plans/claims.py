@@ -7,12 +7,16 @@ ordered step, so a property with a third of all rows is as quick as any other.
 from __future__ import annotations
 
 import datetime as _dt
+import unicodedata
+from decimal import Decimal
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions import non_negative, round_sum
 from lakeward.operators.intervals import range_join
+from lakeward.plans.curated import build_claims
 from lakeward.plans.raw import raw_distinct
 
 LAST_DAY = _dt.date(2025, 12, 31)
@@ -132,6 +136,89 @@ def property_claim_risk(spark: SparkSession, source_dir: str, day: _dt.date = _d
         "id_imovel", "past_claims", F.coalesce("risk", "usual", F.lit(0.5)).alias("risk"))
 
 
+#: Causes of damage and the words that name them in claim texts.
+CAUSES = {"fire": ("incêndio", "curto-circuito"), "water": ("alagamento", "vazamento", "infiltração"), "storm": ("granizo", "vendaval"), "theft": ("furto", "arrombamento")}
+
+
+def _unaccented(text: str) -> str:
+    return "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c))
+
+
+@lru_cache(maxsize=1)
+def _accented() -> tuple[str, str]:
+    """All letters that are an ASCII letter with accents, and those ASCII letters."""
+    letters = [c for c in map(chr, range(0x80, 0x2000)) if len(_unaccented(c)) == 1 and _unaccented(c).isascii()]
+    return "".join(letters), "".join(map(_unaccented, letters))
+
+
+def claim_causes_by_year(spark: SparkSession, source_dir: str, causes: dict[str, tuple[str, ...]] = CAUSES) -> DataFrame:
+    """Claims and losses per cause of damage and year.
+
+    A claim's cause is that of the first whole word in its text that names one, whatever its case, accents and
+    Unicode form; without one it is NULL.
+    """
+    claims = raw_distinct(spark, source_dir, "sinistro").where("data_ocorrencia IS NOT NULL")
+    text = F.lower(F.translate(F.regexp_replace("descricao", r"\p{M}", ""), *_accented()))
+    named = {_unaccented(word).lower(): cause for cause, words in causes.items() for word in words}
+    any_word = "|".join(f"\\Q{word}\\E" for word in sorted(named, key=len, reverse=True))
+    word = F.regexp_extract(text, rf"(?<![\p{{L}}\p{{N}}])({any_word})(?![\p{{L}}\p{{N}}])", 1)
+    cause = F.coalesce(*[F.when(word == w, F.lit(c)) for w, c in named.items()])
+    return (claims.groupBy(cause.alias("cause"), F.year("data_ocorrencia").alias("year"))
+            .agg(F.count("*").alias("claims"), round_sum(F.sum(non_negative("valor_prejuizo"))).alias("total_prejuizo")))
+
+
+def claim_loss_events(spark: SparkSession, source_dir: str, days: int = 3) -> DataFrame:
+    """Claims that struck one city within ``days`` days of each other, as one loss event each.
+
+    In every city, an event begins on the first loss day that no earlier event holds.  That order is found over a
+    city's loss days, whose number the calendar bounds, and claims then find their event by city and day.
+    """
+    def place(column: str) -> Column:
+        return F.upper(F.trim(F.regexp_replace(column, r"(?U)\s+", " ")))
+
+    where = (raw_distinct(spark, source_dir, "imovel", ["id_imovel", "estado", "cidade"])
+             .select("id_imovel", place("estado").alias("estado"), place("cidade").alias("cidade")).where("estado <> '' AND cidade <> ''"))
+    by_day = (raw_distinct(spark, source_dir, "sinistro", ["id_sinistro", "id_imovel", "data_ocorrencia", "valor_prejuizo"]).where("data_ocorrencia IS NOT NULL")
+              .groupBy("id_imovel", F.col("data_ocorrencia").alias("day")).agg(F.count("*").alias("claims"), F.sum(non_negative("valor_prejuizo")).alias("loss"))
+              .join(where, "id_imovel"))
+    loss_days = by_day.groupBy("estado", "cidade").agg(F.array_sort(F.collect_set("day")).alias("days"))
+    begun = F.aggregate("days", F.array().cast("array<date>"), lambda begins, day: F.when(
+        (F.size(begins) == 0) | (F.datediff(day, F.element_at(begins, F.greatest(F.size(begins), F.lit(1)))) >= days), F.concat(begins, F.array(day))).otherwise(begins))
+    events = (loss_days.select("estado", "cidade", F.explode(begun).alias("event"))
+              .select("*", F.explode(F.sequence("event", F.date_add("event", days - 1))).alias("day")))
+    return (by_day.join(events, ["estado", "cidade", "day"]).groupBy("estado", "cidade", "event")
+            .agg(F.max("day").alias("last_day"), F.sum("claims").alias("claims"), F.count_distinct("id_imovel").alias("properties"), round_sum(F.sum("loss")).alias("total_prejuizo"))
+            .withColumnRenamed("event", "first_day"))
+
+
+def claim_ultimate_losses(spark: SparkSession, source_dir: str, last_year: int = 2025) -> DataFrame:
+    """Settled losses per loss year and years since, and how far they will still grow.
+
+    Growth from one lag to the next is what all years known at both had together (the chain ladder).  Spark adds up the
+    claims; only the triangle of loss years and lags, a row for each, is worked out on the driver.
+    """
+    claims = (build_claims(raw_distinct(spark, source_dir, "sinistro")).where(F.col("valor_prejuizo").isNotNull() & (F.year("data_ocorrencia") <= last_year))
+              .select("id_sinistro", F.year("data_ocorrencia").alias("loss_year"), "valor_prejuizo"))
+    closed = raw_distinct(spark, source_dir, "encerramento", ["id_sinistro", "data_encerramento"])
+    lag = F.greatest(F.year("data_encerramento") - F.col("loss_year"), F.when(F.col("data_encerramento").isNotNull(), F.lit(0)))
+    lag = F.when(F.col("data_encerramento").isNotNull() & (F.col("loss_year") + lag <= last_year), lag)
+    sums = claims.join(closed, "id_sinistro", "left").groupBy("loss_year", lag.alias("lag")).agg(F.sum("valor_prejuizo").alias("loss")).collect()
+    years = sorted({r["loss_year"] for r in sums})
+    lags = range(last_year - years[0] + 1) if years else ()
+    new = {(r["loss_year"], r["lag"]): r["loss"] for r in sums}
+    settled, growth = {(y, -1): Decimal(0) for y in years}, {}
+    for k in lags:
+        known = [y for y in years if y + k <= last_year]
+        for y in known:
+            settled[y, k] = settled[y, k - 1] + new.get((y, k), 0)
+        before = sum(settled[y, k - 1] for y in known)
+        growth[k] = float(sum(settled[y, k] for y in known) / before) if before else 1.0
+        for y in set(years) - set(known):
+            settled[y, k] = float(settled[y, k - 1]) * growth[k]
+    rows = [(y, k, float(settled[y, k]), y + k > last_year) for y in years for k in lags]
+    return spark.createDataFrame(rows, "loss_year int, lag int, settled double, projected boolean")
+
+
 # Reference SQL (DuckDB dialect, raw tables as views).
 CLAIM_FREQUENCY_BY_YEAR_SQL = """
 WITH d AS (SELECT DISTINCT id_imovel, unnest(generate_series(data_inicio, least(data_fim, DATE '2025-12-31'), INTERVAL 1 DAY))::DATE AS day
@@ -154,3 +241,14 @@ SELECT month, count(id_sinistro) AS open_claims,
 FROM m LEFT JOIN (SELECT s.*, data_encerramento AS closed FROM s LEFT JOIN e USING (id_sinistro)) o
   ON o.data_ocorrencia <= last_day(month) AND (closed IS NULL OR closed > last_day(month)) GROUP BY month
 """
+
+CLAIM_CAUSES_BY_YEAR_SQL = r"""
+WITH s AS (SELECT DISTINCT * FROM sinistro WHERE data_ocorrencia IS NOT NULL),
+w AS (SELECT *, regexp_extract(lower(strip_accents(descricao)),
+        '(?:^|[^\p{L}\p{N}])(incendio|curto-circuito|alagamento|vazamento|infiltracao|granizo|vendaval|furto|arrombamento)(?:$|[^\p{L}\p{N}])', 1) AS word FROM s)
+SELECT CASE WHEN word IN ('incendio', 'curto-circuito') THEN 'fire' WHEN word IN ('alagamento', 'vazamento', 'infiltracao') THEN 'water'
+            WHEN word IN ('granizo', 'vendaval') THEN 'storm' WHEN word IN ('furto', 'arrombamento') THEN 'theft' END AS cause,
+       CAST(year(data_ocorrencia) AS INTEGER) AS year, count(*) AS claims,
+       CAST(round(coalesce(sum(CASE WHEN valor_prejuizo >= 0 THEN valor_prejuizo END), 0), 2) AS DECIMAL(38,2)) AS total_prejuizo
+FROM w GROUP BY ALL
+"""

@@ -159,3 +159,36 @@ def test_preview_shows_the_first_properties(spark, sf01, odd):
         whole = [tuple(r) for r in curated.properties_view(spark, folder).orderBy("id_imovel").limit(60).collect()]
         got = [tuple(r) for r in curated.preview_properties(spark, folder).collect()]
         assert [r[0] for r in got] == [r[0] for r in whole[:5]] and set(got) <= set(whole)
+
+
+def test_causes_are_whole_words_in_any_spelling(spark, tmp_path):
+    # Made-up claim texts.
+    texts = ["INCENDIO apos furto", "infiltração", "Curto-Circuito.", "xfurto furtos 1granizo", "vendavál, granizo", None, ""]
+    rows = [(i, 1, D(2024, 1, 1), t, Decimal(1)) for i, t in enumerate(texts)]
+    got = {r.cause: r.claims for r in claims.claim_causes_by_year(spark, _source(spark, tmp_path, sinistro=rows)).collect()}
+    assert got == {"fire": 2, "water": 1, "storm": 1, None: 3}
+
+
+def test_every_claim_is_in_one_loss_event(spark, sf01, odd):
+    for folder in (sf01, odd):
+        con, places = duck(folder), defaultdict(list)
+        homes = {i: tuple(" ".join((p or "").split()).upper() for p in parts) for i, *parts in con.execute("SELECT DISTINCT id_imovel, estado, cidade FROM imovel").fetchall()}
+        for _, home, day, loss in con.execute("SELECT DISTINCT id_sinistro, id_imovel, data_ocorrencia, valor_prejuizo FROM sinistro WHERE data_ocorrencia IS NOT NULL ORDER BY 3").fetchall():
+            if all(homes.get(home, ("",))):
+                events = places[homes[home]]
+                if not events or (day - events[-1][0][0]).days >= 3:
+                    events.append([])
+                events[-1].append((day, home, max(loss or 0, Decimal(0))))
+        want = {(*place, e[0][0], e[-1][0], len(e), len({h for _, h, _ in e}), float(round(sum(x for *_, x in e), 1))) for place, events in places.items() for e in events}
+        got = claims.claim_loss_events(spark, folder).collect()
+        assert {(*tuple(r)[:6], float(round(r.total_prejuizo, 1))) for r in got} == want and len(got) == len(want)
+
+
+def test_settled_losses_grow_like_earlier_years(spark, tmp_path):
+    losses = [(1, 1, D(2023, 5, 1), None, Decimal(100)), (2, 1, D(2023, 6, 1), None, Decimal(50)), (3, 1, D(2024, 5, 1), None, Decimal(10)), (4, 1, D(2025, 5, 1), None, Decimal(8)),
+              (5, 1, D(2025, 5, 1), None, Decimal(-8)), (6, 1, D(2026, 5, 1), None, Decimal(8)), (7, 1, D(2024, 7, 1), None, Decimal(5))]
+    closings = [(1, D(2022, 1, 1)), (2, D(2024, 1, 1)), (3, D(2024, 9, 1)), (4, D(2025, 9, 1)), (7, D(2026, 1, 1)), (6, D(2026, 6, 1))]
+    got = {(r.loss_year, r.lag): (r.settled, r.projected) for r in claims.claim_ultimate_losses(spark, _source(spark, tmp_path, sinistro=losses, encerramento=closings)).collect()}
+    growth = 160 / 110
+    assert got == {(2023, 0): (100, False), (2023, 1): (150, False), (2023, 2): (150, False), (2024, 0): (10, False), (2024, 1): (10, False), (2024, 2): (10, True),
+                   (2025, 0): (8, False), (2025, 1): (pytest.approx(8 * growth), True), (2025, 2): (pytest.approx(8 * growth), True)}

@@ -11,6 +11,7 @@ from lakeward.streaming import history as stream_history
 from lakeward.streaming import inspections as stream_inspections
 
 CASES = [
+    (claims.claim_causes_by_year, claims.CLAIM_CAUSES_BY_YEAR_SQL),
     (claims.claim_frequency_by_year, claims.CLAIM_FREQUENCY_BY_YEAR_SQL),
     (claims.claim_reserve_by_month, claims.CLAIM_RESERVE_BY_MONTH_SQL),
     (curated.curate_policies, curated.CURATED_POLICIES_SQL),
