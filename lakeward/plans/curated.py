@@ -64,7 +64,7 @@ def build_insurers(seguradora: DataFrame) -> DataFrame:
     )
 
 
-def _person_profile(keyed: DataFrame, pessoa: DataFrame, key_cols: list[str], as_of) -> DataFrame:
+def person_profile(keyed: DataFrame, pessoa: DataFrame, key_cols: list[str], as_of) -> DataFrame:
     """Joins rows carrying ``person_ref`` to their person and derives the curated person columns.
 
     ``id_pessoa`` comes from the matched person, so it is NULL when the reference is an orphan.
@@ -83,13 +83,13 @@ def _person_profile(keyed: DataFrame, pessoa: DataFrame, key_cols: list[str], as
 def build_customers(cliente: DataFrame, pessoa: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each customer with its person's name, digit-only tax id, contacts, age and address."""
     keyed = cliente.select("id_cliente", F.col("id_pessoa").alias("person_ref"))
-    return _person_profile(keyed, pessoa, ["id_cliente"], as_of)
+    return person_profile(keyed, pessoa, ["id_cliente"], as_of)
 
 
 def build_brokers(corretor: DataFrame, pessoa: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per insurer and broker person with the person's profile; insurers are not joined."""
     keyed = corretor.select("id_seguradora", F.col("id_pessoa").alias("person_ref"))
-    return _person_profile(keyed, pessoa, ["id_seguradora"], as_of)
+    return person_profile(keyed, pessoa, ["id_seguradora"], as_of)
 
 
 def build_properties(imovel: DataFrame, cliente: DataFrame, pessoa: DataFrame, seguradora: DataFrame) -> DataFrame:
