@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.llm.links import settled
 from lakeward.llm.texts import SpanHash, Texts, map_texts, text_blocks
 
 _WINDOW = 32  # bytes that decide on a cut
@@ -90,8 +91,11 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         whole = [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(texts.bounds[:-1], texts.bounds[1:], strict=True)]
         return [pa.array(ids, pa.binary()), pa.array(whole, pa.string())]
 
-    rows = map_texts(docs, text, [key], {"recipe": "binary", "text_sha256": "string"}, recipes).toDF("k", "recipe", "text_sha256")
-    groups = rows.groupBy("recipe").agg(F.min("k").alias("keep_id"), F.count("*").alias("group_size"))
-    return rows.join(groups, "recipe").select(
-        F.col("k").alias(key), "keep_id", "group_size", F.col("k").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+    rows = settled(map_texts(docs, text, [key], {"recipe": "binary", "text_sha256": "string"}, recipes).toDF("k", "recipe", "text_sha256"))
+    # Groups are a table of their own, so that the join below can split a text with very many copies over several tasks.
+    groups = settled(rows.groupBy("recipe").agg(F.min("k").alias("least"), F.count("*").alias("copies")).filter("copies > 1"))
+    keep = F.when(F.col("copies").isNull(), F.col("k")).otherwise(F.col("least"))
+    return rows.join(groups, "recipe", "left").select(
+        F.col("k").alias(key), keep.alias("keep_id"), F.coalesce("copies", F.lit(1).cast("long")).alias("group_size"),
+        F.col("k").eqNullSafe(keep).alias("kept"), "text_sha256",
     )

@@ -302,8 +302,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     marks = rows.groupBy("id").agg(*(F.when(F.count("*") == 1, F.min(m)).alias(m) for m in _MARKS))
     candidates = _candidates(settled(_of_several_parts(placed).join(marks, "id")))
     labels = components(links.unionAll(_similar(candidates, docs)))
-    return (
-        rows.drop(*_MARKS).join(sets, ["n", "s1", "s2"], "left")
-        .join(labels.withColumnRenamed("id", "first"), "first", "left")
-        .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "id").alias("component_id"))
+    # Sets get their labels before rows meet them: rows then move once, and the copies of one text to several tasks.
+    labelled = sets.join(labels, sets["first"] == labels["id"], "left").select("n", "s1", "s2", F.coalesce("component", "first").alias("label"))
+    return rows.drop(*_MARKS).join(labelled, ["n", "s1", "s2"], "left").select(
+        F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("label", "id").alias("component_id")
     )

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeward.llm.links import settled
 from lakeward.llm.stores import read_whole, write_whole
 from lakeward.llm.texts import LOWER, SpanHash, Texts, mix, text_blocks
 from lakeward.session import shared_dir
@@ -210,10 +211,10 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     Returns ``key``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (those in the training
     texts), ``train_tokens``, ``base_score`` (log10 probability by add-one word frequencies alone) and
     ``score`` (by the model).  Words are runs of anything but ASCII white space, in ASCII lower case;
-    null counts as empty.  ``docs`` is read several times and must come in the same order each time, as
-    the files of a table do.
+    null counts as empty.  Blocks of texts are found again by their content, so the texts are written once and then
+    read in the same order each time, whatever order ``docs`` comes in.
     """
-    inner = docs.select(F.col(key).alias("k"), F.coalesce(held_out, F.lit(False)).alias("h"), F.col(text).cast("string").alias("t"))
+    inner = settled(docs.select(F.col(key).alias("k"), F.coalesce(held_out, F.lit(False)).alias("h"), F.col(text).cast("string").alias("t")))
     root = shared_dir(docs.sparkSession, "ngrams")
     total, distinct = _count(inner, root)
     weights = _learn_weights(inner, root, total, distinct)

@@ -2,16 +2,18 @@
 
 Every batch of inserted, deleted and revised documents is reduced to the amounts by which it moves
 the totals, and committed under its own id.  Totals are the sum of the committed batches, so nothing
-is counted again when documents change, and a batch that is applied twice counts once.
+is counted again when documents change, and a batch that is applied twice counts once.  From time to time
+the batches so far are folded into one table of sums, so that totals read few files however many batches came.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.tokens import Tokenizer
@@ -19,6 +21,9 @@ from lakeward.sources import fs
 
 _KEYS = ("source", "lang", "tokenizer")
 
+#: Batches that may lie beside the table of sums before they are folded into it.
+OPEN_BATCHES = 50
+
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, keep: list[str], text: str = "text") -> DataFrame:
     """The ``keep`` columns, ``tokenizer`` (its version) and ``tokens``; null counts as empty."""
@@ -46,23 +51,43 @@ def apply_batch(spark: SparkSession, root: str, batch_id: str, changes: DataFram
     if fs.exists(spark, marker):
         return
     folder = f"moved-{uuid.uuid4().hex}"
-    (
-        changes.groupBy(*_KEYS)
-        .agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
-        .write.parquet(f"{root}/{folder}")
-    )
+    _summed(changes, F.sum("sign"), F.sum(F.col("sign") * F.col("tokens"))).write.parquet(f"{root}/{folder}")
     fs.mkdirs(spark, f"{root}/committed")
     fs.write_text(spark, marker, folder)
+    if len(_state(spark, root)[1]) > OPEN_BATCHES:
+        fold_batches(spark, root)
 
 
-def totals(spark: SparkSession, root: str) -> DataFrame:
-    """``source``, ``lang``, ``tokenizer``, ``documents`` and ``tokens``, without groups that are empty again."""
-    folders = [fs.read_text(spark, f"{root}/committed/{name}") for name, _, _ in fs.list_dir(spark, f"{root}/committed") if name[0] != "."]
+def _summed(rows: DataFrame, documents: Column, tokens: Column) -> DataFrame:
+    return rows.groupBy(*_KEYS).agg(documents.alias("documents"), tokens.alias("tokens"))
+
+
+def _state(spark: SparkSession, root: str) -> tuple[dict, list[str]]:
+    """The table of sums with the batches that it holds, and the committed batches beside it."""
+    sums = json.loads(fs.read_text(spark, f"{root}/sums") or '{"folder": null, "batches": []}')
+    held = set(sums["batches"])
+    return sums, [name for name, _, _ in fs.list_dir(spark, f"{root}/committed") if name[0] != "." and not name.endswith(".tmp") and name not in held]
+
+
+def _sum(spark: SparkSession, root: str, sums: dict, batches: list[str]) -> DataFrame:
+    folders = [fs.read_text(spark, f"{root}/committed/{name}") for name in batches] + [sums["folder"]] * bool(sums["folder"])
     if not folders:
         return spark.createDataFrame([], "source string, lang string, tokenizer string, documents bigint, tokens bigint")
-    return (
-        spark.read.parquet(*(f"{root}/{folder}" for folder in folders))
-        .groupBy(*_KEYS)
-        .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-        .filter("documents <> 0 or tokens <> 0")
-    )
+    rows = _summed(spark.read.parquet(*(f"{root}/{folder}" for folder in folders)), F.sum("documents"), F.sum("tokens"))
+    return rows.filter("documents <> 0 or tokens <> 0")
+
+
+def fold_batches(spark: SparkSession, root: str) -> None:
+    """Replace the table of sums by one that also holds the batches beside it.
+
+    One small file names the table and its batches, so totals stay the same before, during and after.
+    """
+    sums, batches = _state(spark, root)
+    folder = f"sums-{uuid.uuid4().hex}"
+    _sum(spark, root, sums, batches).write.parquet(f"{root}/{folder}")
+    fs.write_text(spark, f"{root}/sums", json.dumps({"folder": folder, "batches": sums["batches"] + batches}))
+
+
+def totals(spark: SparkSession, root: str) -> DataFrame:
+    """``source``, ``lang``, ``tokenizer``, ``documents`` and ``tokens``, without groups that are empty again."""
+    return _sum(spark, root, *_state(spark, root))
