@@ -25,6 +25,10 @@ def exists(spark: SparkSession, p: str) -> bool:
     return bool(_fs(spark, p).exists(_path(spark, p)))
 
 
+def is_dir(spark: SparkSession, p: str) -> bool:
+    return exists(spark, p) and bool(_fs(spark, p).getFileStatus(_path(spark, p)).isDirectory())
+
+
 def mkdirs(spark: SparkSession, p: str) -> None:
     _fs(spark, p).mkdirs(_path(spark, p))
 

@@ -16,7 +16,7 @@ from lakeward.plans.curated import build_claims
 from lakeward.session import checkpoint_dir, shared_dir
 from lakeward.sources import fs
 from lakeward.sources.parts import PART, current_parts, merge_into, read_parts, replace_parts
-from lakeward.streaming.files import arriving, run_until_caught_up
+from lakeward.streaming.files import arriving, run_until_caught_up, table_files
 
 
 # Width, in days, of the folders the totals table is split into for in-place merges: about a year.
@@ -36,7 +36,8 @@ def claims_to_silver(spark: SparkSession, landing_dir: str, lake_root: str, patt
 def stream_claims_to_silver(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Streams the claim files of ``source_dir`` into the curated claim table and returns it."""
     root = lake_root or shared_dir(spark, "lake")
-    return spark.read.parquet(claims_to_silver(spark, source_dir, root, "sinistro.parquet"))
+    landing, names = table_files(spark, source_dir, "sinistro")
+    return spark.read.parquet(claims_to_silver(spark, landing, root, names))
 
 
 def claim_daily_totals(spark: SparkSession, landing_dir: str, lake_root: str, pattern: str | None = None) -> str:
@@ -77,7 +78,8 @@ def claim_daily_totals(spark: SparkSession, landing_dir: str, lake_root: str, pa
 def stream_claim_daily_totals(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Streams the claim files of ``source_dir`` into per-day totals and returns them."""
     root = lake_root or shared_dir(spark, "lake")
-    path = claim_daily_totals(spark, source_dir, root, "sinistro.parquet")
+    landing, names = table_files(spark, source_dir, "sinistro")
+    path = claim_daily_totals(spark, landing, root, names)
     if current_parts(spark, path) is None:
         return spark.createDataFrame([], "day date, claims bigint, total_prejuizo decimal(38,2)")
     return read_daily_totals(spark, path)

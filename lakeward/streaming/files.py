@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakeward.plans.model import TABLES
+from lakeward.sources import fs
 
 
 def arriving(spark: SparkSession, landing_dir: str, table: str, pattern: str | None = None,
@@ -25,6 +26,16 @@ def arriving(spark: SparkSession, landing_dir: str, table: str, pattern: str | N
     return reader.parquet(landing_dir)
 
 
+def table_files(spark: SparkSession, source_dir: str, table: str) -> tuple[str, str]:
+    """The folder in which the files of a source table arrive, and the pattern of their names.
+
+    ``<table>.parquet`` is either one file or, as Spark writes tables, a folder of files with any names.
+    """
+    name = f"{table}.parquet"
+    path = fs.join(source_dir, name)
+    return (path, "*") if fs.is_dir(spark, path) else (source_dir, name)
+
+
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> None:
     """Starts the query, processes everything that has arrived, and stops (``availableNow``).
 

@@ -10,7 +10,9 @@ from conftest import rows_of_df
 from lakeward.plans.curated import build_claims
 from lakeward.plans.model import TABLES
 from lakeward.sources.parts import read_parts
-from lakeward.streaming.claims import claim_daily_totals, claims_to_silver, read_daily_totals
+from lakeward.streaming.claims import (
+    claim_daily_totals, claims_to_silver, read_daily_totals, stream_claim_daily_totals, stream_claims_to_silver,
+)
 from lakeward.streaming.history import history_to_bronze
 from lakeward.streaming.inspections import latest_inspection_upsert
 
@@ -62,6 +64,15 @@ def test_claims_curated_and_totalled_across_restarts(spark, tmp_path):
     assert totals == {d1: (2, Decimal("10.01")), d2: (2, Decimal("2.50"))}
 
 
+def test_claims_of_a_table_in_many_files(spark, tmp_path):
+    source, day = str(tmp_path / "source"), dt.date(2024, 3, 1)
+    rows = [(i, 5, day, "x", Decimal("1.005")) for i in range(20)]
+    table = spark.createDataFrame(rows, TABLES["sinistro"].schema)
+    table.repartition(3).write.parquet(f"{source}/sinistro.parquet")
+    assert rows_of_df(stream_claims_to_silver(spark, source, str(tmp_path / "lake"))) == rows_of_df(build_claims(table))
+    assert rows_of_df(stream_claim_daily_totals(spark, source, str(tmp_path / "lake"))) == Counter([(day, 20, Decimal("20.1"))])
+
+
 def test_late_old_inspection_never_replaces_newer(spark, tmp_path):
     landing, lake = str(tmp_path / "landing"), str(tmp_path / "lake")
     _drop(spark, landing, "vistoria", "1", [(1, 9, dt.date(2024, 5, 1), "new"), (2, 8, dt.date(2024, 1, 1), "b")])
