@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.session import shared_dir
 from lakeward.sources import fs
-from lakeward.streaming.files import arriving, run_until_caught_up
+from lakeward.streaming.files import arriving, run_until_caught_up, table_files
 
 
 def history_to_bronze(spark: SparkSession, landing_dir: str, lake_root: str, pattern: str | None = None) -> str:
@@ -24,7 +24,8 @@ def history_to_bronze(spark: SparkSession, landing_dir: str, lake_root: str, pat
 def stream_history_to_bronze(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Streams the history files of ``source_dir`` into the raw layer and returns the table."""
     root = lake_root or shared_dir(spark, "lake")
-    return spark.read.parquet(history_to_bronze(spark, source_dir, root, "historico.parquet"))
+    landing, names = table_files(spark, source_dir, "historico")
+    return spark.read.parquet(history_to_bronze(spark, landing, root, names))
 
 
 # Reference SQL (DuckDB dialect): once every file has been processed the raw table equals the input.

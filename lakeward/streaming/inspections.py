@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakeward.session import shared_dir
 from lakeward.sources import fs
 from lakeward.sources.parts import current_parts, merge_into, read_parts
-from lakeward.streaming.files import arriving, default_state_partitions, run_until_caught_up
+from lakeward.streaming.files import arriving, default_state_partitions, run_until_caught_up, table_files
 
 _COLUMNS = "id_imovel bigint, id_vistoria bigint, data_vistoria date, descricao string"
 
@@ -39,7 +39,8 @@ def latest_inspection_upsert(spark: SparkSession, landing_dir: str, lake_root: s
 def stream_latest_inspection_upsert(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Streams the inspection files of ``source_dir`` into the keyed latest-inspection table."""
     root = lake_root or shared_dir(spark, "lake")
-    path = latest_inspection_upsert(spark, source_dir, root, "vistoria.parquet")
+    landing, names = table_files(spark, source_dir, "vistoria")
+    path = latest_inspection_upsert(spark, landing, root, names)
     if current_parts(spark, path) is None:
         return spark.createDataFrame([], _COLUMNS)
     return read_parts(spark, path)

@@ -13,8 +13,8 @@ from lakeward.sources.parts import read_parts
 from lakeward.streaming.claims import (
     claim_daily_totals, claims_to_silver, read_daily_totals, stream_claim_daily_totals, stream_claims_to_silver,
 )
-from lakeward.streaming.history import history_to_bronze
-from lakeward.streaming.inspections import latest_inspection_upsert
+from lakeward.streaming.history import history_to_bronze, stream_history_to_bronze
+from lakeward.streaming.inspections import latest_inspection_upsert, stream_latest_inspection_upsert
 
 
 def _drop(spark, landing, table, name, rows):
@@ -73,6 +73,15 @@ def test_claims_of_a_table_in_many_files(spark, tmp_path):
     assert rows_of_df(stream_claim_daily_totals(spark, source, str(tmp_path / "lake"))) == Counter([(day, 20, Decimal("20.1"))])
 
 
+def test_history_and_inspections_of_tables_in_many_files(spark, tmp_path):
+    source, lake = str(tmp_path / "source"), str(tmp_path / "lake")
+    rows = [(i, i % 4, dt.date(2024, 3, 1), "x") for i in range(20)]
+    for table in ("historico", "vistoria"):
+        spark.createDataFrame(rows, TABLES[table].schema).repartition(3).write.parquet(f"{source}/{table}.parquet")
+    assert rows_of_df(stream_history_to_bronze(spark, source, lake)) == Counter(rows)
+    assert {r.id_imovel: r.id_vistoria for r in stream_latest_inspection_upsert(spark, source, lake).collect()} == {0: 16, 1: 17, 2: 18, 3: 19}
+
+
 def test_late_old_inspection_never_replaces_newer(spark, tmp_path):
     landing, lake = str(tmp_path / "landing"), str(tmp_path / "lake")
     _drop(spark, landing, "vistoria", "1", [(1, 9, dt.date(2024, 5, 1), "new"), (2, 8, dt.date(2024, 1, 1), "b")])
