@@ -2,8 +2,8 @@
 
 Row-level rules (required columns, text lengths, property-type labels, numeric types) are
 evaluated together: each table is scanned once and every rule becomes one conditional count of a
-single aggregate.  Key and reference rules need a shuffle each; both aggregate before they join,
-so a key value held by a third of the rows reaches the join as one row.
+single aggregate.  Key and reference rules need a shuffle each; both are aggregations, so a key
+value held by a third of the rows is shuffled as one row per task.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.operators.relational import bounded_broadcast
-
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
@@ -103,38 +101,37 @@ def duplicate_keys(df: DataFrame, table: str, key: list[str]) -> DataFrame:
 
 
 def orphan_references(child: DataFrame, child_table: str, child_cols: list[str],
-                      parent: DataFrame, parent_cols: list[str], broadcast_rows: int | None = None) -> DataFrame:
+                      parent: DataFrame, parent_cols: list[str]) -> DataFrame:
     """Child key values matching no parent row: ``(child_table, fk_columns, fk_value, child_rows)``.
 
-    Child rows are counted per key value first, then anti-joined to the distinct parent keys, so a
-    value shared by many child rows meets the parent as a single row.  A composite value is an
-    orphan unless one parent row holds all parts together.  Child rows with a NULL part are
-    ignored.
+    A composite value is an orphan unless one parent row holds all parts together.  Child rows with
+    a NULL part are ignored.
     """
-    return orphan_references_sharing_parent([(child, child_table, child_cols)], parent, parent_cols, broadcast_rows)
+    return orphan_references_sharing_parent([(child, child_table, child_cols)], parent, parent_cols)
 
 
 def orphan_references_sharing_parent(children: list[tuple[DataFrame, str, list[str]]], parent: DataFrame,
-                                     parent_cols: list[str], broadcast_rows: int | None = None) -> DataFrame:
-    """Orphans of several references to the same parent key, checked with a single anti-join.
+                                     parent_cols: list[str]) -> DataFrame:
+    """Orphans of several references to the same parent key, found with a single aggregation.
 
-    ``children`` holds ``(child_df, child_table, child_cols)``; each child's key counts are tagged
-    with its table and columns and unioned, so the parent's distinct keys are read and shuffled
-    once however many tables refer to them.  Output as ``orphan_references``.
+    ``children`` holds ``(child_df, child_table, child_cols)``.  Parent and child rows are counted
+    together per key value, so each task holds one small row per value however many tables refer to
+    it, and a value shared by many rows is summed up before it is shuffled.  Output as
+    ``orphan_references``.
     """
     keys = [f"_k{i}" for i in range(len(parent_cols))]
-    counted = None
-    for child, table, cols in children:
-        part = (child.where(_all_present(cols)).selectExpr(*[f"`{c}` AS {k}" for c, k in zip(cols, keys)])
-                .groupBy(*keys).count()
-                .selectExpr(f"{_quote(table)} AS child_table", f"{_quote(','.join(cols))} AS fk_columns", *keys,
-                            "`count` AS child_rows"))
-        counted = part if counted is None else counted.unionByName(part)
-    parent_keys = parent.selectExpr(*[f"`{p}` AS {k}" for p, k in zip(parent_cols, keys)]).distinct()
-    if broadcast_rows is not None:
-        parent_keys = bounded_broadcast(parent_keys, broadcast_rows)
-    missing = counted.join(parent_keys, keys, "left_anti")
-    return missing.selectExpr("child_table", "fk_columns", f"{_key_text(keys)} AS fk_value", "child_rows")
+
+    def held(df: DataFrame, cols: list[str], reference: str) -> DataFrame:
+        return df.where(_all_present(cols)).selectExpr(*[f"`{c}` AS {k}" for c, k in zip(cols, keys)], f"{reference} AS _ref")
+
+    rows = held(parent, parent_cols, "-1")
+    for i, (child, _, cols) in enumerate(children):
+        rows = rows.unionByName(held(child, cols, str(i)))
+    orphans = rows.groupBy(*keys).agg(F.expr("bool_or(_ref = -1) AS _known"),
+                                      *[F.expr(f"count_if(_ref = {i}) AS _n{i}") for i in range(len(children))]).where("NOT _known")
+    entries = ", ".join(f"named_struct('child_table', {_quote(table)}, 'fk_columns', {_quote(','.join(cols))}, "
+                        f"'fk_value', {_key_text(keys)}, 'child_rows', _n{i})" for i, (_, table, cols) in enumerate(children))
+    return orphans.selectExpr(f"inline(array({entries}))").where("child_rows > 0")
 
 
 def domain_violations(df: DataFrame, key: list[str], column: str, labels: tuple[str, ...]) -> DataFrame:

@@ -25,9 +25,6 @@ from lakeward.sources.lake import snapshot_overwrite
 # Tables loaded at the same time by the typed load; each load is itself a distributed job.
 PARALLEL_TABLES = 4
 
-# Parents at most this many rows are broadcast into reference checks (after a size check).
-PARENT_BROADCAST_ROWS = 1_000_000
-
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -76,16 +73,14 @@ def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _orphans_by_parent(tables: RawTables) -> DataFrame:
-    """Orphans of every declared reference, one anti-join per referenced parent key."""
+    """Orphans of every declared reference, one aggregation per referenced parent key."""
     groups: dict[tuple, list] = {}
     for ref in REFERENCES:
         groups.setdefault((ref.parent, ref.parent_columns), []).append(ref)
     frames = []
     for (parent, parent_cols), refs in groups.items():
         children = [(tables[r.child], r.child, list(r.child_columns)) for r in refs]
-        frames.append(orphan_references_sharing_parent(
-            children, tables[parent], list(parent_cols),
-            broadcast_rows=PARENT_BROADCAST_ROWS if parent == "seguradora" else None))
+        frames.append(orphan_references_sharing_parent(children, tables[parent], list(parent_cols)))
     return _union(frames)
 
 

@@ -10,7 +10,9 @@ from decimal import Decimal
 from lakeward.operators.graph import connected_components
 from lakeward.operators.intervals import as_of_latest, ordered_chain, overlapping_pairs, range_anti_join, range_join
 from lakeward.operators.keys import assign_dense_ids
-from lakeward.operators.quality import count_row_rules, duplicate_keys, orphan_references, row_rules
+from lakeward.operators.quality import (
+    count_row_rules, duplicate_keys, orphan_references, orphan_references_sharing_parent, row_rules,
+)
 from lakeward.plans.jobs import change_capture
 from lakeward.plans.model import TABLES
 
@@ -148,6 +150,16 @@ def test_composite_reference_needs_both_parts_together(spark):
     assert got == {("1|20", 2), ("3|30", 1)}
 
 
+def test_references_to_one_parent_take_one_small_row_per_value(spark):
+    parent = spark.createDataFrame([(1,), (1,), (2,), (None,)], "id long")
+    a = spark.createDataFrame([(1,), (3,), (3,), (None,)], "x long")
+    b = spark.createDataFrame([(2,), (3,), (4,)], "y long")
+    orphans = orphan_references_sharing_parent([(a, "a", ["x"]), (b, "b", ["y"])], parent, ["id"])
+    assert {tuple(r) for r in orphans.collect()} == {("a", "x", "3", 2), ("b", "y", "3", 1), ("b", "y", "4", 1)}
+    plan = orphans._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and plan.count("HashAggregate(") == 2
+
+
 def test_duplicate_keys_count_copies(spark):
     df = spark.createDataFrame([("12.345",), ("12345",), ("12.345",), (None,), (None,)], "cnpj string")
     assert [(r.key_value, r.copies) for r in duplicate_keys(df, "seguradora", ["cnpj"]).collect()] == [("12.345", 2)]
