@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lakeward.plans import checks, curated, identity, profile, reports, temporal
+from lakeward.plans.model import TABLES
 
 PLANS = [
     curated.properties_view, curated.preview_properties,
@@ -50,3 +51,13 @@ def test_policy_date_filters_reach_the_scan(spark, sf001):
         plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         pushed = [line for line in plan.split("\n") if "PushedFilters" in line]
         assert pushed and any(f"IsNotNull({column})" in line and "LessThanOrEqual" in line for line in pushed)
+
+
+def test_quality_report_counts_references_without_joining_tables(spark, tmp_path):
+    rows = {"mobilia": [(1, 7, "x", None)], "vistoria": [(1, 7, None, "x"), (2, 7, None, "x"), (3, None, None, "x")], "cliente": [(1, 5)]}
+    for name, table in TABLES.items():
+        spark.createDataFrame(rows.get(name, []), table.schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    report = checks.quality_report(spark, str(tmp_path))
+    broken = {(r.table_name, r.columns): r.violations for r in report.where("rule = 'foreign_key' AND violations > 0").collect()}
+    assert broken == {("mobilia", "id_imovel"): 1, ("vistoria", "id_imovel"): 2, ("cliente", "id_pessoa"): 1}
+    assert "LeftAnti" not in report._jdf.queryExecution().optimizedPlan().toString()
