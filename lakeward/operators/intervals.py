@@ -45,19 +45,23 @@ def _span(start: str, end: str, width: int) -> Column:
     return day_bucket(F.col(end), width) - day_bucket(F.col(start), width) + 1
 
 
-def _split(intervals: DataFrame, key: str, start: str, end: str, width: int, max_buckets: int, dedupe: bool = False):
+def _split(intervals: DataFrame, key: str, start: str, end: str, width: int, max_buckets: int, dedupe: bool = False,
+           points: DataFrame | None = None):
     """Valid intervals (distinct ones with ``dedupe``) cut into buckets (short ones) and the long ones
     left whole.
 
     Repeated intervals are removed before cutting, on one row per interval rather than one per
-    bucket.  The long ones are returned as None when there are none (the usual case, found with
+    bucket.  With ``points``, intervals on keys without any point are dropped before cutting too, so
+    that their many pieces are never shuffled.  The long ones are returned as None when there are none (the usual case, found with
     one filtered count), broadcast when the count proves them few, and as a plain frame otherwise.
     """
     valid = _valid(intervals, key, start, end)
     if dedupe:
         valid = valid.distinct()
-    short = (valid.where(_span(start, end, width) <= max_buckets)
-             .withColumn("_bucket", F.explode(F.sequence(day_bucket(F.col(start), width), day_bucket(F.col(end), width)))))
+    short = valid.where(_span(start, end, width) <= max_buckets)
+    if points is not None:
+        short = short.join(points.select(key).distinct(), key, "left_semi")
+    short = short.withColumn("_bucket", F.explode(F.sequence(day_bucket(F.col(start), width), day_bucket(F.col(end), width))))
     long_ = valid.where(_span(start, end, width) > max_buckets)
     n = long_.limit(LONG_BROADCAST_ROWS + 1).count()
     if n == 0:
@@ -81,7 +85,7 @@ def range_join(points: DataFrame, intervals: DataFrame, key: str, at: str, start
     """
     p = _distinct_points(points.where(F.col(key).isNotNull() & F.col(at).isNotNull())
                          .withColumn("_bucket", day_bucket(F.col(at), width)), dedupe)
-    short, long_ = _split(intervals, key, start, end, width, max_buckets, dedupe)
+    short, long_ = _split(intervals, key, start, end, width, max_buckets, dedupe, points)
     cover = (F.col(start) <= F.col(at)) & (F.col(at) <= F.col(end))
     near = p.join(short, [key, "_bucket"]).where(cover).drop("_bucket")
     if long_ is None:
@@ -96,7 +100,7 @@ def range_anti_join(points: DataFrame, intervals: DataFrame, key: str, at: str,
     with ``dedupe``)."""
     p = _distinct_points(points.where(F.col(key).isNotNull() & F.col(at).isNotNull())
                          .withColumn("_bucket", day_bucket(F.col(at), width)), dedupe)
-    short, long_ = _split(intervals, key, start, end, width, max_buckets, dedupe)
+    short, long_ = _split(intervals, key, start, end, width, max_buckets, dedupe, points)
     s = short.select(F.col(key).alias("_ik"), F.col("_bucket").alias("_ib"), F.col(start).alias("_is"), F.col(end).alias("_ie"))
     p = p.join(s, (p[key] == s["_ik"]) & (p["_bucket"] == s["_ib"]) & (s["_is"] <= p[at]) & (p[at] <= s["_ie"]), "left_anti")
     if long_ is not None:

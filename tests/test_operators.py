@@ -142,6 +142,17 @@ def test_row_rules_count_injected_violations(spark):
     assert got[("not_null", "tipo")] == 1 and got[("not_null", "valor")] == 1 and got[("not_null", "id_seguradora")] == 1
 
 
+def test_intervals_without_points_are_dropped_before_they_are_cut(spark):
+    day = dt.date(2024, 1, 1)
+    points = spark.createDataFrame([(1, 1, day)], "k long, pid long, at date")
+    intervals = spark.createDataFrame([(k, k, day, day + dt.timedelta(365)) for k in (1, 2, 3)], "k long, iid long, s date, e date")
+    joined = range_join(points, intervals, "k", "at", "s", "e")
+    assert [(r.pid, r.iid) for r in joined.collect()] == [(1, 1)]
+    assert range_anti_join(points, intervals.where("k > 1"), "k", "at", "s", "e").count() == 1
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan.partition("Generate explode")[2]
+
+
 def test_composite_reference_needs_both_parts_together(spark):
     parent = spark.createDataFrame([(1, 10), (2, 20)], "id_seguradora long, id_pessoa long")
     child = spark.createDataFrame([(1, 10), (1, 20), (1, 20), (None, 20), (3, 30)], "s long, p long")
