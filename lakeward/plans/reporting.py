Move each person once per dimension in reporting_star_schema

Symptom: reporting_star_schema shuffled more than five times the size of the tables it reads.
Evidence: persons moved twice for each of three dimensions, once with all columns to drop repeated rows and once to their join; 251 of 451 MB were persons.
Fix: drop repeated persons by id, on the shuffle that the join needs anyway and with its columns only; keep only brokers' persons for the broker dimension; leave the end date out of the policy facts before their repeats are dropped.
Effect: at 1 GB of input CPU 763 -> 788 s, shuffle 4.60 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.27 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2371 -> 2246 s, shuffle 27.66 -> 16.47 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 7.61 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 811 -> 709 s, shuffle 4.57 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.25 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -55,14 +55,17 @@ FACTS = ("apolice", "sinistro")
 
 def _dimensions(t: RawTables, as_of) -> dict[str, DataFrame]:
     """Properties, customers, insurers and brokers with their curated columns, one row per id."""
-    people = t["pessoa"].distinct()
+    # Rows with one id are copies.  Removed by id, they move once, straight to the join, and with only the columns it uses.
+    people = t["pessoa"].dropDuplicates(["id_pessoa"])
     customers = t["cliente"].distinct().select("id_cliente", F.col("id_pessoa").alias("person_ref"))
     brokers = t["corretor"].select(F.col("id_pessoa").alias("id_corretor"), F.col("id_pessoa").alias("person_ref")).distinct()
+    # Few persons are brokers.  While the registry is small enough to broadcast, Spark drops the others before they move.
+    sellers = people.join(brokers.select(F.col("person_ref").alias("id_pessoa")), "id_pessoa", "left_semi")
     return {
         "imovel": build_properties(t["imovel"].distinct(), t["cliente"], people, t["seguradora"]),
         "cliente": person_profile(customers, people, ["id_cliente"], as_of),
         "seguradora": build_insurers(t["seguradora"].distinct()),
-        "corretor": person_profile(brokers, people, ["id_corretor"], as_of),
+        "corretor": person_profile(brokers, sellers, ["id_corretor"], as_of),
     }
 
 
@@ -97,7 +100,7 @@ def reporting_star_schema(spark: SparkSession, source_dir: str, lake_root: str |
         parties = written["imovel"].select(F.col("id_imovel").alias("_property"), F.col("imovel_id_cliente").alias("id_cliente"), F.col("imovel_id_seguradora").alias("_insurer"))
         parties = _known(_known(parties, "id_cliente", ids["cliente"]), "_insurer", ids["seguradora"])
 
-        policies = build_policies(t["apolice"]).distinct().select(
+        policies = build_policies(t["apolice"]).drop("data_fim").distinct().select(
             F.lit("apolice").alias("fact"), F.col("id_apolice").alias("id"), F.col("data_inicio").alias("day"), "id_imovel",
             F.col("id_corretor_seguradora").alias("id_seguradora"), F.col("id_corretor_pessoa").alias("id_corretor"), F.col("valor_cobertura").alias("amount"))
         policies = _known(_known(policies, "id_seguradora", ids["seguradora"]), "id_corretor", ids["corretor"])

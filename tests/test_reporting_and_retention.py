@@ -11,7 +11,7 @@ import pytest
 from conftest import assert_same, duck, rows_of_df
 from lakeward.plans import reporting, retention
 from lakeward.plans.model import SUPPLEMENTS, TABLES
-from lakeward.plans.raw import raw
+from lakeward.plans.raw import RawTables, raw
 from lakeward.sources.lake import lake_scan, snapshot_overwrite
 
 D = dt.date
@@ -60,6 +60,24 @@ def test_facts_keep_only_ids_that_their_dimension_has(spark, sf001, odd, lake):
         assert sum(reporting.read_star(spark, root, f"fact_{f}").count() for f in reporting.FACTS) == facts.count()
 
 
+def test_dimensions_hold_each_id_once_and_move_persons_once(spark, tmp_path):
+    source = _source(
+        spark, tmp_path, pessoa=[(1, *PERSON), (1, *PERSON), (2, None, *PERSON[1:]), (3, *PERSON)], cliente=[(10, 1), (11, 1), (12, 9), (13, None)],
+        corretor=[(1, 2), (1, 2), (2, 2), (1, 8)], imovel=[(i, "Casa", None, None, None, 1, owner, *[None] * 6) for i, owner in ((1, 10), (1, 10), (2, 12), (3, None))])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dimensions = reporting._dimensions(RawTables(spark, source), D(2025, 12, 31))
+        assert rows_of_df(dimensions["cliente"].select("id_cliente", "id_pessoa", "nome")) == {(10, 1, "Ana"): 1, (11, 1, "Ana"): 1, (12, None, None): 1, (13, None, None): 1}
+        assert rows_of_df(dimensions["corretor"].select("id_corretor", "id_pessoa", "nome", "cpf")) == {(2, 2, None, "1"): 1, (8, None, None, None): 1}
+        assert rows_of_df(dimensions["imovel"].select("id_imovel", "nome_cliente")) == {(1, "Ana"): 1, (2, None): 1, (3, None): 1}
+        plans = {name: rows._jdf.queryExecution().executedPlan().toString() for name, rows in dimensions.items()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Customers move to lose repeats and to meet their persons, who move once.
+    assert plans["cliente"].count("Exchange hashpartitioning") == 3
+    assert "data_nasc" not in plans["imovel"]
+
+
 def test_failed_build_leaves_the_star_schema_before(spark, sf001, tmp_path, lake):
     before = reporting.reporting_star_schema(spark, sf001, lake).count()
     broken = _source(spark, tmp_path / "broken")
