Look up only the starts of terms in overlapping_policies

Symptom: overlapping_policies shuffled five times the size of its table and read back ten times.
Evidence: every policy was cut into a piece per quarter, 6.5 on average, and all pieces were joined with all pieces.
Fix: the later of two overlapping terms begins while the earlier one runs, so each term now moves once to the year-wide bucket of its start and meets the pieces of earlier terms there, 2.4 for each policy.
Effect: at 1 GB of input CPU 422 -> 311 s, shuffle 1.58 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1577 -> 878 s, shuffle 9.58 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -4,8 +4,8 @@ aggregates and windows so that a hot key never has to be held by one task.
 * ``range_join`` / ``range_anti_join`` -- points against intervals on the same key.  Intervals
   are cut into fixed-width day buckets and joined on ``(key, bucket)``, so a key with many
   intervals over the years only meets the intervals near each point instead of all of them.
-* ``overlapping_pairs`` -- pairs of intervals on the same key that share a day.  Each pair is
-  emitted once, from the bucket holding the first shared day.
+* ``overlapping_pairs`` -- pairs of intervals on the same key that share a day.  The first such day
+  starts one of the two, so each start meets the other intervals in its own bucket, once.
 * ``as_of_latest`` -- for each event, the latest lookup row on the same key at or before the
   event's date.  Both sides are first reduced to one row per (key, day); the ordered scan then
   runs over days, whose number per key is bounded by the calendar, not by the data volume.
@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 # year term spans five buckets, and a point meets only intervals active within its quarter.
 DEFAULT_BUCKET_DAYS = 91
 
+# Width for pairs of intervals.  Only their starts are looked up, so a bucket can be as wide as the usual term of a
+# year, which then lies in two buckets instead of five.
+PAIR_BUCKET_DAYS = 366
+
 
 def day_bucket(d: Column, width: int = DEFAULT_BUCKET_DAYS) -> Column:
     """Index of the ``width``-day bucket holding date ``d`` (days since 1970-01-01, divided)."""
@@ -110,14 +114,14 @@ def range_anti_join(points: DataFrame, intervals: DataFrame, key: str, at: str,
 
 
 def overlapping_pairs(intervals: DataFrame, key: str, ident: str, start: str, end: str,
-                      width: int = DEFAULT_BUCKET_DAYS, max_buckets: int = DEFAULT_MAX_BUCKETS,
+                      width: int = PAIR_BUCKET_DAYS, max_buckets: int = DEFAULT_MAX_BUCKETS,
                       dedupe: bool = False) -> DataFrame:
     """Pairs of intervals with different ids on the same key whose closed terms share a day.
 
     Returns ``key, <ident>_a`` (smaller id), ``<ident>_b`` (larger id) and ``overlap_days``
-    counting both ends.  Two short intervals meet in every bucket both touch but are kept only in
-    the bucket holding their first shared day, so each pair is emitted once; pairs involving a long
-    interval are found by a join on the key and kept once by a fixed rule.
+    counting both ends.  Of two short intervals the later one (by start, then id) moves only to the bucket
+    of its start, where it meets the earlier one's piece, so each pair is found once; pairs involving a
+    long interval are found by a join on the key and kept once by a fixed rule.
     """
     with_id = intervals.where(F.col(ident).isNotNull())
     short, long_ = _split(with_id, key, start, end, width, max_buckets, dedupe)
@@ -128,8 +132,10 @@ def overlapping_pairs(intervals: DataFrame, key: str, ident: str, start: str, en
 
     overlap = (F.col("_sa") <= F.col("_eb")) & (F.col("_sb") <= F.col("_ea"))
     first_shared = F.greatest("_sa", "_sb")
-    near = (side(short, "a", True).join(side(short, "b", True), [key, "_bucket"])
-            .where((F.col("_ida") < F.col("_idb")) & overlap & (day_bucket(first_shared, width) == F.col("_bucket")))
+    starts = short.where(day_bucket(F.col(start), width) == F.col("_bucket"))
+    a_is_earlier = (F.col("_sa") < F.col("_sb")) | ((F.col("_sa") == F.col("_sb")) & (F.col("_ida") < F.col("_idb")))
+    near = (side(short, "a", True).join(side(starts, "b", True), [key, "_bucket"])
+            .where((F.col("_ida") != F.col("_idb")) & a_is_earlier & overlap)
             .drop("_bucket"))
     pairs = near
     if long_ is not None:

@@ -69,6 +69,36 @@ def test_overlapping_pairs_each_once(spark):
     assert got == want
 
 
+def _rows_moved(node) -> int:
+    """Rows that the exchanges of a finished plan wrote."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return _rows_moved(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return _rows_moved(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(_rows_moved(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def test_overlapping_pairs_moves_a_yearly_term_thrice_at_most(spark):
+    df = spark.createDataFrame([(i, i // 2, _day(i), _day(i + 364)) for i in range(200)], "iid long, k long, s date, e date")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = overlapping_pairs(df, "k", "iid", "s", "e")
+        assert {tuple(r) for r in pairs.collect()} == {(i // 2, i, i + 1, 364) for i in range(0, 200, 2)}
+        assert 200 < _rows_moved(pairs._jdf.queryExecution().executedPlan()) <= 600
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_overlapping_pairs_keeps_repeats_and_one_id_apart(spark):
+    rows = [(1, 1, _day(0), _day(400)), (1, 1, _day(0), _day(400)), (1, 1, _day(30), _day(60)), (2, 1, _day(0), _day(0)), (3, 1, _day(400), _day(900)), (None, 1, _day(0), _day(9))]
+    df = spark.createDataFrame(rows, "iid long, k long, s date, e date")
+    for dedupe, copies in ((True, 1), (False, 2)):
+        got = Counter(tuple(r) for r in overlapping_pairs(df, "k", "iid", "s", "e", dedupe=dedupe).collect())
+        assert got == {(1, 1, 2, 1): copies, (1, 1, 3, 1): copies}
+
+
 def test_as_of_latest_matches_brute_force(spark):
     rnd = random.Random(5)
     looks = [(i, 7 if rnd.random() < 0.5 else rnd.randint(1, 20), _day(rnd.randint(0, 300))) for i in range(500)]
