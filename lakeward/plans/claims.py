Put whole terms in order before cutting years in claim_frequency_by_year

Symptom: claim_frequency_by_year shuffled more than one and a half times the size of its tables.
Evidence: policies moved once to lose repeats, then twice more as pieces per calendar year, and once again to find their property's type.
Fix: insured periods are found over whole terms and cut into years only where they lie by then; claims and types join there by property. Repeated policies insure no more days, so they are no longer removed first.
Effect: at 1 GB of input CPU 492 -> 316 s, shuffle 1.10 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.09 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 878 -> 315 MB; at 6 GB of input CPU 1602 -> 874 s, shuffle 6.67 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.54 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 1107 -> 982 MB; with hot keys, at 1 GB of input CPU 442 -> 299 s, shuffle 0.97 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.08 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 675 -> 296 MB.

@@ -28,15 +28,14 @@ def insured_periods(apolice: DataFrame, last_day: _dt.date = LAST_DAY) -> DataFr
     Columns: ``id_imovel``, ``year``, ``first``, ``last`` (both insured).  Policies need a property and both dates;
     days after ``last_day`` don't count.
     """
-    terms = apolice.where("id_imovel IS NOT NULL").select("id_imovel", F.col("data_inicio").alias("first"), F.least("data_fim", F.lit(last_day)).alias("last"),
-                                                          F.col("data_fim").alias("end")).where("end IS NOT NULL AND first <= last")
-    by_year = terms.select("*", F.explode(F.sequence(F.year("first"), F.year("last"))).alias("year")).select(
+    terms = apolice.where("id_imovel IS NOT NULL AND data_fim IS NOT NULL").select(
+        "id_imovel", F.col("data_inicio").alias("first"), F.least("data_fim", F.lit(last_day)).alias("last")).where("first <= last")
+    # At most one row per first day is left to be put in order; years are cut only after that, so that their pieces never move.
+    longest = terms.groupBy("id_imovel", "first").agg(F.max("last").alias("last"))
+    earlier = Window.partitionBy("id_imovel").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    uncovered = longest.withColumn("first", F.greatest("first", F.date_add(F.max("last").over(earlier), 1))).where("first <= last")
+    return uncovered.select("*", F.explode(F.sequence(F.year("first"), F.year("last"))).alias("year")).select(
         "id_imovel", "year", F.greatest("first", F.make_date("year", F.lit(1), F.lit(1))).alias("first"), F.least("last", F.make_date("year", F.lit(12), F.lit(31))).alias("last"))
-    # At most one row per first day of a year is left to be put in order.
-    longest = by_year.groupBy("id_imovel", "year", "first").agg(F.max("last").alias("last"))
-    earlier = Window.partitionBy("id_imovel", "year").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    uncovered = longest.withColumn("first", F.greatest("first", F.date_add(F.max("last").over(earlier), 1)))
-    return uncovered.where("first <= last")
 
 
 def claim_frequency_by_year(spark: SparkSession, source_dir: str, last_day: _dt.date = LAST_DAY) -> DataFrame:
@@ -46,14 +45,16 @@ def claim_frequency_by_year(spark: SparkSession, source_dir: str, last_day: _dt.
     """
     periods = insured_periods(raw_distinct(spark, source_dir, "apolice", ["id_apolice", "id_imovel", "data_inicio", "data_fim"]), last_day)
     claims = raw_distinct(spark, source_dir, "sinistro", ["id_sinistro", "id_imovel", "data_ocorrencia", "valor_prejuizo"])
-    by_day = (claims.where("id_imovel IS NOT NULL AND data_ocorrencia IS NOT NULL").groupBy("id_imovel", "data_ocorrencia")
-              .agg(F.count("*").alias("claims"), F.sum(non_negative("valor_prejuizo")).alias("loss")).withColumn("year", F.year("data_ocorrencia")))
-    covered = by_day.join(periods, ["id_imovel", "year"]).where("data_ocorrencia BETWEEN first AND last").groupBy("id_imovel", "year").agg(
-        F.sum("claims").alias("claims"), F.sum("loss").alias("loss"))
-    insured = periods.groupBy("id_imovel", "year").agg(F.sum(F.datediff("last", "first") + 1).alias("days"))
+    by_day = (claims.where("id_imovel IS NOT NULL AND data_ocorrencia IS NOT NULL").groupBy(F.col("id_imovel").alias("_property"), F.col("data_ocorrencia").alias("_day"))
+              .agg(F.count("*").alias("claims"), F.sum(non_negative("valor_prejuizo")).alias("loss")))
+    by_day = by_day.withColumn("_day_before", F.lag("_day").over(Window.partitionBy("_property").orderBy("_day")))
     types = raw_distinct(spark, source_dir, "imovel", ["id_imovel", "tipo"])
-    total = (insured.join(covered, ["id_imovel", "year"], "left").join(types, "id_imovel", "left").groupBy("tipo", "year")
-             .agg(F.sum("days").alias("insured_days"), F.coalesce(F.sum("claims"), F.lit(0)).alias("claims"), F.sum("loss").alias("loss")))
+    # Joined on the property alone, periods stay where they were put in order, up to the sums per type.
+    on_insured_days = (F.col("id_imovel") == F.col("_property")) & F.col("_day").between(F.col("first"), F.col("last"))
+    # A period with claims on several days comes once for each; its length counts with the first.
+    counts = F.coalesce(F.col("_day_before") < F.col("first"), F.lit(True))
+    total = periods.join(types, "id_imovel", "left").join(by_day, on_insured_days, "left").groupBy("tipo", "year").agg(
+        F.sum(F.when(counts, F.datediff("last", "first") + 1)).alias("insured_days"), F.coalesce(F.sum("claims"), F.lit(0)).alias("claims"), F.sum("loss").alias("loss"))
     per_year = F.lit(365.0) / F.col("insured_days")
     return total.select("tipo", "year", "insured_days", "claims", round_sum("loss").alias("total_prejuizo"), (F.col("claims") * per_year).alias("claims_per_year"),
                         (F.coalesce(F.col("loss").cast("double"), F.lit(0.0)) * per_year).alias("loss_per_year"))

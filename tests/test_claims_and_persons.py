@@ -37,6 +37,21 @@ def test_splitting_a_policy_changes_no_frequency(spark, tmp_path):
     assert sorted(r[:5] for r in got[0]) == [("Casa", 2023, 365, 1, Decimal("10.01")), ("Casa", 2024, 366, 1, Decimal(0))]
 
 
+def test_insured_days_count_once_across_years(spark, tmp_path):
+    # Terms that repeat, overlap, lie within another, leave a gap, end late, lack a date or a property.
+    terms = [(D(2022, 12, 30), D(2024, 1, 2)), (D(2022, 12, 30), D(2024, 1, 2)), (D(2022, 12, 30), D(2023, 1, 5)), (D(2023, 6, 1), D(2024, 1, 3)),
+             (D(2024, 1, 5), D(2024, 1, 5)), (D(2025, 12, 31), D(2027, 1, 1)), (D(2026, 1, 1), D(2027, 1, 1)), (D(2024, 2, 1), None), (None, D(2024, 2, 1)), (D(2024, 2, 2), D(2024, 2, 1))]
+    policies = [(i, 1, 0, 0, *term, None) for i, term in enumerate(terms)] + [(0, 1, 0, 0, *terms[0], None), (20, None, 0, 0, *terms[0], None), (21, 2, 0, 0, D(2024, 1, 1), D(2024, 1, 1), None)]
+    days = [D(2022, 12, 29), D(2022, 12, 30), D(2023, 12, 31), D(2023, 12, 31), D(2024, 1, 3), D(2024, 1, 4), D(2024, 1, 5), D(2025, 12, 31), D(2026, 1, 1), None]
+    losses = [(i, 1, day, None, Decimal(1)) for i, day in enumerate(days)] + [(1, 1, days[1], None, Decimal(1)), (20, None, days[1], None, Decimal(1)), (21, 2, D(2024, 1, 1), None, None)]
+    source = _source(spark, tmp_path, apolice=policies, imovel=[(1, "Casa", *[None] * 11)] * 2, sinistro=losses)
+    got = claims.claim_frequency_by_year(spark, source)
+    assert sorted((r[:5] for r in got.collect()), key=str) == [
+        ("Casa", 2022, 2, 1, Decimal(1)), ("Casa", 2023, 365, 2, Decimal(2)), ("Casa", 2024, 4, 2, Decimal(2)), ("Casa", 2025, 1, 1, Decimal(1)), (None, 2024, 1, 1, Decimal(0))]
+    # Repeated policies insure no more days, so nothing moves to find them.
+    assert "id_apolice" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_shares_add_up_to_what_is_payable(spark, odd, tmp_path):
     cover = [(i, 1, 0, i, D(2024, 1, 1), D(2024, 12, 31), Decimal(c)) for i, c in enumerate(("100", "100", "100", "0.000000000000000001", "-1", "0"))]
     losses = [(1, 1, D(2024, 5, 5), None, Decimal("100")), (2, 1, D(2024, 5, 5), None, Decimal("900.5")), (3, 1, D(2024, 5, 5), None, Decimal("0.01")), (4, 1, D(2024, 5, 5), None, Decimal(0))]
